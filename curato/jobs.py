@@ -116,3 +116,159 @@ has_blank_content_id = _check("has_blank_content_id")
 
 def last_publisher_name_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.last_publisher_name_literal(_ctx(spark, source_dir))
+
+
+# ---- column views ----
+
+def clean_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.clean_descriptions(_ctx(spark, source_dir).sources.channels)
+
+
+def trail_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.trail_categories(_ctx(spark, source_dir).sources.assignments)
+
+
+def course_audiences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.course_audiences(_ctx(spark, source_dir).sources.catalog_entries)
+
+
+def user_full_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.user_full_names(_ctx(spark, source_dir).sources.users)
+
+
+def channel_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.channel_dates(_ctx(spark, source_dir).sources.channels)
+
+
+def content_version_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.content_version_dates(_ctx(spark, source_dir).sources.contents)
+
+
+def numeric_channel_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.numeric_channel_ids(_ctx(spark, source_dir).sources.channels)
+
+
+def description_pipe_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.description_pipe_counts(_ctx(spark, source_dir).sources.channels)
+
+
+def content_editors(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _ctx(spark, source_dir).sources
+    return I.content_editors(src.contents, src.users)
+
+
+def duration_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.duration_format_profile(_ctx(spark, source_dir).sources.channels)
+
+
+# ---- integrity findings ----
+
+def dangling_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.dangling_assignments(_ctx(spark, source_dir).sources)
+
+
+def referential_integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.referential_integrity_summary(_ctx(spark, source_dir).sources)
+
+
+def duplicate_assignment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.duplicate_assignment_rows(_ctx(spark, source_dir).sources.assignments)
+
+
+def channel_name_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _ctx(spark, source_dir).sources
+    return I.channel_name_drift(src.assignments, src.channels)
+
+
+def catalog_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _ctx(spark, source_dir).sources
+    return I.catalog_fanout(src.channels, src.catalog_entries)
+
+
+def classes_per_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _ctx(spark, source_dir).sources
+    return I.classes_per_master(src.assignments, src.channels)
+
+
+def orphan_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _ctx(spark, source_dir).sources
+    return I.orphan_contents(src.contents, src.channels)
+
+
+def unknown_creators(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _ctx(spark, source_dir).sources
+    return I.unknown_creators(src.channels, src.users)
+
+
+def orphan_audience_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.orphan_audience_channels(_ctx(spark, source_dir))
+
+
+def duplicate_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.duplicate_name_groups(_ctx(spark, source_dir))
+
+
+def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.source_ingest(_ctx(spark, source_dir).sources)
+
+
+def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.missing_value_profile(_ctx(spark, source_dir).sources)
+
+
+# ---- analytics ----
+
+def course_age_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.course_age_days(_ctx(spark, source_dir))
+
+
+def audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.audit_summary(_ctx(spark, source_dir))
+
+
+def audit_by_creator(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.audit_by_creator(_ctx(spark, source_dir))
+
+
+def trail_course_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.trail_course_links(_ctx(spark, source_dir))
+
+
+def trail_assessment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.trail_assessment_coverage(_ctx(spark, source_dir))
+
+
+def assessment_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.assessment_usage(_ctx(spark, source_dir))
+
+
+def library_item_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.library_item_usage(_ctx(spark, source_dir))
+
+
+def unused_library_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.unused_library_items(_ctx(spark, source_dir))
+
+
+def top_library_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.top_library_items(_ctx(spark, source_dir))
+
+
+def content_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.content_channel_counts(_ctx(spark, source_dir).sources.assignments)
+
+
+def audience_profile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.audience_profile_counts(_ctx(spark, source_dir))
+
+
+def course_learner_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.course_learner_counts(_ctx(spark, source_dir))
+
+
+def approx_course_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_course_learners(_ctx(spark, source_dir).sources.certificates)
+
+
+def certificate_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.certificate_latency_quantiles(_ctx(spark, source_dir).sources.certificates)

@@ -1 +1,166 @@
-"""Per-item and per-group analytics of the catalog."""
+"""Per-item and per-group analytics of the catalog: usage, coverage, dashboards.
+
+Counts of distinct values per item are planned by Spark as a two-level
+aggregate (first by item and value, then by item), so an item placed in a
+tenth of all channels is spread over many tasks in the first level.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from curato.functions.text import age_days, audience_profiles
+from curato.operators.joins import distinct_keys
+from curato.plans import datasets as D
+from curato.plans import reports as R
+from curato.plans import rules as K
+from curato.plans.context import CatalogContext
+
+# Checks counted as curation issues per creator.
+CREATOR_ISSUE_CHECKS = [
+    "bad_description", "bad_duration", "missing_cover", "duplicate_name", "stale_test_course",
+    "no_library_content", "has_unpublished_content",
+]
+
+
+def course_age_days(ctx: CatalogContext) -> DataFrame:
+    p = D.course_profiles(ctx)
+    return p.select("channel_id", age_days("created_on", ctx.scope.as_of).alias("age_days"))
+
+
+def audit_summary(ctx: CatalogContext) -> DataFrame:
+    """How many owned courses each check flags (one row per check)."""
+    a = K.audit_columns(ctx)
+    sums = a.agg(F.count(F.lit(1)).alias("courses"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in K.SUMMARY_CHECKS])
+    stack = ", ".join(f"'{c}', `{c}`" for c in K.SUMMARY_CHECKS)
+    return sums.selectExpr(f"stack({len(K.SUMMARY_CHECKS)}, {stack}) AS (check_name, flagged)",
+                           "courses")
+
+
+def audit_by_creator(ctx: CatalogContext) -> DataFrame:
+    """Curation issues of owned courses grouped by the course creator."""
+    a = K.audit_columns(ctx)
+    issues = sum((F.col(c) for c in CREATOR_ISSUE_CHECKS[1:]), F.col(CREATOR_ISSUE_CHECKS[0]))
+    per = a.select("creator_id", "creator_name", issues.alias("issues"))
+    return per.groupBy("creator_id").agg(
+        F.min("creator_name").alias("creator_name"),
+        F.count(F.lit(1)).alias("courses"),
+        F.count(F.when(F.col("issues") > 0, 1)).alias("courses_with_issue"),
+        F.sum("issues").cast("long").alias("issue_count"))
+
+
+def _shared_items(ctx: CatalogContext, rows: DataFrame) -> DataFrame:
+    """(channel_id, content_id) of teaching content: not blank, not from a workspace."""
+    ws = list(ctx.scope.assessment_workspaces) + list(ctx.scope.library_workspaces)
+    workspace_items = ctx.sources.contents.where(F.col("origin_channel_id").isin(ws)) \
+        .select("content_id").distinct()
+    pairs = rows.select("channel_id", "content_id").where(F.col("content_id") != "").distinct()
+    return pairs.join(workspace_items, "content_id", "left_anti")
+
+
+def trail_course_links(ctx: CatalogContext) -> DataFrame:
+    """Owned trail x owned course pairs sharing teaching content, with the number of shared items."""
+    trails = _shared_items(ctx, D.scoped_trail_rows(ctx)).withColumnRenamed("channel_id", "trail_id")
+    courses = _shared_items(ctx, D.scoped_course_rows(ctx)).withColumnRenamed("channel_id", "course_id")
+    links = trails.join(courses, "content_id", "inner").groupBy("trail_id", "course_id").agg(
+        F.count(F.lit(1)).alias("shared_items"))
+    labels = D.channel_label(ctx.sources.assignments)
+    t = labels.select(F.col("channel_id").alias("trail_id"), F.col("label").alias("trail_name"))
+    c = labels.select(F.col("channel_id").alias("course_id"), F.col("label").alias("course_name"))
+    return links.join(t, "trail_id", "left").join(c, "course_id", "left").select(
+        "trail_id", "course_id", "trail_name", "course_name", "shared_items")
+
+
+def trail_assessment_coverage(ctx: CatalogContext) -> DataFrame:
+    ta = R.trail_assessments(ctx)
+    return ta.groupBy("trail_external_id", "trail_name").agg(
+        F.count_distinct("assessment_id").alias("assessments"),
+        F.count_distinct("course_name").alias("courses"),
+        F.count(F.lit(1)).alias("rows"))
+
+
+def assessment_usage(ctx: CatalogContext) -> DataFrame:
+    q = D.assessment_items(ctx)
+    courses = D.course_assessments(ctx).groupBy("content_id").agg(
+        F.count_distinct("channel_external_id").alias("courses"))
+    trails = R.trail_assessments(ctx).groupBy(F.col("assessment_id").alias("content_id")).agg(
+        F.count_distinct("trail_external_id").alias("trails"))
+    out = q.join(courses, "content_id", "left").join(trails, "content_id", "left")
+    return out.select("content_id", "assessment_name",
+                      F.coalesce("courses", F.lit(0)).cast("long").alias("courses"),
+                      F.coalesce("trails", F.lit(0)).cast("long").alias("trails"))
+
+
+def library_item_usage(ctx: CatalogContext) -> DataFrame:
+    items = D.library_items(ctx).select("content_id", "name", "origin_channel_id")
+    placed = D.course_placements(ctx).select("content_id", "channel_id")
+    owned = D.course_profiles(ctx).select("channel_id").withColumn("__owned", F.lit(True))
+    per = placed.join(owned, "channel_id", "left").groupBy("content_id").agg(
+        F.count(F.lit(1)).alias("placements"),
+        F.count_distinct("channel_id").alias("channels"),
+        F.count_distinct(F.when(F.col("__owned"), F.col("channel_id"))).alias("courses"))
+    out = items.join(per, "content_id", "left")
+    return out.select("content_id", "name", "origin_channel_id",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                        for c in ("placements", "channels", "courses")])
+
+
+def unused_library_items(ctx: CatalogContext) -> DataFrame:
+    used = distinct_keys(ctx.sources.assignments, ["content_id"])
+    return D.library_items(ctx).join(used, "content_id", "left_anti").select(
+        "content_id", "name", "origin_channel_id", "is_published")
+
+
+def top_library_items(ctx: CatalogContext, top: int = 20) -> DataFrame:
+    """The ``top`` library items held by the most owned courses (ties by content id)."""
+    usage = library_item_usage(ctx).select("content_id", "name", "courses")
+    best = usage.orderBy(F.col("courses").desc(), F.col("content_id").asc()).limit(top)
+    w = Window.orderBy(F.col("courses").desc(), F.col("content_id").asc())
+    return best.select(F.row_number().over(w).cast("int").alias("rank"), "content_id", "name", "courses")
+
+
+def content_channel_counts(assignments: DataFrame) -> DataFrame:
+    out = assignments.groupBy("content_id").agg(
+        F.count(F.lit(1)).alias("placements"), F.count_distinct("channel_id").alias("channels"))
+    return out.withColumn("repeated_placements", F.col("placements") - F.col("channels"))
+
+
+def audience_profile_counts(ctx: CatalogContext) -> DataFrame:
+    p = D.course_profiles(ctx).select("channel_id", F.explode(audience_profiles("audience")).alias("profile"))
+    counts = p.groupBy("profile").agg(F.count_distinct("channel_id").alias("courses"))
+    return counts.withColumn("is_required", F.col("profile").isin(list(ctx.scope.required_audiences)))
+
+
+def course_learner_counts(ctx: CatalogContext) -> DataFrame:
+    """Exact distinct learners and certificates of each owned course."""
+    p = D.course_profiles(ctx).select("channel_id")
+    certs = ctx.sources.certificates.select("channel_id", "user_external_id", "certificate_id")
+    certs = certs.join(p, "channel_id", "left_semi")
+    per = certs.groupBy("channel_id").agg(
+        F.count_distinct("user_external_id").alias("learners"),
+        F.count_distinct("certificate_id").alias("certificates"))
+    out = p.join(per, "channel_id", "left")
+    return out.select("channel_id", F.coalesce("learners", F.lit(0)).cast("long").alias("learners"),
+                      F.coalesce("certificates", F.lit(0)).cast("long").alias("certificates"))
+
+
+def approx_course_learners(certificates: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct learners per channel (``rsd`` = relative error)."""
+    return certificates.groupBy("channel_id").agg(
+        F.approx_count_distinct("user_external_id", rsd).cast("long").alias("learners_estimate"))
+
+
+def certificate_latency_quantiles(certificates: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50/p90/p99 delivery delay per load month (one record per certificate id)."""
+    once = certificates.select("certificate_id", "issued_at", "loaded_at").dropDuplicates(["certificate_id"])
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("issued_at")) / F.lit(1_000_000.0)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    rows = once.select(F.trunc(utc_day, "month").alias("load_month"), delay.alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
+    out = rows.groupBy("load_month").agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
+    return out.select("load_month", "records",
+                      F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds"),
+                      F.col("q")[2].alias("p99_seconds"))
+

@@ -302,3 +302,243 @@ SELECT p.created_on, p.channel_id, p.channel_external_id, p.channel_type, p.chan
         "last_publisher_name", "shares_content", "no_library_content", "bad_description",
         "bad_duration", "bad_audience", "missing_cover", "duplicate_name", "stale_test_course")) + \
     "\nFROM course_profiles p"
+
+
+# ---- column views ----
+
+CLEAN_DESCRIPTIONS_SQL = f"SELECT channel_id, {_html('description')} AS description_clean FROM channels"
+
+TRAIL_CATEGORIES_SQL = """
+SELECT channel_id, channel_categories AS categories_raw,
+       replace(replace(channel_categories, 'CRIAR: ', ''), ';', '; ') AS categories
+FROM (SELECT DISTINCT channel_id, channel_categories FROM assignments)"""
+
+COURSE_AUDIENCES_SQL = """
+SELECT channel_id, profile_ids, audience,
+       CASE WHEN audience IS NULL THEN NULL ELSE
+         list_filter(list_transform(string_split(audience, ','), lambda x: trim(x, ' ')), lambda x: x <> '')
+       END AS profiles
+FROM (SELECT DISTINCT channel_id, profile_ids,
+             replace(replace(profile_ids, '''', ''), ';', ', ') AS audience FROM catalog_entries)"""
+
+USER_FULL_NAMES_SQL = f"SELECT external_id, username, {_name('first_name', 'last_name')} AS full_name FROM users"
+
+CHANNEL_DATES_SQL = f"SELECT channel_id, {_safe_date('creation_date')} AS created_on FROM channels"
+
+CONTENT_VERSION_DATES_SQL = f"SELECT content_id, {_safe_date('last_version_date')} AS last_version_on FROM contents"
+
+NUMERIC_CHANNEL_IDS_SQL = f"""
+SELECT channel_id, {_to_int('channel_number')} AS channel_number_int, {_to_int('creator_id')} AS creator_id_int
+FROM channels"""
+
+DESCRIPTION_PIPE_COUNTS_SQL = """
+SELECT channel_id,
+       CAST(length(rtrim(description, ' ')) - length(rtrim(replace(description, '|', ''), ' ')) AS INTEGER)
+         AS pipe_count
+FROM channels"""
+
+CONTENT_EDITORS_SQL = f"""
+WITH names AS (SELECT external_id, username, {_name('first_name', 'last_name')} AS full_name FROM users),
+by_username AS (
+  SELECT username, full_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY username ORDER BY external_id) AS rn FROM names) WHERE rn = 1)
+SELECT c.content_id, c.publisher_username, i.full_name AS name_by_id, u.full_name AS name_by_username,
+       coalesce(i.full_name = u.full_name, false) AS agree
+FROM contents c
+LEFT JOIN names i ON i.external_id = c.publisher_username AND c.publisher_username <> ''
+LEFT JOIN by_username u ON u.username = c.publisher_username AND c.publisher_username <> ''"""
+
+DURATION_FORMAT_PROFILE_SQL = """
+SELECT duration, count(*) AS channels,
+       (duration IS NOT NULL AND rtrim(duration, ' ') <> '' AND length(rtrim(duration, ' ')) = 5
+        AND substr(duration, 3, 1) = ':'
+        AND trim(substr(duration, 1, 2), ' ') <> ''
+        AND regexp_full_match(trim(substr(duration, 1, 2), ' '), '[+-]?\\$?[0-9]*[.,]?[0-9]*')
+        AND trim(substr(duration, 4, 2), ' ') <> ''
+        AND regexp_full_match(trim(substr(duration, 4, 2), ' '), '[+-]?\\$?[0-9]*[.,]?[0-9]*'))
+       IS TRUE AS passes
+FROM channels GROUP BY duration"""
+
+# ---- integrity ----
+
+DANGLING_ASSIGNMENTS_SQL = """
+SELECT channel_id, content_id, missing_channel, missing_content, rows FROM (
+  SELECT a.channel_id, a.content_id,
+         NOT EXISTS (SELECT 1 FROM channels v WHERE v.channel_id = a.channel_id) AS missing_channel,
+         NOT EXISTS (SELECT 1 FROM contents c WHERE c.content_id = a.content_id) AS missing_content,
+         count(*) AS rows
+  FROM assignments a GROUP BY a.channel_id, a.content_id)
+WHERE missing_channel OR missing_content"""
+
+
+def _dangling_sql(t: str, c: str, rt: str, rc: str) -> str:
+    return (f"SELECT '{t}.{c} → {rt}.{rc}' AS relationship, count(*) AS \"references\", "
+            f"count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {rt} r WHERE r.{rc} = x.{c})) AS dangling "
+            f"FROM {t} x WHERE x.{c} IS NOT NULL AND x.{c} <> ''")
+
+
+REFERENTIAL_INTEGRITY_SUMMARY_SQL = "\nUNION ALL\n".join(_dangling_sql(*r) for r in (
+    ("assignments", "channel_id", "channels", "channel_id"),
+    ("assignments", "content_id", "contents", "content_id"),
+    ("contents", "origin_channel_id", "channels", "channel_id"),
+    ("catalog_entries", "channel_id", "channels", "channel_id"),
+    ("certificates", "channel_id", "channels", "channel_id"),
+    ("certificates", "user_external_id", "users", "external_id"),
+    ("channels", "creator_id", "users", "external_id"),
+    ("contents", "publisher_username", "users", "username"),
+))
+
+DUPLICATE_ASSIGNMENT_ROWS_SQL = """
+SELECT channel_id, channel_external_id, channel_name, channel_type, channel_categories,
+       master_course_external_id, content_id, content_name, count(*) AS copies
+FROM assignments
+GROUP BY ALL HAVING count(*) >= 2"""
+
+CHANNEL_NAME_DRIFT_SQL = """
+SELECT d.channel_id, d.assignment_name, v.channel_name AS channel_record_name,
+       coalesce(replace(d.assignment_name, '''', '') = replace(v.channel_name, '''', ''), false) AS quotes_only
+FROM (SELECT DISTINCT channel_id, channel_name AS assignment_name FROM assignments) d
+JOIN channels v ON v.channel_id = d.channel_id
+WHERE d.assignment_name IS DISTINCT FROM v.channel_name"""
+
+CATALOG_FANOUT_SQL = """
+SELECT v.channel_id, count(e.channel_id) AS catalog_rows, count(DISTINCT e.profile_ids) AS distinct_lists
+FROM (SELECT DISTINCT channel_id FROM channels) v LEFT JOIN catalog_entries e ON e.channel_id = v.channel_id
+GROUP BY v.channel_id HAVING count(e.channel_id) <> 1"""
+
+CLASSES_PER_MASTER_SQL = """
+SELECT m.master_course_external_id, count(DISTINCT m.channel_id) AS classes,
+       EXISTS (SELECT 1 FROM channels v
+               WHERE rtrim(v.channel_number, ' ') = rtrim(m.master_course_external_id, ' ')) AS master_found
+FROM assignments m
+WHERE m.master_course_external_id IS NOT NULL
+  AND rtrim(m.master_course_external_id, ' ') NOT IN ('', 'NULL')
+GROUP BY m.master_course_external_id"""
+
+ORPHAN_CONTENTS_SQL = """
+SELECT content_id, name, origin_channel_id FROM contents c
+WHERE NOT EXISTS (SELECT 1 FROM channels v WHERE v.channel_id = c.origin_channel_id)"""
+
+UNKNOWN_CREATORS_SQL = """
+SELECT channel_id, creator_id FROM channels v
+WHERE creator_id IS NOT NULL AND rtrim(creator_id, ' ') <> ''
+  AND NOT EXISTS (SELECT 1 FROM users u WHERE u.external_id = v.creator_id)"""
+
+ORPHAN_AUDIENCE_CHANNELS_SQL = f"""
+SELECT DISTINCT channel_id, profile_ids FROM catalog_entries WHERE profile_ids ILIKE {ORPHAN_PATTERN}"""
+
+DUPLICATE_NAME_GROUPS_SQL = _with(*PROFILES_BASE) + """
+SELECT lower(trim(channel_name, ' ')) AS name_key, count(DISTINCT channel_id) AS courses,
+       list_sort(list_distinct(list(channel_id))) AS channel_ids
+FROM course_profiles WHERE channel_name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT channel_id) >= 2"""
+
+# ---- analytics ----
+
+COURSE_AGE_DAYS_SQL = _with(*PROFILES_BASE) + f"""
+SELECT channel_id, CAST({AS_OF} - created_on AS INTEGER) AS age_days FROM course_profiles"""
+
+_AUDIT_FLAGS = ("has_certificate", "has_survey", "uses_template_survey", "has_unpublished_content",
+                "shares_content", "no_library_content", "bad_description", "bad_duration", "bad_audience",
+                "bad_audience_intended", "missing_cover", "duplicate_name", "stale_test_course",
+                "has_blank_content_id")
+
+_FLAGS_CTE = ",\nflags AS (SELECT p.channel_id, p.creator_id, p.creator_name, " + ", ".join(
+    f"{CHECK_EXPRESSIONS[c]} AS {c}" for c in _AUDIT_FLAGS) + " FROM course_profiles p)\n"
+
+AUDIT_SUMMARY_SQL = _with(*AUDIT_BASE) + _FLAGS_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS check_name, CAST(coalesce(sum({c}), 0) AS BIGINT) AS flagged, count(*) AS courses FROM flags"
+    for c in _AUDIT_FLAGS)
+
+AUDIT_BY_CREATOR_SQL = _with(*AUDIT_BASE) + _FLAGS_CTE + """
+SELECT creator_id, min(creator_name) AS creator_name, count(*) AS courses,
+       count(*) FILTER (WHERE bad_description + bad_duration + missing_cover + duplicate_name
+                        + stale_test_course + no_library_content + has_unpublished_content > 0)
+         AS courses_with_issue,
+       CAST(sum(bad_description + bad_duration + missing_cover + duplicate_name + stale_test_course
+                + no_library_content + has_unpublished_content) AS BIGINT) AS issue_count
+FROM flags GROUP BY creator_id"""
+
+TRAIL_COURSE_LINKS_SQL = _with(SCOPED_COURSE_ROWS_CTE, SCOPED_TRAIL_ROWS_CTE) + f""",
+ws_items AS (SELECT content_id FROM contents WHERE origin_channel_id IN {ASSESSMENT_WS}
+             OR origin_channel_id IN {LIBRARY_WS}),
+labels AS (SELECT channel_id, replace(channel_name, '''', '') AS label FROM (
+  SELECT channel_id, channel_name, row_number() OVER (PARTITION BY channel_id
+         ORDER BY content_id ASC NULLS FIRST, channel_name ASC NULLS FIRST) AS rn FROM assignments)
+  WHERE rn = 1)
+SELECT t.channel_id AS trail_id, c.channel_id AS course_id, lt.label AS trail_name, lc.label AS course_name,
+       count(DISTINCT t.content_id) AS shared_items
+FROM scoped_trail_rows t JOIN scoped_course_rows c ON c.content_id = t.content_id
+LEFT JOIN labels lt ON lt.channel_id = t.channel_id
+LEFT JOIN labels lc ON lc.channel_id = c.channel_id
+WHERE t.content_id <> '' AND t.content_id NOT IN (SELECT content_id FROM ws_items)
+GROUP BY ALL"""
+
+TRAIL_ASSESSMENT_COVERAGE_SQL = "WITH ta AS (" + TRAIL_ASSESSMENTS_SQL + """)
+SELECT trail_external_id, trail_name, count(DISTINCT assessment_id) AS assessments,
+       count(DISTINCT course_name) AS courses, count(*) AS rows
+FROM ta GROUP BY ALL"""
+
+ASSESSMENT_USAGE_SQL = "WITH ta AS (" + TRAIL_ASSESSMENTS_SQL + "), " + \
+    ",".join((SCOPED_COURSE_ROWS_CTE, ASSESSMENT_ITEMS_CTE, COURSE_ASSESSMENTS_CTE)) + """
+SELECT q.content_id, q.assessment_name,
+       (SELECT count(DISTINCT channel_external_id) FROM course_assessments a WHERE a.content_id = q.content_id)
+         AS courses,
+       (SELECT count(DISTINCT trail_external_id) FROM ta WHERE ta.assessment_id = q.content_id) AS trails
+FROM assessment_items q"""
+
+LIBRARY_ITEM_USAGE_SQL = _with(*PLACEMENT_BASE) + f"""
+SELECT c.content_id, c.name, c.origin_channel_id,
+       count(l.channel_id) AS placements, count(DISTINCT l.channel_id) AS channels,
+       count(DISTINCT p.channel_id) AS courses
+FROM contents c
+LEFT JOIN library_placements l ON l.content_id = c.content_id
+LEFT JOIN course_profiles p ON p.channel_id = l.channel_id
+WHERE c.origin_channel_id IN {LIBRARY_WS}
+GROUP BY c.content_id, c.name, c.origin_channel_id"""
+
+UNUSED_LIBRARY_ITEMS_SQL = f"""
+SELECT content_id, name, origin_channel_id, is_published FROM contents c
+WHERE origin_channel_id IN {LIBRARY_WS}
+  AND NOT EXISTS (SELECT 1 FROM assignments a WHERE a.content_id = c.content_id)"""
+
+TOP_LIBRARY_ITEMS_SQL = "WITH u AS (" + LIBRARY_ITEM_USAGE_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY courses DESC, content_id) AS INTEGER) AS rank, content_id, name, courses
+FROM u ORDER BY courses DESC, content_id LIMIT 20"""
+
+CONTENT_CHANNEL_COUNTS_SQL = """
+SELECT content_id, count(*) AS placements, count(DISTINCT channel_id) AS channels,
+       count(*) - count(DISTINCT channel_id) AS repeated_placements
+FROM assignments GROUP BY content_id"""
+
+AUDIENCE_PROFILE_COUNTS_SQL = _with(*PROFILES_BASE) + """,
+pieces AS (SELECT channel_id, trim(unnest(string_split(audience, ',')), ' ') AS profile FROM course_profiles
+           WHERE audience IS NOT NULL)
+SELECT profile, count(DISTINCT channel_id) AS courses,
+       profile IN (SELECT item_id FROM scope_lists WHERE list_name = 'required_audiences') AS is_required
+FROM pieces WHERE profile <> '' GROUP BY profile"""
+
+COURSE_LEARNER_COUNTS_SQL = _with(*PROFILES_BASE) + """
+SELECT p.channel_id, count(DISTINCT x.user_external_id) AS learners,
+       count(DISTINCT x.certificate_id) AS certificates
+FROM course_profiles p LEFT JOIN certificates x ON x.channel_id = p.channel_id
+GROUP BY p.channel_id"""
+
+FIRST_CONTENT_PER_CHANNEL_SQL = """
+SELECT channel_id, channel_external_id, channel_name, channel_type, channel_categories,
+       master_course_external_id, content_id, content_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY content_id ASC NULLS FIRST,
+         channel_external_id ASC NULLS FIRST, channel_name ASC NULLS FIRST, channel_type ASC NULLS FIRST,
+         channel_categories ASC NULLS FIRST, master_course_external_id ASC NULLS FIRST,
+         content_name ASC NULLS FIRST) AS rn
+  FROM assignments) WHERE rn = 1"""
+
+SOURCE_INGEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(DISTINCT {k}) FROM {t}) AS distinct_keys, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows, "
+    f"(SELECT count(*) FROM {t} WHERE {k} IS NULL) AS null_keys"
+    for t, k in (("assignments", "channel_id"), ("channels", "channel_id"),
+                 ("catalog_entries", "channel_id"), ("contents", "content_id"),
+                 ("users", "external_id"), ("certificates", "certificate_id"),
+                 ("scope_lists", "list_name")))

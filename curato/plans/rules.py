@@ -137,13 +137,14 @@ def last_publisher_name_literal(ctx: CatalogContext) -> DataFrame:
     users = ctx.sources.users.select("username", full_name("first_name", "last_name").alias("full_name"))
     names = cand.join(users, cand["publisher_username"] == users["username"], "inner") \
         .agg(F.count_distinct("full_name").alias("lookup_names"), F.min("full_name").alias("name"))
+    lookup_names = names.select("lookup_names").scalar()
+    only_name = names.select(F.when(F.col("lookup_names") == 1, F.col("name"))).scalar()
     guarded = p.join(distinct_keys(cand, ["channel_id"]).withColumn("guard", F.lit(True)),
                      "channel_id", "left")
-    out = guarded.crossJoin(F.broadcast(names))  # one-row aggregate
-    return out.select(
+    return guarded.select(
         "channel_id",
-        F.when(F.col("guard") & (F.col("lookup_names") == 1), F.col("name")).alias("last_publisher_name"),
-        F.when(F.col("guard"), F.col("lookup_names")).otherwise(F.lit(0)).cast("long").alias("lookup_names"))
+        F.when(F.col("guard"), only_name).alias("last_publisher_name"),
+        F.when(F.col("guard"), lookup_names).otherwise(F.lit(0)).cast("long").alias("lookup_names"))
 
 
 # ---- row-level checks on a course profile ----
