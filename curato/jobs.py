@@ -9,6 +9,8 @@ under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curato.plans import analytics as A
@@ -16,7 +18,10 @@ from curato.plans import datasets as D
 from curato.plans import integrity as I
 from curato.plans import reports as R
 from curato.plans import rules as K
+from curato.plans import runner as N
 from curato.plans.context import CatalogContext
+from curato.session import scratch_path
+from curato.streaming import certificates as S
 
 
 def _ctx(spark: SparkSession, source_dir: str) -> CatalogContext:
@@ -272,3 +277,51 @@ def approx_course_learners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def certificate_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.certificate_latency_quantiles(_ctx(spark, source_dir).sources.certificates)
+
+
+def content_share_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.content_share_components(_ctx(spark, source_dir))
+
+
+def near_duplicate_course_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.near_duplicate_course_names(_ctx(spark, source_dir))
+
+
+def similar_course_names_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.similar_course_names_approx(_ctx(spark, source_dir))
+
+
+# ---- runs that write ----
+
+def catalog_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the four reports to a fresh folder under the checkpoint root; return their sizes."""
+    return N.run_catalog_reports(_ctx(spark, source_dir), scratch_path(spark, "catalog-reports"))
+
+
+def curation_audit_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge one audit run into a fresh audit table; return the table."""
+    return N.merge_audit(_ctx(spark, source_dir), scratch_path(spark, "audit-table"))
+
+
+# ---- certificate streams ----
+
+def _certificates(source_dir: str) -> str:
+    return os.path.join(source_dir, "certificates.parquet")
+
+
+def certificate_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "certificate-daily")
+    S.start_daily_counts(spark, _certificates(source_dir), root).awaitTermination()
+    return S.read_daily_counts(spark, root)
+
+
+def late_certificate_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "certificate-daily")
+    S.start_daily_counts(spark, _certificates(source_dir), root).awaitTermination()
+    return S.read_quarantine(spark, root)
+
+
+def certificate_totals_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "certificate-totals")
+    S.start_totals(spark, _certificates(source_dir), root).awaitTermination()
+    return S.read_totals(spark, root)

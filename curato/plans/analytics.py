@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curato.functions.text import age_days, audience_profiles
+from curato.functions.text import age_days, audience_profiles, name_key
+from curato.operators.graph import connected_components
 from curato.operators.joins import distinct_keys
+from curato.operators.similarity import edit_distance_pairs, jaccard_pairs
 from curato.plans import datasets as D
 from curato.plans import reports as R
 from curato.plans import rules as K
@@ -164,3 +166,63 @@ def certificate_latency_quantiles(certificates: DataFrame, accuracy: int = 10_00
                       F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds"),
                       F.col("q")[2].alias("p99_seconds"))
 
+
+
+def _teaching_memberships(ctx: CatalogContext) -> DataFrame:
+    """(channel_id, content_id) of owned courses holding non-blank, non-workspace content."""
+    courses = D.course_profiles(ctx).select("channel_id")
+    held = ctx.sources.assignments.select("channel_id", "content_id").join(courses, "channel_id", "left_semi")
+    return _shared_items(ctx, held)
+
+
+def content_share_components(ctx: CatalogContext) -> DataFrame:
+    """Clusters of owned courses connected through teaching content they share."""
+    nodes = D.course_profiles(ctx).select(F.col("channel_id").alias("node"))
+    links = _teaching_memberships(ctx).select(F.col("channel_id").alias("node"),
+                                               F.col("content_id").alias("item"))
+    comp = connected_components(nodes, links)
+    return comp.select(F.col("node").alias("channel_id"), "component_id",
+                       F.col("component_size").cast("long").alias("component_size"))
+
+
+def _course_keys(ctx: CatalogContext) -> DataFrame:
+    p = D.course_profiles(ctx)
+    return p.select("channel_id", "channel_name", name_key("channel_name").alias("key")) \
+        .where(F.col("key").isNotNull())
+
+
+def _expand_key_pairs(keys: DataFrame, key_pairs: DataFrame, extra: list[str]) -> DataFrame:
+    """Turn pairs of keys into pairs of courses ordered by channel id."""
+    a = keys.select(F.col("channel_id").alias("ca"), F.col("channel_name").alias("na"), F.col("key").alias("text1"))
+    b = keys.select(F.col("channel_id").alias("cb"), F.col("channel_name").alias("nb"), F.col("key").alias("text2"))
+    pairs = key_pairs.join(a, "text1").join(b, "text2")
+    first = F.col("ca") < F.col("cb")
+    return pairs.select(
+        F.when(first, F.col("ca")).otherwise(F.col("cb")).alias("channel_id1"),
+        F.when(first, F.col("cb")).otherwise(F.col("ca")).alias("channel_id2"),
+        F.when(first, F.col("na")).otherwise(F.col("nb")).alias("name1"),
+        F.when(first, F.col("nb")).otherwise(F.col("na")).alias("name2"),
+        *extra)
+
+
+def near_duplicate_course_names(ctx: CatalogContext, max_edits: int = 2) -> DataFrame:
+    """Owned course pairs whose name keys differ by 1 to ``max_edits`` character edits."""
+    keys = _course_keys(ctx)
+    key_pairs = edit_distance_pairs(keys.select(F.col("key").alias("text")), "text", max_edits)
+    return _expand_key_pairs(keys, key_pairs, ["distance"])
+
+
+def similar_course_names_approx(ctx: CatalogContext, threshold: float = 0.7) -> DataFrame:
+    """Owned course pairs whose name trigram sets overlap with Jaccard index >= ``threshold``.
+
+    Courses sharing one name key pair with similarity 1.0; distinct keys are
+    found by MinHash banding and scored exactly.
+    """
+    keys = _course_keys(ctx).where(F.length("key") >= 3)
+    key_pairs = jaccard_pairs(keys.select(F.col("key").alias("text")), "text", threshold)
+    different = _expand_key_pairs(keys, key_pairs, ["similarity"])
+    a = keys.select(F.col("channel_id").alias("channel_id1"), "key")
+    b = keys.select(F.col("channel_id").alias("channel_id2"), "key")
+    same = a.join(b, "key").where(F.col("channel_id1") < F.col("channel_id2")).select(
+        "channel_id1", "channel_id2", F.lit(1.0).alias("similarity"))
+    return different.select("channel_id1", "channel_id2", "similarity").unionByName(same)
