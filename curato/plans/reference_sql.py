@@ -542,3 +542,91 @@ SOURCE_INGEST_SQL = "\nUNION ALL\n".join(
                  ("catalog_entries", "channel_id"), ("contents", "content_id"),
                  ("users", "external_id"), ("certificates", "certificate_id"),
                  ("scope_lists", "list_name")))
+
+# ---- single checks ----
+
+HAS_CERTIFICATE_SQL = check_sql("has_certificate")
+HAS_SURVEY_SQL = check_sql("has_survey")
+USES_TEMPLATE_SURVEY_SQL = check_sql("uses_template_survey")
+HAS_UNPUBLISHED_CONTENT_SQL = check_sql("has_unpublished_content")
+LAST_PUBLISHER_NAME_SQL = check_sql("last_publisher_name")
+SHARES_CONTENT_SQL = check_sql("shares_content")
+NO_LIBRARY_CONTENT_SQL = check_sql("no_library_content")
+BAD_DESCRIPTION_SQL = check_sql("bad_description")
+BAD_DURATION_SQL = check_sql("bad_duration")
+BAD_AUDIENCE_SQL = check_sql("bad_audience")
+BAD_AUDIENCE_INTENDED_SQL = check_sql("bad_audience_intended")
+MISSING_COVER_SQL = check_sql("missing_cover")
+DUPLICATE_NAME_SQL = check_sql("duplicate_name")
+STALE_TEST_COURSE_SQL = check_sql("stale_test_course")
+HAS_BLANK_CONTENT_ID_SQL = check_sql("has_blank_content_id")
+
+# ---- runs ----
+
+CURATION_AUDIT_MERGE_SQL = _with(*AUDIT_BASE) + f"""
+SELECT p.channel_id, {AS_OF} AS audited_on, """ + ",\n       ".join(
+    f"{CHECK_EXPRESSIONS[c]} AS {c}" for c in (
+        "has_certificate", "has_survey", "uses_template_survey", "has_unpublished_content",
+        "shares_content", "no_library_content", "bad_description", "bad_duration", "bad_audience",
+        "missing_cover", "duplicate_name", "stale_test_course")) + "\nFROM course_profiles p"
+
+CATALOG_REPORTS_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in (("trail_catalog", TRAIL_CATALOG_SQL), ("trail_assessments", TRAIL_ASSESSMENTS_SQL),
+                      ("course_content_listing", COURSE_CONTENT_LISTING_SQL),
+                      ("curation_audit", CURATION_AUDIT_SQL)))
+
+_TEXT_COLUMNS = {
+    "assignments": ["channel_id", "channel_external_id", "channel_name", "channel_type", "channel_categories",
+                    "master_course_external_id", "content_id", "content_name"],
+    "channels": ["channel_id", "channel_number", "channel_name", "creator_id", "description", "duration",
+                 "creation_date", "has_instructor_notification", "is_published_to_catalog", "icon_href"],
+    "catalog_entries": ["channel_id", "profile_ids"],
+    "contents": ["content_id", "name", "origin_channel_id", "last_version_date", "publisher_username",
+                 "is_published"],
+    "users": ["external_id", "username", "first_name", "last_name"],
+    "certificates": ["channel_id", "user_external_id"],
+    "scope_lists": ["list_name", "item_id", "label"],
+}
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE rtrim({c}, ' ') = '') AS empty_count, "
+    f"count(*) FILTER (WHERE rtrim({c}, ' ') = 'NULL') AS null_text_count, "
+    f"count(*) FILTER (WHERE starts_with({c}, ' ') OR ends_with({c}, ' ')) AS padded_count FROM {t}"
+    for t, cols in _TEXT_COLUMNS.items() for c in cols)
+
+# ---- certificates ----
+
+_LATE = "(epoch_us(loaded_at) - epoch_us(issued_at) > CAST(172800000000 AS BIGINT))"
+_ISSUE_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us(issued_at) / 86400000000) AS INTEGER))"
+
+CERTIFICATE_DAILY_COUNTS_SQL = f"""
+SELECT channel_id, {_ISSUE_DAY} AS issue_day, count(DISTINCT certificate_id) AS certificates,
+       count(DISTINCT user_external_id) AS learners
+FROM certificates WHERE NOT {_LATE} GROUP BY ALL"""
+
+LATE_CERTIFICATE_QUARANTINE_SQL = f"""
+SELECT DISTINCT certificate_id, channel_id, user_external_id, issued_at, loaded_at,
+       (epoch_us(loaded_at) - epoch_us(issued_at)) / 3600000000.0 AS lateness_hours
+FROM certificates WHERE {_LATE}"""
+
+CERTIFICATE_TOTALS_UPSERT_SQL = """
+SELECT channel_id, count(DISTINCT certificate_id) AS certificates, count(DISTINCT user_external_id) AS learners,
+       min(issued_at) AS first_issued_at, max(issued_at) AS last_issued_at, max(loaded_at) AS last_loaded_at
+FROM certificates GROUP BY channel_id"""
+
+CONTENT_SHARE_COMPONENTS_SQL = "WITH RECURSIVE " + ",".join(PROFILES_BASE) + f""",
+held AS (
+  SELECT DISTINCT a.channel_id, a.content_id FROM assignments a
+  WHERE a.channel_id IN (SELECT channel_id FROM course_profiles) AND a.content_id <> ''
+    AND a.content_id NOT IN (SELECT content_id FROM contents
+                             WHERE origin_channel_id IN {ASSESSMENT_WS} OR origin_channel_id IN {LIBRARY_WS})),
+edges AS (SELECT DISTINCT h1.channel_id AS a, h2.channel_id AS b FROM held h1 JOIN held h2
+          ON h1.content_id = h2.content_id),
+reach(a, b) AS (
+  SELECT channel_id, channel_id FROM course_profiles
+  UNION
+  SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b)
+SELECT a AS channel_id, min(b) AS component_id, count(*) AS component_size FROM reach GROUP BY a"""
