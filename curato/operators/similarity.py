@@ -122,9 +122,9 @@ def edit_distance_pairs(texts: DataFrame, text: str = "text", max_edits: int = 2
 
 def trigram_set(text: Column) -> Column:
     """Distinct runs of three consecutive code points; empty for texts shorter than three."""
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(2), F.lit(0))),
-        lambda i: F.substring(text, i, F.lit(3))))
+    runs = F.transform(F.sequence(F.lit(1), F.length(text) - F.lit(2)),
+                       lambda i: F.substring(text, i, F.lit(3)))
+    return F.when(F.length(text) >= 3, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
 def jaccard_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.7,
