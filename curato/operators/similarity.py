@@ -15,9 +15,9 @@ sets have a high Jaccard index, with MinHash signatures split into bands
 minimum hashes agrees, then the exact index filters them.  With ``bands`` =
 20 and ``rows`` = 5 a pair at J = 0.8 meets with probability above 99.9%.
 
-Both run on built-in expressions (``transform``, ``xxhash64``,
-``levenshtein``); the combinations to probe come from a fixed literal array
-exploded per row, not from a join.
+Both run on built-in expressions (``xxhash64``, ``levenshtein``, array
+functions); the combinations to probe come from small generators exploded per
+row, not from a join.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curato.session import checkpoint_root
+
 
 def _segment_len(length: Column, k: int, m: int) -> Column:
     """Length of segment ``k`` of ``m`` for a text of ``length``: floor((length + k) / m)."""
@@ -40,34 +42,17 @@ def _segment_pos(length: Column, k: int, m: int) -> Column:
     return pos
 
 
-def _probe_plan(max_edits: int) -> list[tuple[int, int, int, int, int]]:
-    """(length delta, segment i, segment j, shift i, shift j) combinations that can hold a match.
-
-    Each edit moves later text by at most one position, so the edits before
-    segment i, between i and j, and after j together bound
-    |shift_i| + |shift_j - shift_i| + |delta - shift_j| <= k, where
-    delta = len(r) - len(s).
-    """
-    m = max_edits + 2
-    k = max_edits
-    plan = []
-    for delta in range(-k, k + 1):
-        for i, j in itertools.combinations(range(m), 2):
-            for di in range(-k, k + 1):
-                for dj in range(-k, k + 1):
-                    if abs(di) + abs(dj - di) + abs(delta - dj) <= k:
-                        plan.append((delta, i, j, di, dj))
-    return plan
-
-
 def edit_distance_pairs(texts: DataFrame, text: str = "text", max_edits: int = 2) -> DataFrame:
     """Distinct pairs (``text1`` < ``text2``) with 1 <= Levenshtein distance <= ``max_edits``.
 
     Distances count code points.  Returns (``text1``, ``text2``, ``distance``).
     """
     m = max_edits + 2
+    # The distinct texts feed both sides; materialise them once (a reliable
+    # checkpoint also cuts the lineage of whatever produced them).
+    checkpoint_root(texts.sparkSession)
     t = texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).distinct() \
-        .withColumn("len", F.length("t"))
+        .withColumn("len", F.length("t")).checkpoint()
 
     # Index side: each text under each pair of its own segments.
     pairs = list(itertools.combinations(range(m), 2))
@@ -83,15 +68,21 @@ def edit_distance_pairs(texts: DataFrame, text: str = "text", max_edits: int = 2
         .select(F.col("t").alias("s_text"), F.col("len").alias("s_len"),
                 "k.i", "k.j", "k.si", "k.sj")
 
-    # Probe side: every text r guesses each length of s and each surviving-segment shift.
-    plan = F.array(*[F.struct(F.lit(d).alias("d"), F.lit(i).alias("i"), F.lit(j).alias("j"),
-                              F.lit(a).alias("a"), F.lit(b).alias("b"))
-                     for d, i, j, a, b in _probe_plan(max_edits)])
-    probes = t.select("t", "len", F.explode(plan).alias("p"))
-    s_len = F.col("len") - F.col("p.d")
-    probes = probes.where(s_len >= 0).select(
-        F.col("t").alias("r_text"), s_len.alias("s_len"), F.col("p.i").alias("i"), F.col("p.j").alias("j"),
-        F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+    # Probe side: every text r guesses each length of s (delta d), each pair of
+    # surviving segments (i, j) and their shifts (a, b) allowed by the bound
+    # that each edit moves later text by at most one position: the edits
+    # before segment i, between i and j, and after j together give
+    # |a| + |b - a| + |d - b| <= k.  Small generators and one filter.
+    k = max_edits
+    span = F.sequence(F.lit(-k), F.lit(k))
+    seg_pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
+    probes = (t.select(F.col("t").alias("r_text"), "len", F.explode(span).alias("d"))
+              .select("r_text", (F.col("len") - F.col("d")).alias("s_len"), "d", F.explode(span).alias("a"))
+              .where(F.col("s_len") >= 0)
+              .select("*", F.explode(span).alias("b"))
+              .where(F.abs("a") + F.abs(F.col("b") - F.col("a")) + F.abs(F.col("d") - F.col("b")) <= F.lit(k))
+              .select("r_text", "s_len", "a", "b", F.explode(seg_pairs).alias("p"))
+              .select("r_text", "s_len", "a", "b", F.col("p.i").alias("i"), F.col("p.j").alias("j")))
     # Segment positions of s (from its length) shifted into r; a shift that
     # leaves r cannot hold the segment.
     cols = {}
@@ -133,15 +124,18 @@ def jaccard_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.7,
 
     Approximate in recall only: every returned pair carries its exact index.
     """
+    checkpoint_root(texts.sparkSession)
     t = texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).distinct() \
-        .where(F.length("t") >= 3).withColumn("tri", trigram_set(F.col("t")))
+        .where(F.length("t") >= 3).withColumn("tri", trigram_set(F.col("t"))).checkpoint()
     n_hash = bands * rows
-    seeds = F.sequence(F.lit(0), F.lit(n_hash - 1))
-    signature = F.transform(seeds, lambda s: F.array_min(F.transform(F.col("tri"), lambda g: F.xxhash64(s, g))))
-    t = t.withColumn("sig", signature)
-    band_hashes = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                              lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * F.lit(rows) + F.lit(1), rows)))
-    buckets = t.select("t", F.posexplode(band_hashes).alias("band", "h"))
+    # MinHash signature: one min(xxhash64(seed, trigram)) per seed, as a plain
+    # (code-generated) aggregate over the exploded trigrams of each text.
+    grams = t.select("t", F.explode("tri").alias("g"))
+    sig = grams.groupBy("t").agg(*[F.min(F.xxhash64(F.lit(i), F.col("g"))).alias(f"h{i}")
+                                   for i in range(n_hash)])
+    band_hashes = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)])
+                            for b in range(bands)])
+    buckets = sig.select("t", F.posexplode(band_hashes).alias("band", "h"))
     a = buckets.select(F.col("t").alias("t1"), "band", "h")
     b = buckets.select(F.col("t").alias("t2"), "band", "h")
     cand = a.join(b, ["band", "h"]).where(F.col("t1") < F.col("t2")).select("t1", "t2").distinct()
