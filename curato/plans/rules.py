@@ -27,7 +27,6 @@ from curato.functions.text import (
     strip_single_quotes,
 )
 from curato.operators.joins import distinct_keys
-from curato.operators.ranking import first_per_key
 from curato.plans import datasets as D
 from curato.plans.context import CatalogContext
 
@@ -64,13 +63,39 @@ def survey_hits(ctx: CatalogContext) -> DataFrame:
     return ctx.memo("survey_hits", build)
 
 
-def placement_hits(ctx: CatalogContext) -> DataFrame:
-    """Per channel with a library placement: unpublished and blank-id indicators."""
+def placement_features(ctx: CatalogContext) -> DataFrame:
+    """Per channel with a library placement: unpublished and blank-id indicators, latest publisher.
+
+    One pass over the placements: each row is left-joined to the users whose
+    username is its publisher, and one aggregate per channel keeps the two
+    indicators and the best publisher candidate (latest parsed version date,
+    unparseable last, then lowest username, then lowest external id) among
+    unpublished rows with a non-empty publisher.
+    """
     def build():
-        return D.course_placements(ctx).groupBy("channel_id").agg(
+        placed = D.course_placements(ctx)
+        candidate = (equals_sentinel("is_published", "false")
+                     & F.col("publisher_username").isNotNull()
+                     & ~equals_sentinel("publisher_username", ""))
+        users = ctx.sources.users.select(
+            "username", "external_id", full_name("first_name", "last_name").alias("full_name"))
+        rows = placed.join(users, placed["publisher_username"] == users["username"], "left") \
+            .withColumn("version_on", safe_date("last_version_date"))
+        best = F.struct(F.col("version_on").isNull().alias("o0"), (-F.unix_date("version_on")).alias("o1"),
+                        F.col("username").alias("o2"), F.col("external_id").alias("o3"),
+                        F.col("full_name").alias("name"))
+        return rows.groupBy("channel_id").agg(
             F.max(flag(equals_sentinel("is_published", "false"))).alias("has_unpublished_content"),
-            F.max(flag(equals_sentinel("content_id", ""))).alias("has_blank_content_id"))
-    return ctx.memo("placement_hits", build)
+            F.max(flag(equals_sentinel("content_id", ""))).alias("has_blank_content_id"),
+            F.min(F.when(candidate & F.col("username").isNotNull(), best)).alias("__publisher"),
+        ).select("channel_id", "has_unpublished_content", "has_blank_content_id",
+                 F.col("__publisher.name").alias("last_publisher_name"))
+    return ctx.memo("placement_features", build)
+
+
+def placement_hits(ctx: CatalogContext) -> DataFrame:
+    """Per channel with a library placement: unpublished and blank-id indicators."""
+    return placement_features(ctx).select("channel_id", "has_unpublished_content", "has_blank_content_id")
 
 
 def shares_content_hits(ctx: CatalogContext) -> DataFrame:
@@ -104,19 +129,8 @@ def duplicate_name_max(ctx: CatalogContext) -> DataFrame:
 
 def last_publisher_names(ctx: CatalogContext) -> DataFrame:
     """Per course, the name of the latest publisher of an unpublished library item it holds."""
-    def build():
-        cand = D.course_placements(ctx).where(
-            equals_sentinel("is_published", "false")
-            & F.col("publisher_username").isNotNull()
-            & ~equals_sentinel("publisher_username", ""))
-        users = ctx.sources.users.select(
-            "username", "external_id", full_name("first_name", "last_name").alias("full_name"))
-        cand = cand.join(users, cand["publisher_username"] == users["username"], "inner") \
-            .withColumn("version_on", safe_date("last_version_date"))
-        order = [F.col("version_on").isNull(), -F.unix_date("version_on"), "username", "external_id"]
-        best = first_per_key(cand, ["channel_id"], order, payload=["full_name"])
-        return best.select("channel_id", F.col("full_name").alias("last_publisher_name"))
-    return ctx.memo("last_publisher_names", build)
+    return placement_features(ctx).where(F.col("last_publisher_name").isNotNull()) \
+        .select("channel_id", "last_publisher_name")
 
 
 def last_publisher_name_literal(ctx: CatalogContext) -> DataFrame:
@@ -236,12 +250,45 @@ ALL_CHECKS = AUDIT_CHECKS + ["bad_audience_intended", "has_blank_content_id"]
 
 
 def audit_columns(ctx: CatalogContext) -> DataFrame:
-    """Course profiles with every check as a column (all flags, both audience modes)."""
+    """Course profiles with every check as a column (all flags, both audience modes).
+
+    Five left joins on small per-course aggregates: certificates, surveys,
+    placements (unpublished, blank id, publisher), shared items, and the
+    per-name maximum external id.
+    """
     def build():
-        out = D.course_profiles(ctx)
-        for name in ALL_CHECKS:
-            out = with_check(ctx, out, name)
-        return out
+        scope = ctx.scope
+        p = D.course_profiles(ctx)
+        certs = certificate_hits(ctx).withColumn("__cert", F.lit(1))
+        surveys = survey_hits(ctx).withColumn("__survey", F.lit(1))
+        places = placement_features(ctx).withColumn("__placed", F.lit(1))
+        shares = shares_content_hits(ctx).withColumn("__shares", F.lit(1))
+        out = (p.join(certs, F.rtrim(p["channel_id"]) == certs["cert_channel"], "left").drop("cert_channel")
+               .join(surveys, "channel_id", "left")
+               .join(places, "channel_id", "left")
+               .join(shares, "channel_id", "left")
+               .withColumn("dup_key", F.lower(F.trim("channel_name")))
+               .join(duplicate_name_max(ctx), "dup_key", "left"))
+        return out.select(
+            *p.columns,
+            F.coalesce("__cert", F.lit(0)).alias("has_certificate"),
+            F.coalesce("__survey", F.lit(0)).alias("has_survey"),
+            F.coalesce("uses_template_survey", F.lit(0)).alias("uses_template_survey"),
+            F.coalesce("has_unpublished_content", F.lit(0)).alias("has_unpublished_content"),
+            "last_publisher_name",
+            F.coalesce("__shares", F.lit(0)).alias("shares_content"),
+            flag(F.col("__placed").isNull()).alias("no_library_content"),
+            bad_description_col(F.col("description")).alias("bad_description"),
+            bad_duration_col(F.col("duration")).alias("bad_duration"),
+            bad_audience_col(F.col("audience")).alias("bad_audience"),
+            bad_audience_intended_col(F.col("audience"), scope.required_audiences)
+            .alias("bad_audience_intended"),
+            missing_cover_col(F.col("icon_href")).alias("missing_cover"),
+            flag(F.col("channel_external_id") < F.col("dup_max_id")).alias("duplicate_name"),
+            stale_test_course_col(F.col("channel_name"), F.col("created_on"), scope.as_of)
+            .alias("stale_test_course"),
+            F.coalesce("has_blank_content_id", F.lit(0)).alias("has_blank_content_id"),
+        )
     return ctx.memo("audit_columns", build)
 
 
