@@ -325,3 +325,11 @@ def certificate_totals_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     root = scratch_path(spark, "certificate-totals")
     S.start_totals(spark, _certificates(source_dir), root).awaitTermination()
     return S.read_totals(spark, root)
+
+
+def course_certificate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.course_certificate_trend(_ctx(spark, source_dir))
+
+
+def unpublished_items_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.unpublished_items_in_use(_ctx(spark, source_dir))

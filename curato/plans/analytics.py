@@ -226,3 +226,34 @@ def similar_course_names_approx(ctx: CatalogContext, threshold: float = 0.7) ->
     same = a.join(b, "key").where(F.col("channel_id1") < F.col("channel_id2")).select(
         "channel_id1", "channel_id2", F.lit(1.0).alias("similarity"))
     return different.select("channel_id1", "channel_id2", "similarity").unionByName(same)
+
+
+def course_certificate_trend(ctx: CatalogContext) -> DataFrame:
+    """Certificates and learners per owned course and UTC issue month (repeated deliveries once).
+
+    Shows which courses are still taken; courses without certificates are absent.
+    """
+    p = D.course_profiles(ctx).select("channel_id", "channel_name")
+    certs = ctx.sources.certificates.select("channel_id", "certificate_id", "user_external_id", "issued_at")
+    certs = certs.join(p.select("channel_id"), "channel_id", "left_semi")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("issued_at") / F.lit(86_400_000_000)).cast("int"))
+    per = certs.groupBy("channel_id", F.trunc(day, "month").alias("issue_month")).agg(
+        F.count_distinct("certificate_id").alias("certificates"),
+        F.count_distinct("user_external_id").alias("learners"))
+    return per.join(p, "channel_id").select("channel_id", "channel_name", "issue_month", "certificates",
+                                            "learners")
+
+
+def unpublished_items_in_use(ctx: CatalogContext) -> DataFrame:
+    """Unpublished library items still placed in owned courses, with how many such courses hold each."""
+    placed = D.course_placements(ctx).where(F.rtrim("is_published") == "false") \
+        .select("content_id", "channel_id", "publisher_username", "last_version_date")
+    owned = D.course_profiles(ctx).select("channel_id")
+    used = placed.join(owned, "channel_id", "left_semi")
+    per = used.groupBy("content_id").agg(
+        F.count_distinct("channel_id").alias("courses"),
+        F.min("publisher_username").alias("publisher_username"),
+        F.min("last_version_date").alias("last_version_date"))
+    names = D.library_items(ctx).select("content_id", "name")
+    return per.join(names, "content_id", "left").select(
+        "content_id", "name", "publisher_username", "last_version_date", "courses")

@@ -630,3 +630,20 @@ reach(a, b) AS (
   UNION
   SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b)
 SELECT a AS channel_id, min(b) AS component_id, count(*) AS component_size FROM reach GROUP BY a"""
+
+# ---- further analytics ----
+
+COURSE_CERTIFICATE_TREND_SQL = _with(*PROFILES_BASE) + f"""
+SELECT x.channel_id, p.channel_name, CAST(date_trunc('month', {_ISSUE_DAY}) AS DATE) AS issue_month,
+       count(DISTINCT x.certificate_id) AS certificates, count(DISTINCT x.user_external_id) AS learners
+FROM certificates x JOIN course_profiles p ON p.channel_id = x.channel_id
+GROUP BY ALL"""
+
+UNPUBLISHED_ITEMS_IN_USE_SQL = _with(*PLACEMENT_BASE) + """
+SELECT l.content_id, any_value(c.name) AS name, min(l.publisher_username) AS publisher_username,
+       min(l.last_version_date) AS last_version_date, count(DISTINCT l.channel_id) AS courses
+FROM library_placements l
+JOIN course_profiles p ON p.channel_id = l.channel_id
+LEFT JOIN contents c ON c.content_id = l.content_id
+WHERE rtrim(l.is_published, ' ') = 'false'
+GROUP BY l.content_id"""
