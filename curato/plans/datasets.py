@@ -28,7 +28,7 @@ from curato.functions.text import (
     strip_double_quotes,
     strip_single_quotes,
 )
-from curato.operators.joins import checked_broadcast, distinct_keys, left_join_small_left
+from curato.operators.joins import distinct_keys, left_join_small_left
 from curato.operators.ranking import first_per_key, rank_desc
 from curato.plans.context import CatalogContext
 
@@ -235,7 +235,3 @@ def channel_label(rows: DataFrame) -> DataFrame:
     """Per channel, the unquoted name of its row with the lowest content id (then lowest name)."""
     best = first_per_key(rows, ["channel_id"], ["content_id", "channel_name"])
     return best.select("channel_id", strip_single_quotes("channel_name").alias("label"))
-
-
-def broadcast_checked(df: DataFrame) -> DataFrame:
-    return checked_broadcast(df)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from curato.functions.text import (
     clean_html,
-    full_name,
     reformat_categories,
     safe_date,
     to_int,
