@@ -214,7 +214,8 @@ def duplicate_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.source_ingest(_ctx(spark, source_dir).sources)
+    """Store a checked snapshot of the sources under the checkpoint root and profile it."""
+    return N.ingest_sources(_ctx(spark, source_dir), scratch_path(spark, "sources"))
 
 
 def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Batch entry points that write: the four catalog reports, and the audit table merge.
+"""Batch entry points that write: the source snapshot, the four catalog reports, the audit table.
+
+``ingest_sources`` stores the checked source tables as one snapshot that
+later report jobs can read, and profiles it.
 
 ``run_catalog_reports`` builds the reports from one read of the sources and
 writes each to its own folder.  A report counts as complete only once its
@@ -28,9 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curato.plans import datasets as D
+from curato.plans import integrity as I
 from curato.plans import reports as R
 from curato.plans import rules as K
 from curato.plans.context import CatalogContext
+from curato.sources.reader import read_sources
 
 # Report name -> builder, in the order they are written.
 REPORTS: dict[str, Callable[[CatalogContext], DataFrame]] = {
@@ -133,3 +138,18 @@ def merge_audit(ctx: CatalogContext, target_dir: str) -> DataFrame:
     spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version int, committed_at timestamp") \
         .write.mode("append").parquet(_log_path(target_dir))
     return spark.read.parquet(path)
+
+
+def ingest_sources(ctx: CatalogContext, out_dir: str) -> DataFrame:
+    """Store the checked source tables under ``out_dir`` and profile what was stored.
+
+    Each table is written as ``<out_dir>/<name>.parquet`` with its declared
+    schema, the layout report jobs read, so later jobs run on exactly this
+    snapshot.  The returned profile (rows, distinct keys, repeated rows, null
+    keys per table) is computed from the stored copies.
+    """
+    spark = ctx.spark
+    for name, df in ctx.sources.as_dict().items():
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+    stored = read_sources(spark, out_dir)
+    return I.source_ingest(stored)

@@ -138,3 +138,25 @@ def test_assessment_in_library_only_workspace_is_not_an_assessment(spark):
     ctx = build(spark, contents=[content("q1", "Avaliação", "wsL"), content("q2", "Avaliação", "wsA")])
     assert [r["content_id"] for r in D.assessment_items(ctx).collect()] == ["q2"]
     assert sorted(r["content_id"] for r in D.library_placements(ctx).collect()) == ["q1", "q2"]
+
+
+def test_literal_publisher_name_is_one_global_lookup(spark):
+    base = dict(
+        channels=[channel("c1", "1", "Curso A"), channel("c2", "2", "Curso B"), channel("c3", "3", "Curso C")],
+        assignments=[assignment("c1", "1", "Curso A", "l1", "x"), assignment("c2", "2", "Curso B", "l2", "x"),
+                     assignment("c3", "3", "Curso C", "l3", "x")],
+        users=[("901", "u1", "Ana", "A"), ("902", "u2", "Bia", "B")])
+    one = build(spark, contents=[content("l1", "x", "wsL", publisher="u1", published="false"),
+                                 content("l2", "x", "wsL", publisher="u1", published="false"),
+                                 content("l3", "x", "wsL", publisher="u2", published="true")], **base)
+    got = {r["channel_id"]: (r["last_publisher_name"], r["lookup_names"])
+           for r in K.last_publisher_name_literal(one).collect()}
+    assert got == {"c1": ("Ana A", 1), "c2": ("Ana A", 1), "c3": (None, 0)}
+    two = build(spark, contents=[content("l1", "x", "wsL", publisher="u1", published="false"),
+                                 content("l2", "x", "wsL", publisher="u2", published="false"),
+                                 content("l3", "x", "wsL", publisher="u2", published="true")], **base)
+    got = {r["channel_id"]: (r["last_publisher_name"], r["lookup_names"])
+           for r in K.last_publisher_name_literal(two).collect()}
+    assert got == {"c1": (None, 2), "c2": (None, 2), "c3": (None, 0)}
+    correlated = {r["channel_id"]: r["last_publisher_name"] for r in K.check(two, "last_publisher_name").collect()}
+    assert correlated == {"c1": "Ana A", "c2": "Bia B", "c3": None}
