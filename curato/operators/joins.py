@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound under which a side may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Default row bound under which a side may be broadcast to every executor.  The
+# sides this library broadcasts are narrow (a key and up to four short text
+# columns), so half a million rows stay in the tens of megabytes.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
