@@ -22,8 +22,10 @@ def test_exists_and_absent_flags_ignore_null_keys_and_fan_out(spark):
 def test_left_join_small_left_keeps_unmatched_once(spark):
     small = spark.createDataFrame([("x", 1), ("y", 2), ("", 3)], "k string, s int")
     big = spark.createDataFrame([("x", "p"), ("x", "q"), ("", "r"), ("z", "t")], "k string, b string")
-    got = sorted(tuple(r) for r in left_join_small_left(small, big, "k").collect())
-    assert got == [("", 3, "r"), ("x", 1, "p"), ("x", 1, "q"), ("y", 2, None)]
+    want = [("", 3, "r"), ("x", 1, "p"), ("x", 1, "q"), ("y", 2, None)]
+    assert sorted(tuple(r) for r in left_join_small_left(small, big, "k").collect()) == want
+    # Beyond the broadcast bound the same rows come from a shuffle join.
+    assert sorted(tuple(r) for r in left_join_small_left(small, big, "k", max_rows=1).collect()) == want
 
 
 def test_first_per_key_orders_nulls_first_and_breaks_ties(spark):
