@@ -608,13 +608,17 @@ SELECT channel_id, {_ISSUE_DAY} AS issue_day, count(DISTINCT certificate_id) AS
 FROM certificates WHERE NOT {_LATE} GROUP BY ALL"""
 
 LATE_CERTIFICATE_QUARANTINE_SQL = f"""
-SELECT DISTINCT certificate_id, channel_id, user_external_id, issued_at, loaded_at,
+SELECT DISTINCT certificate_id, channel_id, user_external_id,
+       CAST(issued_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS issued_at,
+       CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at,
        (epoch_us(loaded_at) - epoch_us(issued_at)) / 3600000000.0 AS lateness_hours
 FROM certificates WHERE {_LATE}"""
 
 CERTIFICATE_TOTALS_UPSERT_SQL = """
 SELECT channel_id, count(DISTINCT certificate_id) AS certificates, count(DISTINCT user_external_id) AS learners,
-       min(issued_at) AS first_issued_at, max(issued_at) AS last_issued_at, max(loaded_at) AS last_loaded_at
+       CAST(min(issued_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_issued_at,
+       CAST(max(issued_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_issued_at,
+       CAST(max(loaded_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_loaded_at
 FROM certificates GROUP BY channel_id"""
 
 CONTENT_SHARE_COMPONENTS_SQL = "WITH RECURSIVE " + ",".join(PROFILES_BASE) + f""",
