@@ -139,9 +139,10 @@ def last_publisher_name_literal(ctx: CatalogContext) -> DataFrame:
     The guard of a course is "it holds an unpublished library item with a
     non-empty publisher".  The name is looked up over *all* such placements,
     not the course's own; when they resolve to exactly one distinct user name,
-    every guarded course shows it.  When they resolve to several, the original
-    statement would abort; here those courses get null, and ``lookup_names``
-    reports how many names competed.
+    every guarded course shows it.  A lookup that resolves to several names
+    has no single answer: those courses get null, and ``lookup_names``
+    reports how many names competed.  The correlated form is
+    ``last_publisher_names``.
     """
     p = D.course_profiles(ctx).select("channel_id")
     cand = D.course_placements(ctx).where(
@@ -173,7 +174,12 @@ def bad_duration_col(duration: Column) -> Column:
 
 
 def bad_audience_col(audience: Column) -> Column:
-    """Literal outcome of the original length arithmetic: any recorded audience is flagged."""
+    """The audience check in its literal mode: any recorded audience is flagged.
+
+    The check's length arithmetic sums four lengths that are all zero only for
+    blank text, so every non-null audience gives 1, even a correct one, and
+    null gives 0.  ``bad_audience_intended_col`` is the strict comparison.
+    """
     return flag(audience.isNotNull())
 
 
