@@ -106,7 +106,9 @@ def shares_content_hits(ctx: CatalogContext) -> DataFrame:
     of all its placements in one task.
     """
     def build():
-        p = D.course_profiles(ctx).select("channel_id")
+        # Owned course ids: every scoped row's channel has a channels row, so
+        # these are exactly the course profiles' ids.
+        p = distinct_keys(D.scoped_course_rows(ctx), ["channel_id"])
         placed = D.course_placements(ctx).select("content_id", "channel_id").join(p, "channel_id")
         per_pair = placed.groupBy("content_id", "channel_id").agg(F.count(F.lit(1)).alias("n"))
         top = placed.groupBy("content_id").agg(F.max("channel_id").alias("top_channel"))

@@ -7,8 +7,8 @@ later report jobs can read, and profiles it.
 writes each to its own folder.  A report counts as complete only once its
 manifest row is written, which happens after the report's own write has
 committed; a rerun after a stop skips complete reports and rebuilds the rest.
-The course profiles and library placements feed both the listing and the
-audit, so they are persisted for the run and released after it.
+The scoped assignment rows, course profiles and library placements feed
+several reports, so they are persisted for the run and released after it.
 
 ``merge_audit`` keeps a persistent audit table keyed by course: rows of
 courses in the run are inserted or replaced, courses no longer in scope are
@@ -74,11 +74,14 @@ def run_catalog_reports(ctx: CatalogContext, out_dir: str) -> DataFrame:
     done_df = completed_reports(spark, out_dir)
     done = set() if done_df is None else {r["report"] for r in done_df.select("report").collect()}
 
-    shared = [D.course_profiles(ctx), D.library_placements(ctx)]
     pending = [name for name in REPORTS if name not in done]
-    if {"course_content_listing", "curation_audit"} <= set(pending):
-        for df in shared:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Frames that several pending reports read: the scoped assignment rows
+    # (profiles, assessments, duplicate names), the course profiles and the
+    # library placements.  Persisted (spilling to disk) for the run only.
+    shared = [D.scoped_course_rows(ctx), D.scoped_trail_rows(ctx), D.course_profiles(ctx),
+              D.library_placements(ctx)] if len(pending) > 1 else []
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name in pending:
             target = os.path.join(out_dir, name)
