@@ -68,7 +68,9 @@ def trail_course_links(ctx: CatalogContext) -> DataFrame:
     courses = _shared_items(ctx, D.scoped_course_rows(ctx)).withColumnRenamed("channel_id", "course_id")
     links = trails.join(courses, "content_id", "inner").groupBy("trail_id", "course_id").agg(
         F.count(F.lit(1)).alias("shared_items"))
-    labels = D.channel_label(ctx.sources.assignments)
+    linked = links.select(F.col("trail_id").alias("channel_id")).unionByName(
+        links.select(F.col("course_id").alias("channel_id"))).distinct()
+    labels = D.channel_label(ctx.sources.assignments.join(linked, "channel_id", "left_semi"))
     t = labels.select(F.col("channel_id").alias("trail_id"), F.col("label").alias("trail_name"))
     c = labels.select(F.col("channel_id").alias("course_id"), F.col("label").alias("course_name"))
     return links.join(t, "trail_id", "left").join(c, "course_id", "left").select(
