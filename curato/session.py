@@ -32,6 +32,11 @@ def build_session(master: str | None = None, app_name: str = "curato",
     return builder.getOrCreate()
 
 
+# Checkpoint folders chosen for single-machine sessions whose setting is unset,
+# one per SparkContext, so every call in that session uses the same folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -40,15 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     an error.  Only a single-machine session (``local`` master), where every
     task runs in one process, gets a fresh temporary folder when it is unset.
     """
+    sc = spark.sparkContext
     root = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
+            or sc.getConf().get("spark.checkpoint.dir", None)
+            or _LOCAL_ROOTS.get(sc.applicationId))
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        root = tempfile.mkdtemp(prefix="curato-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="curato-checkpoints-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
