@@ -94,3 +94,16 @@ def test_audit_merge_is_idempotent_and_deletes(spark, data_dir):
     assert merged.count() == 5
     kept = N.merge_by_key(N.read_target(spark, target), fewer, "channel_id", delete_missing=False)
     assert kept.count() == len(first)
+
+
+def test_ingest_stores_a_readable_snapshot(spark, data_dir):
+    source = os.path.join(data_dir, "odd")
+    ctx = CatalogContext.load(spark, source)
+    out = tempfile.mkdtemp(prefix="curato-snapshot-")
+    profile = {r["table_name"]: r.asDict() for r in N.ingest_sources(ctx, out).collect()}
+    again = CatalogContext.load(spark, out)
+    for name, df in ctx.sources.as_dict().items():
+        stored = again.sources.as_dict()[name]
+        assert profile[name]["row_count"] == df.count() == stored.count()
+        assert not oracle.diff(oracle.spark_rows(df), oracle.spark_rows(stored))
+    assert profile["assignments"]["repeated_rows"] > 0
