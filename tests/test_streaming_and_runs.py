@@ -29,7 +29,7 @@ def cert_parts(spark, data_dir):
 
 
 def _stage(paths, upto, inbox):
-    """Move the first ``upto`` parts into the watched folder (each part is one file)."""
+    """Copy the first ``upto`` parts into the watched folder (each part is one file)."""
     for p in paths[:upto]:
         for f in os.listdir(p):
             if f.endswith(".parquet") and not os.path.exists(os.path.join(inbox, os.path.basename(p) + f)):
