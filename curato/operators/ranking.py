@@ -84,7 +84,7 @@ def rank_desc(df: DataFrame, group: str, value: str, name: str, bucket_chars: in
     # copies of one item, so it is small.
     wpos = Window.partitionBy(group, value).orderBy(F.lit(1))
     joined = df.join(offsets, on=_null_safe_on(df, offsets, [group, value]), how="inner")
-    joined = _dedupe_join_cols(joined, df, offsets, [group, value])
+    joined = _drop_right_cols(joined, offsets, [group, value])
     return joined.withColumn(name, (F.col("__offset") + F.row_number().over(wpos)).cast("int")) \
         .drop("__offset")
 
@@ -97,8 +97,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def _dedupe_join_cols(joined: DataFrame, left: DataFrame, right: DataFrame,
-                      cols: Sequence[str]) -> DataFrame:
+def _drop_right_cols(joined: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         joined = joined.drop(right[c])
     return joined

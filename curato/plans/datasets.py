@@ -13,7 +13,7 @@ joins on ``content_id`` either broadcast a size-checked side or pre-aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curato.config import ASSESSMENT_MARKER, SURVEY_MARKER, TRAIL_PREFIX
@@ -43,7 +43,7 @@ def _standalone(assignments: DataFrame) -> DataFrame:
     return assignments.where(equals_sentinel("master_course_external_id", "NULL"))
 
 
-def _is_trail(name_col) -> "F.Column":
+def _is_trail(name_col: Column) -> Column:
     return starts_with_ci(strip_single_quotes(name_col), TRAIL_PREFIX)
 
 
