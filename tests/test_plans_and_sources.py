@@ -88,3 +88,22 @@ def test_latency_quantiles_rank_error(ctx):
             lo = sum(v < est for v in values) + 1
             hi = sum(v <= est for v in values)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("report", ["trail_catalog", "trail_assessments", "course_content_listing",
+                                    "curation_audit"])
+def test_report_plans_stay_equi_joins_without_broadcasts(spark, data_dir, report):
+    """As on large inputs, where no side is small enough to broadcast automatically."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        ctx = CatalogContext.load(spark, os.path.join(data_dir, "sf0.001"))
+        df = getattr(R, report)(ctx)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for op in FORBIDDEN:
+        assert op not in plan, f"{report} plans {op}"
+    assert "SortMergeJoin" in plan
