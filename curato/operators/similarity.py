@@ -30,16 +30,22 @@ from pyspark.sql import functions as F
 from curato.session import checkpoint_root
 
 
-def _segment_len(length: Column, k: int, m: int) -> Column:
+def _segment_len(length: Column, k: Column | int, m: int) -> Column:
     """Length of segment ``k`` of ``m`` for a text of ``length``: floor((length + k) / m)."""
-    return F.floor((length + F.lit(k)) / F.lit(m)).cast("int")
+    k = F.lit(k) if isinstance(k, int) else k
+    return F.floor((length + k) / F.lit(m)).cast("int")
 
 
-def _segment_pos(length: Column, k: int, m: int) -> Column:
-    pos = F.lit(1)
-    for t in range(k):
-        pos = pos + _segment_len(length, t, m)
-    return pos
+def _segment_pos(length: Column, k: Column | int, m: int) -> Column:
+    """1-based start of segment ``k``: one plus the lengths of the segments before it.
+
+    With length = q*m + r, segment t has length q + [t >= m - r], so the ``k``
+    segments before it hold k*q + max(0, k - m + r) characters.
+    """
+    k = F.lit(k) if isinstance(k, int) else k
+    q = F.floor(length / F.lit(m)).cast("int")
+    r = F.pmod(length, F.lit(m))
+    return F.lit(1) + k * q + F.greatest(F.lit(0), k - F.lit(m) + r)
 
 
 def edit_distance_pairs(texts: DataFrame, text: str = "text", max_edits: int = 2) -> DataFrame:
@@ -85,15 +91,10 @@ def edit_distance_pairs(texts: DataFrame, text: str = "text", max_edits: int = 2
               .select("r_text", "s_len", "a", "b", F.col("p.i").alias("i"), F.col("p.j").alias("j")))
     # Segment positions of s (from its length) shifted into r; a shift that
     # leaves r cannot hold the segment.
-    cols = {}
-    for name, seg, shift in (("si", "i", "a"), ("sj", "j", "b")):
-        seg_len = F.floor((F.col("s_len") + F.col(seg)) / F.lit(m)).cast("int")
-        start = F.lit(1) + F.col(shift)
-        for t_ in range(m - 1):
-            start = start + F.when(F.col(seg) > F.lit(t_),
-                                   F.floor((F.col("s_len") + F.lit(t_)) / F.lit(m)).cast("int")) \
-                .otherwise(F.lit(0))
-        cols[name] = (start, seg_len)
+    cols = {
+        "si": (_segment_pos(F.col("s_len"), F.col("i"), m) + F.col("a"), _segment_len(F.col("s_len"), F.col("i"), m)),
+        "sj": (_segment_pos(F.col("s_len"), F.col("j"), m) + F.col("b"), _segment_len(F.col("s_len"), F.col("j"), m)),
+    }
     r_len = F.length("r_text")
     ok = F.lit(True)
     for start, seg_len in cols.values():
