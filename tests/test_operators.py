@@ -58,3 +58,22 @@ def test_audit_does_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert not oracle.diff(first, second)
+
+
+def test_rank_desc_on_a_hot_group_matches_row_number(spark):
+    """One made-up item holds a third of all rows, spread over many channel ids."""
+    import uuid
+
+    from pyspark.sql import Window
+
+    rng = __import__("random").Random(5)
+    channels = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(600)]
+    rows = [("hot", rng.choice(channels)) for _ in range(3000)]
+    rows += [(f"item{i % 50}", rng.choice(channels)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = rank_desc(df, "g", "v", "r").groupBy("g", "v").agg(
+        F.min("r").alias("lo"), F.max("r").alias("hi"), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = df.withColumn("r", F.row_number().over(w)).groupBy("g", "v").agg(
+        F.min("r").alias("lo"), F.max("r").alias("hi"), F.count(F.lit(1)).alias("n"))
+    assert not oracle.diff(oracle.spark_rows(got), oracle.spark_rows(want))
