@@ -1,7 +1,10 @@
 """Generic operators on small made-up frames, and invariance of the audit to partitioning."""
 
 import os
+import random
+import uuid
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
@@ -62,11 +65,7 @@ def test_audit_does_not_depend_on_partitioning(spark, data_dir):
 
 def test_rank_desc_on_a_hot_group_matches_row_number(spark):
     """One made-up item holds a third of all rows, spread over many channel ids."""
-    import uuid
-
-    from pyspark.sql import Window
-
-    rng = __import__("random").Random(5)
+    rng = random.Random(5)
     channels = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(600)]
     rows = [("hot", rng.choice(channels)) for _ in range(3000)]
     rows += [(f"item{i % 50}", rng.choice(channels)) for i in range(6000)]
