@@ -169,7 +169,16 @@ def users_by_external_id(ctx: CatalogContext) -> DataFrame:
 
 
 def course_profiles(ctx: CatalogContext) -> DataFrame:
-    """One row per owned course: the row with the lowest content id, enriched from its channel."""
+    """One row per owned course, enriched from its channel and creator.
+
+    Among the course's scoped rows (one per assignment row and audience row)
+    the profile takes the row with the lowest content id, then the lowest
+    readable audience, then the lowest remaining assignment columns in table
+    order; every comparison is ascending with nulls first and binary text
+    order.  The creation date is parsed strictly (``safe_date``); the creator
+    name is ``first last`` with missing parts empty, a single space when the
+    creator is unknown.
+    """
     def build():
         rows = scoped_course_rows(ctx).withColumn("audience", audience_text("profile_ids"))
         order = ["content_id", "audience", "channel_external_id", "channel_name", "channel_type",
@@ -200,7 +209,13 @@ def course_profiles(ctx: CatalogContext) -> DataFrame:
 
 
 def content_reuse(ctx: CatalogContext) -> DataFrame:
-    """Library placements in owned courses, ranked per item from the highest channel id down."""
+    """Library placements in owned courses, ranked per item from the highest channel id down.
+
+    Rows of one item with the same channel id take consecutive ranks, so a
+    course holding an item twice has a rank above 1.  The rank is assembled
+    from aggregates (``rank_desc``), so an item used by many courses never
+    lands in a single task.
+    """
     def build():
         p = course_profiles(ctx).select("channel_id", F.col("channel_name").alias("course_name"))
         placed = course_placements(ctx).select("content_id", "channel_id").join(p, "channel_id", "inner")
@@ -210,7 +225,12 @@ def content_reuse(ctx: CatalogContext) -> DataFrame:
 
 
 def course_name_pairs(ctx: CatalogContext) -> DataFrame:
-    """Distinct pairs of owned course rows with equal trimmed, case-folded names; id1 < id2."""
+    """Distinct pairs of owned course rows with equal trimmed, case-folded names; id1 < id2.
+
+    External ids compare as text (``'10' < '9'``); accents and Unicode form
+    still distinguish names.  This is an equi-join on the name key: only
+    courses sharing a name meet.
+    """
     def build():
         rows = scoped_courses(ctx).select(
             F.col("channel_external_id").alias("id"),
