@@ -10,33 +10,29 @@ edges.  Instead labels flow through the items:
 
 repeated until no label changes.  Both steps are aggregates with a map-side
 partial step, so a hot item costs one row per task, and each round needs one
-shuffle per side.  The number of rounds is bounded by the graph's diameter;
-each round is persisted and its lineage cut with a reliable ``checkpoint()``
-in ``spark.checkpoint.dir``, so a lost executor recomputes at most one round.  Each round also
-jumps pointers (a node takes the label of its label), so label chains halve.
+shuffle per side.  Each round also jumps pointers (a node takes the label of
+its label), so chains of labels halve.  Labels only ever fall and there are
+finitely many, so the loop ends at the fixed point whatever the graph's shape.
+
+Every round is written to a table in the shared checkpoint folder, which cuts
+the lineage: a lost executor recomputes at most one round, and nothing stays
+cached.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curato.session import checkpoint_root
-
+from curato.session import scratch_path
 
 log = logging.getLogger(__name__)
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    """Label propagation needed more rounds than allowed."""
-
-
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         item: str = "item", max_rounds: int = 200,
-                         checkpoint_every: int = 1) -> DataFrame:
+                         item: str = "item") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` holds one column ``node``; ``memberships`` holds (``node``,
@@ -45,41 +41,33 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     own component of size 1.
     """
     spark = nodes.sparkSession
-    checkpoint_root(spark)
-    ids = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
-    edges = memberships.select(F.col(node).alias("n"), F.col(item).alias("i")) \
-        .where(F.col("n").isNotNull() & F.col("i").isNotNull()).distinct() \
-        .join(ids, "n", "left_semi").persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    labels = ids.select("n", F.col("n").alias("label"))
+    folder = scratch_path(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    previous = None
-    for rounds in range(1, max_rounds + 1):
+    ids = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
+    labels = written(ids.select("n", F.col("n").alias("label")), "labels-0")
+    edges = written(
+        memberships.select(F.col(node).alias("n"), F.col(item).alias("i"))
+        .where(F.col("n").isNotNull() & F.col("i").isNotNull()).distinct()
+        .join(labels, "n", "left_semi"), "edges")
+
+    rounds, changed = 0, True
+    while changed:
+        rounds += 1
         item_label = edges.join(labels, "n").groupBy("i").agg(F.min("label").alias("item_label"))
         proposed = edges.join(item_label, "i").groupBy("n").agg(F.min("item_label").alias("proposed"))
         step = labels.join(proposed, "n", "left").select(
             "n", "label", F.least("label", F.coalesce("proposed", "label")).alias("step"))
-        # Pointer jumping: a label names a node of the same component, whose
-        # own label is as good; taking it halves chains of labels per round.
-        jump = step.select(F.col("n").alias("via"), F.col("step").alias("jump"))
-        updated = step.join(jump, step["step"] == jump["via"], "left").select(
-            "n", "label", F.least("step", F.coalesce("jump", "step")).alias("new_label"))
-        # Persist so the round is computed once, then write a reliable
-        # checkpoint, which reads the persisted rows instead of recomputing
-        # them.  Cutting the lineage every round matters: ``step`` is used
-        # twice per round, so an uncut plan doubles in size each round.
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
+        # A label names a node of the same component, whose own label is as good.
+        jump = labels.select(F.col("n").alias("via"), F.col("label").alias("jump"))
+        updated = written(step.join(jump, step["step"] == jump["via"], "left").select(
+            "n", "label", F.least("step", F.coalesce("jump", "step")).alias("new_label")), f"labels-{rounds}")
+        changed = not updated.where(F.col("new_label") != F.col("label")).isEmpty()
         labels = updated.select("n", F.col("new_label").alias("label"))
-        if changed == 0:
-            log.info("connected components converged after %d rounds", rounds)
-            break
-    else:
-        raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")
+    log.info("connected components converged after %d rounds", rounds)
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
