@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from curato.operators.joins import checked_broadcast
 
+# Levels above this take much longer to save one per cent of a page.
+COMPRESSION_LEVEL = 4
 # Ends the header of a record, and the record.
 BREAK = "\r\n\r\n"
 _BREAK = BREAK.encode()
@@ -30,9 +32,9 @@ INDEX = ("archive string, offset long, length long, record_id string, record_typ
          " target_uri string, payload_digest string, payload_bytes long")
 
 
-def _payload_digest() -> str:
-    """SQL for the base32 SHA-1 of ``payload``: 32 digits, eight for each 40 bits."""
-    digits = "".join(f", lpad(conv(substring(sha1(payload), {at}, 10), 16, 32), 8, '0')" for at in (1, 11, 21, 31))
+def _base32(sha1: str) -> str:
+    """SQL for a hexadecimal SHA-1 in base32: 32 digits, eight for each 40 bits."""
+    digits = "".join(f", lpad(conv(substring({sha1}, {at}, 10), 16, 32), 8, '0')" for at in (1, 11, 21, 31))
     return f"translate(concat(''{digits}), '0123456789ABCDEFGHIJKLMNOPQRSTUV', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567')"
 
 
@@ -49,26 +51,25 @@ def archive_records(pages: DataFrame, id_column: str = "page_id", url_column: st
     """
     rows = pages.select(F.col(id_column).alias("page"), F.coalesce(url_column, F.lit("")).alias("url"),
                         F.coalesce(html_column, F.lit("")).alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= least_revisit_bytes) \
-        .select("page", F.expr(_payload_digest()).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page > first").select("page", "first").distinct()
-    joined = rows.join(checked_broadcast(revisits), "page", "left")
-    headers = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                       F.octet_length("payload").cast("string"), F.lit(BREAK))
+    digests = rows.where(F.octet_length("payload") >= least_revisit_bytes).select("page", F.sha1("payload").alias("sha1"))
+    firsts = digests.groupBy("sha1").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    revisits = digests.join(firsts, "sha1").where("page > first").select("page", "first").distinct()
     again = F.col("first").isNotNull()
-    block = F.when(again, headers).otherwise(F.concat(headers, F.col("payload")))
-    uri = F.regexp_replace("url", r"\s", "%20")
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
+                    F.octet_length("payload").cast("string"), F.lit(BREAK))
+    joined = rows.join(checked_broadcast(revisits), "page", "left").select(
+        "page", "url", "first", F.sha1("payload").alias("sha1"), http.alias("http"),
+        F.when(again, "").otherwise(F.col("payload")).alias("body"))
     return joined.select(F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page").cast("string"), F.lit("")),
-        F.lit(f">\r\nWARC-Date: {captured_at}\r\nWARC-Target-URI: "), uri,
+        F.lit(f">\r\nWARC-Date: {captured_at}\r\nWARC-Target-URI: "), F.regexp_replace("url", r"\s", "%20"),
         F.when(again, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                   "\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.expr(_payload_digest()),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.expr(_base32("sha1")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
-        F.octet_length(block).cast("string"), F.lit(BREAK), block).alias("record"))
+        (F.octet_length("http") + F.octet_length("body")).cast("string"), F.lit(BREAK), "http", "body").alias("record"))
 
 
 def split_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
@@ -137,7 +138,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
         count = offset = 0
         with store.open_output_stream(partial) as out, store.open_output_stream(f"{partial}.index") as index:
             for record in split_records(pieces):
-                member = gzip.compress(record, compresslevel=6, mtime=0)
+                member = gzip.compress(record, compresslevel=COMPRESSION_LEVEL, mtime=0)
                 out.write(member)
                 entry = {"archive": f"{name}.warc.gz", "offset": offset, "length": len(member), **_describe(record)[0]}
                 index.write(json.dumps(entry).encode() + b"\n")
