@@ -37,15 +37,37 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def windows(words: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each block of windows: its first window, and each window's hash, anchor and anchor position."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every ``width`` consecutive values, from minima over half as many."""
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[:len(values) - (width - size)], values[width - size:])
+
+
+def blocks(words: list[bytes], length: int) -> Iterator[tuple[int, WordRuns, np.ndarray, np.ndarray]]:
+    """For each block of windows: its first window, its words, the hashes of seeds, and each window's anchor."""
     seed = min(SEED_WORDS, length)
     for first in range(0, len(words) - length + 1, BLOCK):
         runs = WordRuns(words[first:first + BLOCK + length - 1])
-        seeds = np.lib.stride_tricks.sliding_window_view(runs.hashes(seed), length - seed + 1)
-        offsets = seeds.argmin(axis=1)
-        at = np.arange(len(seeds))
-        yield first, runs.hashes(length), seeds[at, offsets], first + at + offsets
+        seeds = runs.hashes(seed)
+        yield first, runs, seeds, _lowest(seeds, length - seed + 1)
+
+
+def anchors(words: list[bytes], length: int) -> Iterator[np.ndarray]:
+    """Hashes of the places that are an anchor of a window around them."""
+    for _, _, seeds, lowest in blocks(words, length):
+        edge = np.zeros(len(seeds) - len(lowest), dtype=np.uint64)
+        # A place is the lowest of a window if it equals the highest of its windows' minima.
+        highest = ~_lowest(~np.concatenate((edge, lowest, edge)), len(edge) + 1)
+        yield seeds[seeds == highest]
+
+
+def near_seeds(lowest: np.ndarray, seeds: BloomFilter) -> np.ndarray:
+    """Which windows have an anchor that is a seed; neighbours mostly share theirs."""
+    changes = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
+    return np.repeat(seeds.contains(lowest[changes]), np.diff(changes, append=len(lowest)))
 
 
 def _covered(repeated: np.ndarray, length: int, words: int) -> np.ndarray:
@@ -72,20 +94,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, dtype=np.uint64)]
             for text in batch[0]:
-                last = -1
-                for _, _, anchor, position in windows(_words(text.as_py()), min_words):
-                    new = np.diff(position, prepend=last) != 0
-                    found.append(anchor[new])
-                    last = position[-1]
+                found += anchors(_words(text.as_py()), min_words)
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)],
                                              names=["anchor", "n"])
 
-    seeds = stored(texts.select("text").mapInArrow(anchors, "anchor long, n long")
+    seeds = stored(texts.select("text").mapInArrow(count, "anchor long, n long")
                    .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "repeat-seeds")
     repeated_seeds = spark.sparkContext.broadcast(BloomFilter(seeds, "anchor", seeds.count()))
 
@@ -93,9 +111,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             owners, hashes, starts = [], [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)]
             for row, text in enumerate(batch[1]):
-                for first, window, anchor, _ in windows(_words(text.as_py()), min_words):
-                    at = np.flatnonzero(repeated_seeds.value.contains(anchor))
-                    distinct, earliest = np.unique(window[at], return_index=True)
+                for first, runs, _, lowest in blocks(_words(text.as_py()), min_words):
+                    at = np.flatnonzero(near_seeds(lowest, repeated_seeds.value))
+                    distinct, earliest = np.unique(runs.hashes(min_words)[at], return_index=True)
                     hashes.append(distinct)
                     starts.append(first + at[earliest])
                     owners += [row] * len(distinct)
@@ -113,8 +131,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             for text, first in zip(batch[1], batch[2]):
                 words = _words(text.as_py())
                 again = np.zeros(max(0, len(words) - min_words + 1), dtype=bool)
-                for start, _, anchor, _ in windows(words, min_words):
-                    again[start:start + len(anchor)] = repeated_seeds.value.contains(anchor)
+                for start, _, _, lowest in blocks(words, min_words):
+                    again[start:start + len(lowest)] = near_seeds(lowest, repeated_seeds.value)
                 if first.is_valid:
                     again[first.values.to_numpy()] = False
                 inside = _covered(again, min_words, len(words))
