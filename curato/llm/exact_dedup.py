@@ -111,8 +111,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
         "sha256")
     candidates = rows.where(F.col("form").isNotNull())
-    groups = candidates.groupBy("fp", "form").agg(F.max("id").alias("keep_id"),
-                                                  F.count(F.lit(1)).alias("group_size"))
+    # Written, so that adaptive execution can split the join of a group that holds very many rows.
+    groups = stored(candidates.groupBy("fp", "form").agg(
+        F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "equal-texts")
     members = candidates.join(groups, ["fp", "form"]).select(
         "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "sha256")
     return alone.unionByName(members).select(

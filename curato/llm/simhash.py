@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     labels = connected_components(ends.select("fp"), ends, "fp", "to").select("fp", "component_id")
     grouped = prints.join(labels, "fp", "left").withColumn("component", F.coalesce("component_id", "fp"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = grouped.join(firsts, "component").select("fp", "smallest")
+    # Written, so that adaptive execution can split the join of a fingerprint that very many rows have.
+    named = stored(grouped.join(firsts, "component").select("fp", "smallest"), "named-fingerprints")
     return rows.join(named, "fp").select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
         F.col("smallest").alias("component_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curato.llm import bloom
+from curato.llm.storage import stored
 
 
 def lower_ascii(text: Column) -> Column:
@@ -69,9 +70,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
         .withColumn("block", bloom.block_of(F.col("key"), blocks)) \
         .join(F.broadcast(sieve), "block").where(bloom.may_contain("key")) \
         .select("host", "path", "rule").distinct()
-    decided = possible.join(listed, "rule").groupBy("host", "path").agg(
-        F.max(F.struct(F.length("rule").alias("length"), "labels", "rule", "verdict")).alias("best")) \
-        .select("host", "path", "best.rule", "best.verdict")
+    # Written, so that adaptive execution can split the join of a URL that very many rows have.
+    decided = stored(possible.join(listed, "rule").groupBy("host", "path").agg(
+        F.max(F.struct(F.length("rule").alias("length"), "labels", "rule", "verdict")).alias("best"))
+        .select("host", "path", "best.rule", "best.verdict"), "judged-urls")
     return urls.join(decided, ["host", "path"], "left").select(
         F.col("id").alias(id_column), "host", "path", "rule",
         F.coalesce("verdict", F.lit(unlisted)).alias("verdict"))
