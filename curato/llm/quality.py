@@ -73,14 +73,17 @@ class QualityModel:
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     """Minimise the non-negative risk of a linear model with logistic loss (Adam, full batches)."""
-    model = QualityModel(unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3, np.zeros(unlabelled.shape[1]),
-                         float(np.log((prior + 1e-3) / (1 - prior + 1e-3))))
-    p, u = (np.hstack([np.clip((x - model.mean) / model.scale, -5, 5), np.ones((len(x), 1))])
-            for x in (positive, unlabelled))
-    weights = np.append(model.weights, model.bias)
+    mean = unlabelled.mean(axis=0, dtype=float)
+    used = np.flatnonzero(positive.any(axis=0) | unlabelled.any(axis=0))  # most pairs of bytes never occur
+    scale = np.ones_like(mean)
+    scale[used] = unlabelled[:, used].std(axis=0, dtype=float) + 1e-3
+    p, u = (np.ones((len(x), len(used) + 1), dtype=np.float32) for x in (positive, unlabelled))
+    for standard, x in ((p, positive), (u, unlabelled)):
+        standard[:, :-1] = np.clip((x[:, used] - mean[used].astype(np.float32)) / scale[used].astype(np.float32), -5, 5)
+    weights = np.append(np.zeros(len(used)), np.log((prior + 1e-3) / (1 - prior + 1e-3)))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        at_p, at_u = p @ weights, u @ weights
+        at_p, at_u = (x @ weights.astype(np.float32) for x in (p, u))
         good_p, good_u = 1 / (1 + np.exp(-at_p)), 1 / (1 + np.exp(-at_u))
         bad_risk = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
         as_bad = good_u @ u / len(u) - prior * (good_p @ p) / len(p)
@@ -90,8 +93,9 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityMo
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
         weights = weights - LEARNING_RATE * (first / (1 - 0.9 ** step)) / (
             np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    model.weights, model.bias = weights[:-1], float(weights[-1])
-    return model
+    everywhere = np.zeros_like(mean)
+    everywhere[used] = weights[:-1]
+    return QualityModel(mean, scale, everywhere, float(weights[-1]))
 
 
 def _matrix(texts: DataFrame, column: str) -> np.ndarray:
@@ -102,7 +106,10 @@ def _matrix(texts: DataFrame, column: str) -> np.ndarray:
                 rows = [features(t.as_py()).astype(np.float32) for t in batch[0].slice(at, 500)]
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows])], names=["features"])
     rows = texts.select(column).mapInArrow(describe, "features binary").toArrow()["features"]
-    return np.frombuffer(b"".join(r.as_py() for r in rows), dtype=np.float32).reshape(-1, N_FEATURES).astype(float)
+    table = np.empty((len(rows), N_FEATURES), dtype=np.float32)
+    for at, row in enumerate(rows):
+        table[at] = np.frombuffer(row.as_buffer(), dtype=np.float32)
+    return table
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, prior: float,
