@@ -1,23 +1,20 @@
 """Scope settings of the owning team and the fixed markers of the reports.
 
-The owning team keeps its settings in the small ``scope_lists`` table: who is
-on the team, which workspaces hold assessments and library content, which
-survey items are shelf templates, which audience profiles a course must carry
-and the ``LIKE`` pattern that adopts courses without a creator.  These are
-parameters, not data: ``ScopeConfig.from_table`` reads them once, refuses a
-table larger than ``MAX_SCOPE_ROWS`` and turns each list into literal ``IN``
-filters that Catalyst pushes into the Parquet scans.
+The owning team keeps its settings in the ``scope_lists`` table: who is on the
+team, which workspaces hold assessments and library content, which survey items
+are shelf templates, which audience profiles a course must carry and the ``LIKE``
+pattern that adopts courses without a creator.  Lists of ids are joined, so they
+may have any length; only the pattern and the required profiles are read as values.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-
-# A settings table this large is not a settings table; refuse to inline it.
-MAX_SCOPE_ROWS = 10_000
+from pyspark.sql import functions as F
 
 # Fixed markers of the reports: the trail name prefix, the prefix removed from
 # category names, and the words that mark assessments, surveys and test courses.
@@ -36,35 +33,21 @@ DEFAULT_AS_OF = dt.date(2026, 12, 1)
 
 @dataclass(frozen=True)
 class ScopeConfig:
-    team_ids: tuple[str, ...]
-    assessment_workspaces: tuple[str, ...]
-    library_workspaces: tuple[str, ...]
-    template_survey_ids: tuple[str, ...]
-    required_audiences: tuple[str, ...]
-    orphan_audience_pattern: str
+    scope_lists: DataFrame
     as_of: dt.date = DEFAULT_AS_OF
 
-    @staticmethod
-    def from_table(scope_lists: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> "ScopeConfig":
-        rows = (scope_lists.select("list_name", "item_id").distinct()
-                .limit(MAX_SCOPE_ROWS + 1).collect())
-        if len(rows) > MAX_SCOPE_ROWS:
-            raise ValueError(f"scope_lists holds more than {MAX_SCOPE_ROWS} settings")
-        lists: dict[str, list[str]] = {}
-        for row in rows:
-            lists.setdefault(row["list_name"], []).append(row["item_id"])
-        patterns = lists.get("orphan_audience_pattern", [])
+    def ids(self, *list_names: str) -> DataFrame:
+        """Distinct ``item_id`` values of the named lists."""
+        return self.scope_lists.where(F.col("list_name").isin(*list_names) & F.col("item_id").isNotNull()) \
+            .select("item_id").distinct()
+
+    @cached_property
+    def required_audiences(self) -> tuple[str, ...]:
+        return tuple(sorted(r["item_id"] for r in self.ids("required_audiences").collect()))
+
+    @cached_property
+    def orphan_audience_pattern(self) -> str:
+        patterns = self.ids("orphan_audience_pattern").take(2)
         if len(patterns) != 1:
             raise ValueError("scope_lists must hold exactly one orphan_audience_pattern")
-        return ScopeConfig(
-            team_ids=tuple(sorted(lists.get("team_ids", []))),
-            assessment_workspaces=tuple(sorted(lists.get("assessment_workspaces", []))),
-            library_workspaces=tuple(sorted(lists.get("library_workspaces", []))),
-            template_survey_ids=tuple(sorted(lists.get("template_survey_ids", []))),
-            required_audiences=tuple(sorted(lists.get("required_audiences", []))),
-            orphan_audience_pattern=patterns[0],
-            as_of=as_of,
-        )
-
-    def with_as_of(self, as_of: dt.date) -> "ScopeConfig":
-        return replace(self, as_of=as_of)
\ No newline at end of file
+        return patterns[0]["item_id"]

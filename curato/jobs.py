@@ -3,16 +3,22 @@
 ``source_dir`` holds the seven source tables as ``<name>.parquet``.  Each job
 reads them with their declared schemas, takes the team's settings from
 ``scope_lists`` and returns the query's result as a lazy DataFrame; nothing
-is collected.  Jobs that write (report runs, merges, streams) put their output
-under the session's ``spark.checkpoint.dir``.
+is collected.
+
+Jobs whose result depends on the date take ``as_of``.  Jobs that write (report
+runs, merges, streams) take ``run_dir``, the folder that holds their output and
+state: called again with the same folder they go on from there.  Without one
+they start afresh in a new folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curato.config import DEFAULT_AS_OF
 from curato.plans import analytics as A
 from curato.plans import datasets as D
 from curato.plans import integrity as I
@@ -24,8 +30,8 @@ from curato.session import scratch_path
 from curato.streaming import certificates as S
 
 
-def _ctx(spark: SparkSession, source_dir: str) -> CatalogContext:
-    return CatalogContext.load(spark, source_dir)
+def _ctx(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> CatalogContext:
+    return CatalogContext.load(spark, source_dir, as_of)
 
 
 # ---- reports ----
@@ -42,8 +48,8 @@ def course_content_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.course_content_listing(_ctx(spark, source_dir))
 
 
-def curation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.curation_audit(_ctx(spark, source_dir))
+def curation_audit(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return R.curation_audit(_ctx(spark, source_dir, as_of))
 
 
 # ---- datasets ----
@@ -115,10 +121,14 @@ bad_audience = _check("bad_audience")
 bad_audience_intended = _check("bad_audience_intended")
 missing_cover = _check("missing_cover")
 duplicate_name = _check("duplicate_name")
-stale_test_course = _check("stale_test_course")
 has_blank_content_id = _check("has_blank_content_id")
 
 
+def stale_test_course(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The ``stale_test_course`` check for every owned course."""
+    return K.check(_ctx(spark, source_dir, as_of), "stale_test_course")
+
+
 def last_publisher_name_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.last_publisher_name_literal(_ctx(spark, source_dir))
 
@@ -213,9 +223,9 @@ def duplicate_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.duplicate_name_groups(_ctx(spark, source_dir))
 
 
-def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store a checked snapshot of the sources under the checkpoint root and profile it."""
-    return N.ingest_sources(_ctx(spark, source_dir), scratch_path(spark, "sources"))
+def source_ingest(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Store a checked snapshot of the sources and profile it; other jobs can read it as their ``source_dir``."""
+    return N.ingest_sources(_ctx(spark, source_dir), run_dir or scratch_path(spark, "sources"))
 
 
 def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,16 +234,16 @@ def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- analytics ----
 
-def course_age_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.course_age_days(_ctx(spark, source_dir))
+def course_age_days(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.course_age_days(_ctx(spark, source_dir, as_of))
 
 
-def audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.audit_summary(_ctx(spark, source_dir))
+def audit_summary(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.audit_summary(_ctx(spark, source_dir, as_of))
 
 
-def audit_by_creator(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.audit_by_creator(_ctx(spark, source_dir))
+def audit_by_creator(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.audit_by_creator(_ctx(spark, source_dir, as_of))
 
 
 def trail_course_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,16 +302,30 @@ def similar_course_names_approx(spark: SparkSession, source_dir: str) -> DataFra
     return A.similar_course_names_approx(_ctx(spark, source_dir))
 
 
+def audience_mismatch_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.audience_mismatch_detail(_ctx(spark, source_dir))
+
+
+def trail_without_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.trail_without_assessment(_ctx(spark, source_dir))
+
+
+def stale_unpublished_items(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.stale_unpublished_items(_ctx(spark, source_dir, as_of))
+
+
 # ---- runs that write ----
 
-def catalog_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the four reports to a fresh folder under the checkpoint root; return their sizes."""
-    return N.run_catalog_reports(_ctx(spark, source_dir), scratch_path(spark, "catalog-reports"))
+def catalog_reports_run(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                        run_dir: str | None = None) -> DataFrame:
+    """Write the four reports and return their sizes; finished ones in ``run_dir`` are kept."""
+    return N.run_catalog_reports(_ctx(spark, source_dir, as_of), run_dir or scratch_path(spark, "catalog-reports"))
 
 
-def curation_audit_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge one audit run into a fresh audit table; return the table."""
-    return N.merge_audit(_ctx(spark, source_dir), scratch_path(spark, "audit-table"))
+def curation_audit_merge(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                         run_dir: str | None = None) -> DataFrame:
+    """Merge one audit run into the audit table in ``run_dir``; return the table."""
+    return N.merge_audit(_ctx(spark, source_dir, as_of), run_dir or scratch_path(spark, "audit-table"))
 
 
 # ---- certificate streams ----
@@ -310,20 +334,20 @@ def _certificates(source_dir: str) -> str:
     return os.path.join(source_dir, "certificates.parquet")
 
 
-def certificate_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "certificate-daily")
+def certificate_daily_counts(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    root = run_dir or scratch_path(spark, "certificate-daily")
     S.start_daily_counts(spark, _certificates(source_dir), root).awaitTermination()
     return S.read_daily_counts(spark, root)
 
 
-def late_certificate_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "certificate-daily")
+def late_certificate_quarantine(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    root = run_dir or scratch_path(spark, "certificate-daily")
     S.start_daily_counts(spark, _certificates(source_dir), root).awaitTermination()
     return S.read_quarantine(spark, root)
 
 
-def certificate_totals_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "certificate-totals")
+def certificate_totals_upsert(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    root = run_dir or scratch_path(spark, "certificate-totals")
     S.start_totals(spark, _certificates(source_dir), root).awaitTermination()
     return S.read_totals(spark, root)
 

@@ -1,7 +1,7 @@
-"""Join building blocks: size-checked broadcast, existence flags, outer joins on hot keys.
+"""Join building blocks: size-checked broadcast, distinct keys, outer joins on hot keys.
 
-Existence tests (``EXISTS``, ``NOT IN``) are written as a left join to the
-*distinct* keys of the probed table.  The distinct runs as a partial (map-side)
+Existence tests (``EXISTS``, ``NOT IN``) join the *distinct* keys of the probed
+table.  The distinct runs as a partial (map-side)
 aggregate, so a key held by a third of all rows collapses to one row per task
 before anything is shuffled, and the join cannot fan out.
 """
@@ -40,35 +40,6 @@ def distinct_keys(df: DataFrame, keys: Sequence[str], where: Column | None = Non
     return out.distinct()
 
 
-def exists_flag(df: DataFrame, other: DataFrame, on: Sequence[str] | dict[str, str],
-                name: str, where: Column | None = None) -> DataFrame:
-    """Add ``name`` = 1 when ``other`` (filtered by ``where``) holds a row with the same key, else 0.
-
-    ``on`` is a list of shared column names or a mapping from columns of
-    ``df`` to columns of ``other``.  Null keys never match.
-    """
-    mapping = dict(on) if isinstance(on, dict) else {k: k for k in on}
-    probe_cols = list(mapping.values())
-    marker = f"__{name}_hit"
-    probe = distinct_keys(other, probe_cols, where)
-    probe = probe.select(*[F.col(o).alias(f"__{name}_{d}") for d, o in mapping.items()]) \
-        .withColumn(marker, F.lit(True))
-    cond = None
-    for d in mapping:
-        c = df[d] == probe[f"__{name}_{d}"]
-        cond = c if cond is None else cond & c
-    joined = df.join(probe, cond, "left")
-    return joined.withColumn(name, F.when(F.col(marker), F.lit(1)).otherwise(F.lit(0))) \
-        .drop(marker, *[f"__{name}_{d}" for d in mapping])
-
-
-def absent_flag(df: DataFrame, other: DataFrame, on: Sequence[str] | dict[str, str],
-                name: str, where: Column | None = None) -> DataFrame:
-    """Add ``name`` = 1 when ``other`` holds no row with the key (``NOT IN`` over non-null keys)."""
-    out = exists_flag(df, other, on, f"{name}__exists", where)
-    return out.withColumn(name, F.lit(1) - F.col(f"{name}__exists")).drop(f"{name}__exists")
-
-
 def left_join_small_left(small: DataFrame, big: DataFrame, key: str,
                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small LEFT JOIN big ON key`` that keeps a hot key of ``big`` off a single task.

@@ -10,12 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curato.functions.text import age_days, audience_profiles, name_key
+from curato.config import ASSESSMENT_MARKER, STALE_DAYS, SURVEY_MARKER
+from curato.functions.text import (
+    age_days,
+    audience_profiles,
+    contains_ci,
+    is_missing,
+    name_key,
+    strip_single_quotes,
+)
 from curato.operators.graph import connected_components
-from curato.operators.joins import distinct_keys
+from curato.operators.joins import distinct_keys, left_join_small_left
 from curato.operators.similarity import edit_distance_pairs, jaccard_pairs
 from curato.plans import datasets as D
-from curato.plans import reports as R
 from curato.plans import rules as K
 from curato.plans.context import CatalogContext
 
@@ -55,9 +62,7 @@ def audit_by_creator(ctx: CatalogContext) -> DataFrame:
 
 def _shared_items(ctx: CatalogContext, rows: DataFrame) -> DataFrame:
     """(channel_id, content_id) of teaching content: not blank, not from a workspace."""
-    ws = list(ctx.scope.assessment_workspaces) + list(ctx.scope.library_workspaces)
-    workspace_items = ctx.sources.contents.where(F.col("origin_channel_id").isin(ws)) \
-        .select("content_id").distinct()
+    workspace_items = D.created_in(ctx, "assessment_workspaces", "library_workspaces").select("content_id").distinct()
     pairs = rows.select("channel_id", "content_id").where(F.col("content_id") != "").distinct()
     return pairs.join(workspace_items, "content_id", "left_anti")
 
@@ -77,20 +82,54 @@ def trail_course_links(ctx: CatalogContext) -> DataFrame:
         "trail_id", "course_id", "trail_name", "course_name", "shared_items")
 
 
+def _reachable(ctx: CatalogContext) -> tuple[DataFrame, DataFrame]:
+    """What the trail assessment report reaches through each content item, without building its rows.
+
+    The first frame has (content_id, course_name, rows): how many report rows a
+    trail's placement of the item yields through the course.  The second has
+    the distinct (content_id, assessment_id).
+    """
+    items = D.assessment_items(ctx).groupBy("content_id").agg(F.count(F.lit(1)).alias("items"))
+    used = D.course_assessments(ctx).where(F.col("channel_external_id").isNotNull()) \
+        .groupBy("content_id", "channel_external_id").agg(F.count(F.lit(1)).alias("uses")).join(items, "content_id")
+    per_course = used.groupBy("channel_external_id").agg(F.sum(F.col("items") * F.col("uses")).alias("assessments"))
+    taught = D.teaching_contents(ctx).groupBy("content_id", "channel_external_id", "channel_name").agg(
+        F.count(F.lit(1)).alias("placements"))
+    courses = taught.join(per_course, "channel_external_id").groupBy(
+        "content_id", F.col("channel_name").alias("course_name")).agg(
+        F.sum(F.col("placements") * F.col("assessments")).alias("rows"))
+    assessments = taught.select("content_id", "channel_external_id").distinct().join(
+        used.select(F.col("content_id").alias("assessment_id"), "channel_external_id"), "channel_external_id") \
+        .select("content_id", "assessment_id").distinct()
+    return courses, assessments
+
+
 def trail_assessment_coverage(ctx: CatalogContext) -> DataFrame:
-    ta = R.trail_assessments(ctx)
-    return ta.groupBy("trail_external_id", "trail_name").agg(
+    """Per owned trail: distinct assessments and assessed courses it reaches, and rows of the assessment report."""
+    courses, assessments = _reachable(ctx)
+    trails = D.scoped_trails(ctx).groupBy(
+        "content_id", F.col("channel_external_id").alias("trail_external_id"), F.col("channel_name").alias("trail_name")) \
+        .agg(F.count(F.lit(1)).alias("placements"))
+    no_text, no_rows = F.lit(None).cast("string"), F.lit(0).cast("long")
+    reached = trails.join(courses, "content_id").select(
+        "trail_external_id", "trail_name", no_text.alias("assessment_id"), "course_name",
+        (F.col("placements") * F.col("rows")).alias("rows")).unionByName(
+        trails.join(assessments, "content_id").select(
+            "trail_external_id", "trail_name", "assessment_id", no_text.alias("course_name"), no_rows.alias("rows")))
+    return reached.groupBy("trail_external_id", "trail_name").agg(
         F.count_distinct("assessment_id").alias("assessments"),
         F.count_distinct("course_name").alias("courses"),
-        F.count(F.lit(1)).alias("rows"))
+        F.sum("rows").alias("rows"))
 
 
 def assessment_usage(ctx: CatalogContext) -> DataFrame:
+    """Per assessment item: how many owned courses hold it and how many owned trails reach it."""
     q = D.assessment_items(ctx)
     courses = D.course_assessments(ctx).groupBy("content_id").agg(
         F.count_distinct("channel_external_id").alias("courses"))
-    trails = R.trail_assessments(ctx).groupBy(F.col("assessment_id").alias("content_id")).agg(
-        F.count_distinct("trail_external_id").alias("trails"))
+    held = D.scoped_trails(ctx).select("content_id", F.col("channel_external_id").alias("trail")).distinct()
+    trails = held.join(_reachable(ctx)[1], "content_id").groupBy(F.col("assessment_id").alias("content_id")).agg(
+        F.count_distinct("trail").alias("trails"))
     out = q.join(courses, "content_id", "left").join(trails, "content_id", "left")
     return out.select("content_id", "assessment_name",
                       F.coalesce("courses", F.lit(0)).cast("long").alias("courses"),
@@ -100,7 +139,7 @@ def assessment_usage(ctx: CatalogContext) -> DataFrame:
 def library_item_usage(ctx: CatalogContext) -> DataFrame:
     items = D.library_items(ctx).select("content_id", "name", "origin_channel_id")
     placed = D.course_placements(ctx).select("content_id", "channel_id")
-    owned = D.course_profiles(ctx).select("channel_id").withColumn("__owned", F.lit(True))
+    owned = D.owned_course_ids(ctx).withColumn("__owned", F.lit(True))
     per = placed.join(owned, "channel_id", "left").groupBy("content_id").agg(
         F.count(F.lit(1)).alias("placements"),
         F.count_distinct("channel_id").alias("channels"),
@@ -138,11 +177,12 @@ def audience_profile_counts(ctx: CatalogContext) -> DataFrame:
 
 
 def course_learner_counts(ctx: CatalogContext) -> DataFrame:
-    """Exact distinct learners and certificates of each owned course."""
-    p = D.course_profiles(ctx).select("channel_id")
-    certs = ctx.sources.certificates.select("channel_id", "user_external_id", "certificate_id")
-    certs = certs.join(p, "channel_id", "left_semi")
-    per = certs.groupBy("channel_id").agg(
+    """Exact distinct learners and certificates of each owned course.
+
+    Certificates are counted before the join, so the mandatory course's many records never meet in one task.
+    """
+    p = D.owned_course_ids(ctx)
+    per = ctx.sources.certificates.groupBy("channel_id").agg(
         F.count_distinct("user_external_id").alias("learners"),
         F.count_distinct("certificate_id").alias("certificates"))
     out = p.join(per, "channel_id", "left")
@@ -150,10 +190,13 @@ def course_learner_counts(ctx: CatalogContext) -> DataFrame:
                       F.coalesce("certificates", F.lit(0)).cast("long").alias("certificates"))
 
 
-def approx_course_learners(certificates: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct learners per channel (``rsd`` = relative error)."""
-    return certificates.groupBy("channel_id").agg(
-        F.approx_count_distinct("user_external_id", rsd).cast("long").alias("learners_estimate"))
+def approx_course_learners(certificates: DataFrame, log_buckets: int = 13) -> DataFrame:
+    """HyperLogLog estimate of distinct learners per channel, off by about 1% for large ones.
+
+    The sketch of a channel with few learners lists them, so it stays small and exact.
+    """
+    sketch = F.hll_sketch_agg("user_external_id", log_buckets)
+    return certificates.groupBy("channel_id").agg(F.hll_sketch_estimate(sketch).alias("learners_estimate"))
 
 
 def certificate_latency_quantiles(certificates: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -172,14 +215,14 @@ def certificate_latency_quantiles(certificates: DataFrame, accuracy: int = 10_00
 
 def _teaching_memberships(ctx: CatalogContext) -> DataFrame:
     """(channel_id, content_id) of owned courses holding non-blank, non-workspace content."""
-    courses = D.course_profiles(ctx).select("channel_id")
+    courses = D.owned_course_ids(ctx)
     held = ctx.sources.assignments.select("channel_id", "content_id").join(courses, "channel_id", "left_semi")
     return _shared_items(ctx, held)
 
 
 def content_share_components(ctx: CatalogContext) -> DataFrame:
     """Clusters of owned courses connected through teaching content they share."""
-    nodes = D.course_profiles(ctx).select(F.col("channel_id").alias("node"))
+    nodes = D.owned_course_ids(ctx).select(F.col("channel_id").alias("node"))
     links = _teaching_memberships(ctx).select(F.col("channel_id").alias("node"),
                                                F.col("content_id").alias("item"))
     comp = connected_components(nodes, links)
@@ -236,10 +279,8 @@ def course_certificate_trend(ctx: CatalogContext) -> DataFrame:
     Shows which courses are still taken; courses without certificates are absent.
     """
     p = D.course_profiles(ctx).select("channel_id", "channel_name")
-    certs = ctx.sources.certificates.select("channel_id", "certificate_id", "user_external_id", "issued_at")
-    certs = certs.join(p.select("channel_id"), "channel_id", "left_semi")
     day = F.date_from_unix_date(F.floor(F.unix_micros("issued_at") / F.lit(86_400_000_000)).cast("int"))
-    per = certs.groupBy("channel_id", F.trunc(day, "month").alias("issue_month")).agg(
+    per = ctx.sources.certificates.groupBy("channel_id", F.trunc(day, "month").alias("issue_month")).agg(
         F.count_distinct("certificate_id").alias("certificates"),
         F.count_distinct("user_external_id").alias("learners"))
     return per.join(p, "channel_id").select("channel_id", "channel_name", "issue_month", "certificates",
@@ -250,7 +291,7 @@ def unpublished_items_in_use(ctx: CatalogContext) -> DataFrame:
     """Unpublished library items still placed in owned courses, with how many such courses hold each."""
     placed = D.course_placements(ctx).where(F.rtrim("is_published") == "false") \
         .select("content_id", "channel_id", "publisher_username", "last_version_date")
-    owned = D.course_profiles(ctx).select("channel_id")
+    owned = D.owned_course_ids(ctx)
     used = placed.join(owned, "channel_id", "left_semi")
     per = used.groupBy("content_id").agg(
         F.count_distinct("channel_id").alias("courses"),
@@ -259,3 +300,60 @@ def unpublished_items_in_use(ctx: CatalogContext) -> DataFrame:
     names = D.library_items(ctx).select("content_id", "name")
     return per.join(names, "content_id", "left").select(
         "content_id", "name", "publisher_username", "last_version_date", "courses")
+
+
+def audience_mismatch_detail(ctx: CatalogContext) -> DataFrame:
+    """Per owned course, required profiles that its audience lacks, and extra and repeated ones in it."""
+    profiles = F.when(is_missing("audience"), F.array().cast("array<string>")).otherwise(
+        F.filter(F.transform(F.split("audience", ","), lambda p: F.trim(p)), lambda p: p != ""))
+    required = F.lit(list(ctx.scope.required_audiences)).cast("array<string>")
+    p = D.course_profiles(ctx).select("channel_id", profiles.alias("profiles"))
+    repeated = F.filter(F.array_distinct("profiles"),
+                        lambda p: F.size(F.filter("profiles", lambda other: other == p)) > 1)
+    return p.select("channel_id", F.array_sort(F.array_except(required, "profiles")).alias("missing"),
+                    F.array_sort(F.array_except("profiles", required)).alias("extra"),
+                    F.array_sort(repeated).alias("repeated"))
+
+
+def trail_without_assessment(ctx: CatalogContext) -> DataFrame:
+    """Owned trails none of whose content is taught in an assessed course.
+
+    ``unassessed_courses`` counts the owned courses that do share teaching content with the trail.
+    """
+    trails = D.scoped_trails(ctx).select("channel_id", "channel_name", "content_id")
+    held = trails.select("channel_id", "content_id").distinct()
+    assessed = held.join(D.teaching_contents(ctx).select("content_id").distinct(), "content_id", "left_semi")
+    per_trail = trails.groupBy("channel_id").agg(
+        F.min("channel_name").alias("trail_name"), F.count_distinct("content_id").alias("items")) \
+        .join(assessed.select("channel_id").distinct(), "channel_id", "left_anti")
+    name = strip_single_quotes("content_name")
+    taught = D.scoped_courses(ctx).where(~contains_ci(name, ASSESSMENT_MARKER) & ~contains_ci(name, SURVEY_MARKER)) \
+        .select("content_id", F.col("channel_id").alias("course_id")).distinct()
+    shared = held.join(per_trail.select("channel_id"), "channel_id", "left_semi").join(taught, "content_id") \
+        .groupBy("channel_id").agg(F.count_distinct("course_id").alias("unassessed_courses"))
+    return per_trail.join(shared, "channel_id", "left").select(
+        "channel_id", "trail_name", "items", F.coalesce("unassessed_courses", F.lit(0)).alias("unassessed_courses"))
+
+
+def stale_unpublished_items(ctx: CatalogContext, min_days: int = STALE_DAYS) -> DataFrame:
+    """Library items offline for more than ``min_days`` days, with the owned courses that still hold them.
+
+    An item is offline since the first of the unbroken run of ``false`` changes
+    that ends its history; items without such a run are left out.  An item that
+    no owned course holds has one row without a course.
+    """
+    changes = ctx.sources.publication_changes.select(
+        "content_id", F.struct("changed_at", "change_id").alias("at"), (F.rtrim("is_published") == "false").alias("off"))
+    online = changes.where(~F.col("off")).groupBy("content_id").agg(F.max("at").alias("last_on"))
+    since = changes.where("off").join(online, "content_id", "left") \
+        .where(F.col("last_on").isNull() | (F.col("at") > F.col("last_on"))) \
+        .groupBy("content_id").agg(F.min("at.changed_at").alias("since"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("since") / F.lit(86_400_000_000)).cast("int"))
+    items = D.library_items(ctx).where(F.rtrim("is_published") == "false").select("content_id", "name") \
+        .join(since, "content_id").withColumn("unpublished_on", day) \
+        .withColumn("days_unpublished", F.date_diff(F.lit(ctx.as_of), "unpublished_on")) \
+        .where(F.col("days_unpublished") > min_days)
+    courses = D.course_profiles(ctx).select("channel_id", "channel_name")
+    holding = D.course_placements(ctx).select("content_id", "channel_id").distinct().join(courses, "channel_id")
+    return left_join_small_left(items, holding, "content_id").select(
+        "content_id", "name", "unpublished_on", "days_unpublished", "channel_id", "channel_name")

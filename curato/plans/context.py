@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,23 +16,23 @@ from curato.sources.reader import CatalogSources, read_sources
 class CatalogContext:
     """Sources, scope settings and a memo of derived datasets.
 
-    Derived datasets are memoised as DataFrame *plans*; nothing is cached in
-    memory unless a caller persists it (see ``plans.runner``).
+    Source tables and settings are opened when a plan first uses them.  Derived
+    datasets are memoised as DataFrame *plans*; nothing is cached in memory
+    unless a caller persists it (see ``plans.runner``).
     """
 
     sources: CatalogSources
-    scope: ScopeConfig
+    as_of: dt.date = DEFAULT_AS_OF
     _memo: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @staticmethod
     def load(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
              locations: dict[str, str] | None = None) -> "CatalogContext":
-        sources = read_sources(spark, source_dir, locations)
-        return CatalogContext(sources, ScopeConfig.from_table(sources.scope_lists, as_of))
+        return CatalogContext(read_sources(spark, source_dir, locations), as_of)
 
-    @staticmethod
-    def from_frames(sources: CatalogSources, as_of: dt.date = DEFAULT_AS_OF) -> "CatalogContext":
-        return CatalogContext(sources, ScopeConfig.from_table(sources.scope_lists, as_of))
+    @cached_property
+    def scope(self) -> ScopeConfig:
+        return ScopeConfig(self.sources.scope_lists, self.as_of)
 
     def memo(self, name: str, build) -> DataFrame:
         if name not in self._memo:
@@ -40,4 +41,4 @@ class CatalogContext:
 
     @property
     def spark(self) -> SparkSession:
-        return self.sources.channels.sparkSession
+        return self.sources.spark

@@ -22,7 +22,6 @@ from curato.functions.text import (
     contains_ci,
     equals_sentinel,
     full_name,
-    in_list,
     safe_date,
     starts_with_ci,
     strip_double_quotes,
@@ -39,8 +38,9 @@ ASSIGNMENT_COLUMNS = [
 
 
 def _standalone(assignments: DataFrame) -> DataFrame:
-    """Assignment rows of channels that are not classes."""
-    return assignments.where(equals_sentinel("master_course_external_id", "NULL"))
+    """Assignment rows of channels that are not classes; the prefix test is one that the Parquet scan can apply."""
+    master = F.col("master_course_external_id")
+    return assignments.where(master.startswith("NULL") & equals_sentinel(master, "NULL"))
 
 
 def _is_trail(name_col: Column) -> Column:
@@ -49,8 +49,11 @@ def _is_trail(name_col: Column) -> Column:
 
 def _owned_or_blank_creator(ctx: CatalogContext) -> DataFrame:
     """Channels whose creator is on the team or blank: the only ones either scope can keep."""
-    creator_ok = in_list("creator_id", ctx.scope.team_ids) | equals_sentinel("creator_id", "")
-    return ctx.sources.channels.where(creator_ok).select("channel_id", "creator_id")
+    team = ctx.scope.ids("team_ids").select(F.rtrim("item_id").alias("member")).distinct()
+    channels = ctx.sources.channels.select("channel_id", "creator_id")
+    return channels.join(team, F.rtrim("creator_id") == F.col("member"), "left") \
+        .where(F.col("member").isNotNull() | equals_sentinel("creator_id", "")) \
+        .select("channel_id", "creator_id", F.col("member").isNotNull().alias("on_team"))
 
 
 def scoped_course_rows(ctx: CatalogContext) -> DataFrame:
@@ -61,7 +64,7 @@ def scoped_course_rows(ctx: CatalogContext) -> DataFrame:
         v = _owned_or_blank_creator(ctx)
         e = ctx.sources.catalog_entries.select("channel_id", "profile_ids")
         rows = a.join(v, "channel_id", "inner").join(e, "channel_id", "left")
-        keep = in_list("creator_id", scope.team_ids) | (
+        keep = F.col("on_team") | (
             equals_sentinel("creator_id", "") & F.col("profile_ids").ilike(scope.orphan_audience_pattern))
         return rows.where(keep).select(*ASSIGNMENT_COLUMNS, "creator_id", "profile_ids")
     return ctx.memo("scoped_course_rows", build)
@@ -94,10 +97,21 @@ def scoped_trails(ctx: CatalogContext) -> DataFrame:
         "creator_id")
 
 
+def created_in(ctx: CatalogContext, *workspace_lists: str) -> DataFrame:
+    """Contents created in the workspaces of the named scope lists."""
+    workspaces = ctx.scope.ids(*workspace_lists).withColumnRenamed("item_id", "origin_channel_id")
+    return ctx.sources.contents.join(workspaces, "origin_channel_id", "left_semi")
+
+
+def owned_course_ids(ctx: CatalogContext) -> DataFrame:
+    """``channel_id`` of every course that has a profile."""
+    return ctx.memo("owned_course_ids", lambda: scoped_course_rows(ctx).select("channel_id").distinct())
+
+
 def assessment_items(ctx: CatalogContext) -> DataFrame:
     """Contents of the assessment workspaces whose unquoted name carries the assessment marker."""
     def build():
-        c = ctx.sources.contents.where(F.col("origin_channel_id").isin(list(ctx.scope.assessment_workspaces)))
+        c = created_in(ctx, "assessment_workspaces")
         name = strip_double_quotes("name")
         return c.where(contains_ci(name, ASSESSMENT_MARKER)).select(
             "content_id", name.alias("assessment_name"))
@@ -141,8 +155,7 @@ def course_surveys(ctx: CatalogContext) -> DataFrame:
 
 def library_items(ctx: CatalogContext) -> DataFrame:
     """Contents created in the library workspaces."""
-    return ctx.sources.contents.where(
-        F.col("origin_channel_id").isin(list(ctx.scope.library_workspaces)))
+    return created_in(ctx, "library_workspaces")
 
 
 def library_placements(ctx: CatalogContext) -> DataFrame:

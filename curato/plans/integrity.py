@@ -220,9 +220,12 @@ def source_ingest(src: CatalogSources) -> DataFrame:
     parts = []
     for name, df in src.as_dict().items():
         key = df.columns[0]
-        # One grouping by the whole row yields every figure: its group count is
-        # the number of distinct rows, its summed sizes the row count.
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        # One grouping by the row's digest yields every figure: its group count is
+        # the number of distinct rows, its summed sizes the row count.  Digests
+        # spare the shuffle of long descriptions; JSON keeps '', 'NULL' and null apart.
+        values = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+        digest = F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+        groups = df.groupBy(key, digest.alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(groups.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("row_count"),

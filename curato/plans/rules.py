@@ -57,9 +57,10 @@ def certificate_hits(ctx: CatalogContext) -> DataFrame:
 def survey_hits(ctx: CatalogContext) -> DataFrame:
     """Per channel with a survey: whether one of its surveys is a template item itself."""
     def build():
-        templates = list(ctx.scope.template_survey_ids)
-        return D.course_surveys(ctx).where(F.col("channel_id").isNotNull()).groupBy("channel_id").agg(
-            F.max(flag(F.col("content_id").isin(templates))).alias("uses_template_survey"))
+        templates = ctx.scope.ids("template_survey_ids").select(F.col("item_id").alias("template"))
+        surveys = D.course_surveys(ctx).where(F.col("channel_id").isNotNull()).select("channel_id", "content_id").distinct()
+        return surveys.join(templates, F.col("content_id") == F.col("template"), "left").groupBy("channel_id").agg(
+            F.max(flag(F.col("template").isNotNull())).alias("uses_template_survey"))
     return ctx.memo("survey_hits", build)
 
 

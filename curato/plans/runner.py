@@ -3,8 +3,8 @@
 ``ingest_sources`` stores the checked source tables as one snapshot that
 later report jobs can read, and profiles it.
 
-``run_catalog_reports`` builds the reports from one read of the sources and
-writes each to its own folder.  A report counts as complete only once its
+``run_catalog_reports`` stores the sources once, builds the reports from that
+snapshot and writes each to its own folder.  A report counts as complete only once its
 manifest row is written, which happens after the report's own write has
 committed; a rerun after a stop skips complete reports and rebuilds the rest.
 The scoped assignment rows, course profiles and library placements feed
@@ -50,15 +50,20 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType(), False),
 ])
 
+LOG_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("committed_at", T.TimestampType())])
+
 # Flag columns kept in the persistent audit table.
 MERGE_FLAGS = [c for c in K.AUDIT_CHECKS if c != "last_publisher_name"]
 
 
 def _read_optional(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none; an unreadable one is an error."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -67,8 +72,23 @@ def completed_reports(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return _read_optional(spark, os.path.join(out_dir, "_manifest"), MANIFEST_SCHEMA)
 
 
+def source_snapshot(ctx: CatalogContext, out_dir: str) -> CatalogContext:
+    """The sources as first stored under ``out_dir``; stored now if they aren't yet.
+
+    A run that is resumed after its sources have changed still builds its
+    reports from one state of them.
+    """
+    snapshot, complete = os.path.join(out_dir, "_sources"), os.path.join(out_dir, "_sources_complete")
+    if _read_optional(ctx.spark, complete, MANIFEST_SCHEMA) is None:
+        for name, df in ctx.sources.as_dict().items():
+            df.write.mode("overwrite").parquet(os.path.join(snapshot, f"{name}.parquet"))
+        ctx.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(complete)
+    return CatalogContext.load(ctx.spark, snapshot, ctx.as_of)
+
+
 def run_catalog_reports(ctx: CatalogContext, out_dir: str) -> DataFrame:
     """Write the four reports under ``out_dir``; return (report, row_count) for each."""
+    ctx = source_snapshot(ctx, out_dir)
     spark = ctx.spark
     manifest_dir = os.path.join(out_dir, "_manifest")
     done_df = completed_reports(spark, out_dir)
@@ -107,7 +127,7 @@ def _log_path(target_dir: str) -> str:
 
 
 def current_version(spark: SparkSession, target_dir: str) -> int | None:
-    log = _read_optional(spark, _log_path(target_dir))
+    log = _read_optional(spark, _log_path(target_dir), LOG_SCHEMA)
     if log is None:
         return None
     latest = log.agg(F.max("version").alias("v")).first()["v"]
@@ -138,7 +158,7 @@ def merge_audit(ctx: CatalogContext, target_dir: str) -> DataFrame:
     version = 0 if previous is None else previous + 1
     path = os.path.join(target_dir, f"version={version}")
     merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version int, committed_at timestamp") \
+    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA) \
         .write.mode("append").parquet(_log_path(target_dir))
     return spark.read.parquet(path)
 

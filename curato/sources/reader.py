@@ -9,12 +9,12 @@ pruning of every query still reach the Parquet scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from curato.sources.schemas import SOURCE_SCHEMAS
+from curato.sources.schemas import HISTORY_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -44,7 +44,7 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 def read_table(spark: SparkSession, location: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table with its declared schema, after checking it."""
-    declared = schema or SOURCE_SCHEMAS[name]
+    declared = schema or (SOURCE_SCHEMAS | HISTORY_SCHEMAS)[name]
     found = spark.read.parquet(location).schema
     check_schema(name, found, declared)
     return spark.read.schema(declared).parquet(location).select(*declared.fieldNames())
@@ -54,31 +54,31 @@ def table_location(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-@dataclass(frozen=True)
 class CatalogSources:
-    """The seven source DataFrames of one consistent read."""
+    """The source tables as attributes, each opened when first used."""
 
-    assignments: DataFrame
-    channels: DataFrame
-    catalog_entries: DataFrame
-    contents: DataFrame
-    users: DataFrame
-    certificates: DataFrame
-    scope_lists: DataFrame
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark = spark
+        self._open_table = open_table
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS and name not in HISTORY_SCHEMAS:
+            raise AttributeError(name)
+        table = self._open_table(name)
+        setattr(self, name, table)
+        return table
 
     def as_dict(self) -> dict[str, DataFrame]:
+        """The seven tables of the catalog export."""
         return {name: getattr(self, name) for name in SOURCE_SCHEMAS}
 
 
 def read_sources(spark: SparkSession, source_dir: str,
                  locations: dict[str, str] | None = None) -> CatalogSources:
-    """Read all seven tables from ``source_dir`` (``<name>.parquet`` each).
+    """The tables in ``source_dir`` (``<name>.parquet`` each).
 
     ``locations`` overrides the path of individual tables.
     """
     locations = locations or {}
-    frames = {
-        name: read_table(spark, locations.get(name, table_location(source_dir, name)), name)
-        for name in SOURCE_SCHEMAS
-    }
-    return CatalogSources(**frames)
+    return CatalogSources(
+        spark, lambda name: read_table(spark, locations.get(name, table_location(source_dir, name)), name))

@@ -45,6 +45,13 @@ CERTIFICATES = T.StructType([
 
 SCOPE_LISTS = _text("list_name", "item_id", "label")
 
+PUBLICATION_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType(), True),
+    T.StructField("content_id", T.StringType(), True),
+    T.StructField("is_published", T.StringType(), True),
+    T.StructField("changed_at", T.TimestampType(), True),
+])
+
 # Table name -> declared schema, in the order reports list them.
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "assignments": ASSIGNMENTS,
@@ -55,3 +62,6 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "certificates": CERTIFICATES,
     "scope_lists": SCOPE_LISTS,
 }
+
+# Tables that only some analytics read.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {"publication_changes": PUBLICATION_CHANGES}

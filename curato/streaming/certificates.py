@@ -10,33 +10,44 @@ derived tables current:
 * ``start_totals``: keeps per-channel totals (distinct certificates and
   learners, first/last issue, last load), late records included.
 
-Exactly-once without a transactional table format: every micro-batch writes
-its records to a folder named after its epoch (``epoch=<id>``) in overwrite
-mode, so a batch replayed after a failure rewrites the same folder.  Derived
-tables are partitioned (by issue month, or by a hash bucket of the channel) and
-each batch recomputes only the partitions it touched, from all stored records
-of those partitions, with dynamic partition overwrite.  Counts are distinct
-counts over stored records, so a repeated delivery - in the same batch or
-any later one - is counted once, and the result does not depend on how
-records are split into batches.  The checkpoint folder lets a stopped query
-resume where it left off.
+A batch adds to the tables only what is new.  Anti joins with the keys stored
+by earlier batches find the certificates and learners not seen before, and the
+batch's own counts of these are stored as its increments; readers add up the
+increments.  So a repeated delivery - in the same batch or any later one -
+counts once, and the result does not depend on how records are split into
+batches.
+
+Exactly-once without a transactional table format: every batch writes to
+folders named after its epoch (``epoch=<id>``) in overwrite mode and compares
+itself only with earlier epochs, so a batch replayed after a failure rewrites
+the same folders with the same rows.  The checkpoint folder lets a stopped
+query resume where it left off.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curato.sources.schemas import CERTIFICATES
 
 # A record is late when it was loaded more than this many hours after issue.
 LATE_AFTER_HOURS = 48
-# Hash buckets of channel ids in the totals table.
-TOTALS_BUCKETS = 64
+
+# Stored tables.  Readers declare these schemas, so a table whose batches were all empty reads as empty.
+ACCEPTED = T.StructType([*CERTIFICATES.fields, T.StructField("issue_day", T.DateType()),
+                         T.StructField("issue_month", T.DateType()), T.StructField("epoch", T.LongType())])
+ARRIVED = T.StructType([*CERTIFICATES.fields, T.StructField("epoch", T.LongType())])
+DAILY_COUNTS = "channel_id string, issue_day date, certificates long, learners long"
+TOTALS = ("channel_id string, certificates long, learners long, first_issued_at timestamp,"
+          " last_issued_at timestamp, last_loaded_at timestamp")
+
+# Tasks that write the records of one month in a batch.
+MONTH_PARTS = 8
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -75,17 +86,19 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int, partition_by: str | Non
     writer.parquet(os.path.join(folder, f"epoch={epoch}"))
 
 
-def _overwrite_partitions(df: DataFrame, folder: str, partition_by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(folder))
+def _not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct non-null ``keys`` of the batch that no earlier batch has stored."""
+    return batch.select(*keys).dropna().distinct().join(stored.select(*keys), keys, "left_anti")
 
 
-def _read_or_none(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The Parquet table at ``folder``, or None when nothing has been committed there."""
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return None
+def _increments(batch: DataFrame, stored: DataFrame, group: list[str]) -> DataFrame:
+    """How many certificates and learners of each group are new in this batch."""
+    fresh = batch.join(_not_stored(batch, stored, ["certificate_id"]), "certificate_id", "left_semi")
+    learners = _not_stored(batch, stored, [*group, "user_external_id"])
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    return fresh.select(*group, one.alias("certificates"), none.alias("learners")).unionByName(
+        learners.select(*group, none.alias("certificates"), one.alias("learners"))) \
+        .groupBy(*group).agg(F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"))
 
 
 def daily_counts_of(records: DataFrame) -> DataFrame:
@@ -111,28 +124,28 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
     """Start the daily-count pipeline; its tables live under ``root``.
 
     ``root/accepted`` holds on-time records by epoch and issue month,
-    ``root/quarantine`` the late ones, ``root/daily_counts`` the counts
-    partitioned by issue month, ``root/checkpoint`` the stream's progress.
+    ``root/quarantine`` the late ones, ``root/daily_counts`` each epoch's
+    increments, ``root/checkpoint`` the stream's progress.
     """
     accepted = os.path.join(root, "accepted")
     quarantine = os.path.join(root, "quarantine")
     counts = os.path.join(root, "daily_counts")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.dropDuplicates() \
+        batch = batch.dropDuplicates(["certificate_id"]) \
             .withColumn("issue_day", utc_day(F.col("issued_at"))) \
             .withColumn("issue_month", F.trunc("issue_day", "month")).persist()
         try:
             late = is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)
             _write_epoch(batch.where(late).drop("issue_day", "issue_month"), quarantine, epoch)
             on_time = batch.where(~late)
-            _write_epoch(on_time.repartition("issue_month"), accepted, epoch, "issue_month")
+            _write_epoch(on_time.repartition("issue_month", F.pmod("certificate_id", F.lit(MONTH_PARTS))),
+                         accepted, epoch, "issue_month")
             # Months touched by this batch: at most one per calendar month, so small.
-            touched = on_time.select("issue_month").distinct()
-            stored = spark.read.parquet(accepted)
-            recount = daily_counts_of(stored.join(F.broadcast(touched), "issue_month", "left_semi")) \
-                .withColumn("issue_month", F.trunc("issue_day", "month"))
-            _overwrite_partitions(recount.repartition("issue_month"), counts, "issue_month")
+            touched = F.broadcast(on_time.select("issue_month").distinct())
+            stored = spark.read.schema(ACCEPTED).parquet(accepted).where(F.col("epoch") < epoch) \
+                .join(touched, "issue_month", "left_semi")
+            _write_epoch(_increments(on_time, stored, ["channel_id", "issue_day"]), counts, epoch)
         finally:
             batch.unpersist()
 
@@ -142,27 +155,26 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
     return writer.start()
 
 
-def start_totals(spark: SparkSession, location: str, root: str, buckets: int = TOTALS_BUCKETS,
-                 files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_totals(spark: SparkSession, location: str, root: str, files_per_trigger: int = 1,
+                 available_now: bool = True) -> StreamingQuery:
     """Start the per-channel totals pipeline; its tables live under ``root``.
 
-    ``root/arrived`` holds every record by epoch and channel bucket,
-    ``root/totals`` the totals by channel bucket.
+    ``root/arrived`` holds every record by epoch, ``root/totals`` each
+    epoch's increments for the channels it touched.
     """
     arrived = os.path.join(root, "arrived")
     totals = os.path.join(root, "totals")
-    bucket = F.pmod(F.xxhash64("channel_id"), F.lit(buckets)).cast("int")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.dropDuplicates().withColumn("bucket", bucket).persist()
+        batch = batch.dropDuplicates(["certificate_id"]).persist()
         try:
-            _write_epoch(batch.repartition("bucket"), arrived, epoch, "bucket")
-            # Buckets touched by this batch: at most ``buckets`` rows.
-            touched = batch.select("bucket").distinct()
-            stored = spark.read.parquet(arrived)
-            recount = totals_of(stored.join(F.broadcast(touched), "bucket", "left_semi")) \
-                .withColumn("bucket", bucket)
-            _overwrite_partitions(recount.repartition("bucket"), totals, "bucket")
+            _write_epoch(batch, arrived, epoch)
+            stored = spark.read.schema(ARRIVED).parquet(arrived).where(F.col("epoch") < epoch)
+            times = batch.groupBy("channel_id").agg(
+                F.min("issued_at").alias("first_issued_at"), F.max("issued_at").alias("last_issued_at"),
+                F.max("loaded_at").alias("last_loaded_at"))
+            new = _increments(batch, stored, ["channel_id"])
+            _write_epoch(times.join(new, "channel_id", "left").na.fill(0), totals, epoch)
         finally:
             batch.unpersist()
 
@@ -173,24 +185,26 @@ def start_totals(spark: SparkSession, location: str, root: str, buckets: int = T
 
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(os.path.join(root, "daily_counts"))
-    return df.select("channel_id", F.col("issue_day"),
-                     F.col("certificates").cast("long"), F.col("learners").cast("long"))
+    """Certificates and learners per channel and issue day: the sum of all increments."""
+    increments = spark.read.schema(DAILY_COUNTS).parquet(os.path.join(root, "daily_counts"))
+    return increments.groupBy("channel_id", "issue_day").agg(
+        F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Late records, one per certificate id, with their lateness in hours."""
-    df = _read_or_none(spark, os.path.join(root, "quarantine"))
-    if df is None:
-        return spark.createDataFrame([], CERTIFICATES).withColumn("lateness_hours", F.lit(0.0))
-    once = df.select(*CERTIFICATES.fieldNames()).dropDuplicates(["certificate_id"])
-    return once.withColumn("lateness_hours", lateness_hours(F.col("issued_at"), F.col("loaded_at")))
+    late = spark.read.schema(CERTIFICATES).parquet(os.path.join(root, "quarantine"))
+    return late.select(*CERTIFICATES.fieldNames()).dropDuplicates(["certificate_id"]) \
+        .withColumn("lateness_hours", lateness_hours(F.col("issued_at"), F.col("loaded_at")))
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(os.path.join(root, "totals"))
-    return df.select("channel_id", F.col("certificates").cast("long"), F.col("learners").cast("long"),
-                     "first_issued_at", "last_issued_at", "last_loaded_at")
+    """Per channel: summed increments, first and last issue, last load."""
+    increments = spark.read.schema(TOTALS).parquet(os.path.join(root, "totals"))
+    return increments.groupBy("channel_id").agg(
+        F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"),
+        F.min("first_issued_at").alias("first_issued_at"), F.max("last_issued_at").alias("last_issued_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"))
 
 
 def daily_counts_batch(certificates: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:

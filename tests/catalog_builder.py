@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from curato.plans.context import CatalogContext
 from curato.sources.reader import CatalogSources
-from curato.sources.schemas import SOURCE_SCHEMAS
+from curato.sources.schemas import HISTORY_SCHEMAS, SOURCE_SCHEMAS
 
 TEAM = ["900"]
 ASSESSMENT_WS = ["wsA"]
@@ -43,11 +43,12 @@ def content(cid, name, origin, version="2025-01-01 00:00:00.000", publisher="900
 
 
 def build(spark: SparkSession, *, channels=(), assignments=(), catalog=(), contents=(), users=(),
-          certificates=(), scope=None) -> CatalogContext:
+          certificates=(), changes=(), scope=None, **options) -> CatalogContext:
     frames = {
         "channels": list(channels), "assignments": list(assignments), "catalog_entries": list(catalog),
         "contents": list(contents), "users": list(users), "certificates": list(certificates),
-        "scope_lists": list(scope if scope is not None else scope_rows()),
+        "scope_lists": list(scope if scope is not None else scope_rows()), "publication_changes": list(changes),
     }
-    dfs = {n: spark.createDataFrame(rows, SOURCE_SCHEMAS[n]) for n, rows in frames.items()}
-    return CatalogContext.from_frames(CatalogSources(**dfs))
+    schemas = SOURCE_SCHEMAS | HISTORY_SCHEMAS
+    dfs = {n: spark.createDataFrame(rows, schemas[n]) for n, rows in frames.items()}
+    return CatalogContext(CatalogSources(spark, dfs.__getitem__), **options)

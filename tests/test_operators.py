@@ -8,20 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
-from curato.operators.joins import absent_flag, exists_flag, left_join_small_left
+from curato.operators.joins import left_join_small_left
 from curato.operators.ranking import first_per_key, rank_desc
 from curato.plans import reports as R
 from curato.plans.context import CatalogContext
 
 
-def test_exists_and_absent_flags_ignore_null_keys_and_fan_out(spark):
-    left = spark.createDataFrame([("a",), ("b",), (None,), ("c",)], "k string")
-    other = spark.createDataFrame([("a", 1), ("a", 2), ("b", 0), (None, 1)], "k string, v int")
-    got = {r["k"]: (r["hit"], r["miss"]) for r in
-           absent_flag(exists_flag(left, other, ["k"], "hit", F.col("v") > 0), other, ["k"], "miss").collect()}
-    assert got == {"a": (1, 0), "b": (0, 0), None: (0, 1), "c": (0, 1)}
-
-
 def test_left_join_small_left_keeps_unmatched_once(spark):
     small = spark.createDataFrame([("x", 1), ("y", 2), ("", 3)], "k string, s int")
     big = spark.createDataFrame([("x", "p"), ("x", "q"), ("", "r"), ("z", "t")], "k string, b string")

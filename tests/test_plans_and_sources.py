@@ -28,9 +28,11 @@ def test_report_plans_have_no_pair_joins_or_python(ctx, report):
         assert op not in plan, f"{report} plans {op}"
 
 
-def test_filters_and_columns_reach_the_scan(ctx):
+def test_filters_and_columns_reach_the_scan(ctx, spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 3000)  # else the list of filters is cut short
     plan = R.trail_catalog(ctx)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(master_course_external_id)" in plan or "PushedFilters" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "StringStartsWith(master_course_external_id,NULL)" in plan
     assert "ReadSchema: struct<channel_id:string,channel_number:string" in plan
 
 

@@ -161,7 +161,7 @@ def test_connected_components_match_union_find(spark):
 def test_content_share_components_match_union_find(spark, data_dir):
     ctx = CatalogContext.load(spark, os.path.join(data_dir, "sf0.001"))
     nodes = [r[0] for r in D.course_profiles(ctx).select("channel_id").collect()]
-    ws = set(ctx.scope.assessment_workspaces) | set(ctx.scope.library_workspaces)
+    ws = {r["item_id"] for r in ctx.scope.ids("assessment_workspaces", "library_workspaces").collect()}
     excluded = {r["content_id"] for r in ctx.sources.contents.collect() if r["origin_channel_id"] in ws}
     memberships = [(r["channel_id"], r["content_id"]) for r in ctx.sources.assignments.collect()
                    if r["content_id"] not in ("", None) and r["content_id"] not in excluded]

@@ -1,5 +1,6 @@
 """Certificate streams, the resumable report run and the audit merge."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 import oracle
 from curato.plans import runner as N
 from curato.plans.context import CatalogContext
-from curato.sources.reader import read_table
+from curato.sources.reader import CatalogSources, read_table
+from curato.sources.schemas import CERTIFICATES
 from curato.streaming import certificates as S
 
 
@@ -58,13 +60,67 @@ def test_totals_do_not_depend_on_batches(spark, cert_parts):
     inbox = tempfile.mkdtemp(prefix="curato-inbox-")
     root = tempfile.mkdtemp(prefix="curato-totals-")
     _stage(paths, 4, inbox)
-    S.start_totals(spark, inbox, root, buckets=8).awaitTermination()
+    S.start_totals(spark, inbox, root).awaitTermination()
     got = oracle.spark_rows(S.read_totals(spark, root))
     want = oracle.spark_rows(S.totals_of(certs).select(
         "channel_id", "certificates", "learners", "first_issued_at", "last_issued_at", "last_loaded_at"))
     assert not oracle.diff(got, want)
 
 
+# Made-up deliveries: (certificate, channel, learner, issue hour, hours until loaded).
+LATE = [(1, "a", "u1", 0, 49), (2, "b", "u1", 5, 500)]
+FIRST = [(3, "a", "u1", 1, 1), (4, "a", "u2", 2, 48), (3, "a", "u1", 1, 1), (5, "a", None, 3, 0)]
+SECOND = [(4, "a", "u2", 2, 48), (6, "a", "u1", 4, 2), (7, "a", "u1", 30, 0), (8, "", "u3", 0, 0), (1, "a", "u1", 0, 49)]
+
+
+def _deliver(spark, inbox, rows):
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    certificates = [(c, channel, user, start + dt.timedelta(hours=issued), start + dt.timedelta(hours=issued + after))
+                    for c, channel, user, issued, after in rows]
+    spark.createDataFrame(certificates, CERTIFICATES).coalesce(1).write.mode("append").parquet(inbox)
+
+
+@pytest.mark.parametrize("deliveries", [[LATE, FIRST, SECOND], [[], FIRST + SECOND, LATE], [LATE + FIRST + SECOND]])
+def test_streams_add_up_over_stops_and_any_split(spark, deliveries):
+    inbox, daily, totals = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(3))
+    for rows in deliveries:  # the streams stop after each delivery
+        _deliver(spark, inbox, rows)
+        S.start_daily_counts(spark, inbox, daily).awaitTermination()
+        S.start_totals(spark, inbox, totals).awaitTermination()
+        S.read_daily_counts(spark, daily).collect()
+    days = {(r["channel_id"], r["issue_day"].day): (r["certificates"], r["learners"])
+            for r in S.read_daily_counts(spark, daily).collect()}
+    assert days == {("a", 1): (4, 2), ("a", 2): (1, 1), ("", 1): (1, 1)}
+    assert sorted((r["certificate_id"], r["lateness_hours"]) for r in S.read_quarantine(spark, daily).collect()) == [
+        (1, 49.0), (2, 500.0)]
+    found = {r["channel_id"]: (r["certificates"], r["learners"], (r["last_issued_at"] - r["first_issued_at"]).total_seconds() / 3600)
+             for r in S.read_totals(spark, totals).collect()}
+    assert found == {"a": (6, 2, 30.0), "b": (1, 1, 0.0), "": (1, 1, 0.0)}
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
+    for rows in (FIRST, SECOND):
+        _deliver(spark, inbox, rows)
+        S.start_totals(spark, inbox, root).awaitTermination()
+    before = sorted(map(tuple, S.read_totals(spark, root).collect()), key=str)
+    last = max(map(int, (n for n in os.listdir(f"{root}/checkpoint/commits") if n.isdigit())))
+    for name in (str(last), f".{last}.crc"):  # as if the stream had stopped before it could note the last batch
+        os.remove(f"{root}/checkpoint/commits/{name}")
+    S.start_totals(spark, inbox, root).awaitTermination()
+    assert sorted(map(tuple, S.read_totals(spark, root).collect()), key=str) == before
+
+
+def test_unreadable_audit_log_is_an_error(spark):
+    target = tempfile.mkdtemp(prefix="curato-audit-")
+    os.makedirs(f"{target}/_log")
+    with open(f"{target}/_log/part-0.parquet", "w") as file:
+        file.write("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        N.current_version(spark, target)
+    assert N.current_version(spark, f"{target}/none") is None
+
+
 def test_report_run_resumes_after_a_stop(spark, data_dir, monkeypatch):
     ctx = CatalogContext.load(spark, os.path.join(data_dir, "sf0.001"))
     whole = tempfile.mkdtemp(prefix="curato-reports-")
@@ -89,11 +145,13 @@ def test_audit_merge_is_idempotent_and_deletes(spark, data_dir):
     second = oracle.spark_rows(N.merge_audit(ctx, target))
     assert not oracle.diff(first, second)
     assert len(first) == len({r[0] for r in first})
-    fewer = N.audit_run(ctx).limit(5)
-    merged = N.merge_by_key(N.read_target(spark, target), fewer, "channel_id", delete_missing=True)
-    assert merged.count() == 5
-    kept = N.merge_by_key(N.read_target(spark, target), fewer, "channel_id", delete_missing=False)
-    assert kept.count() == len(first)
+
+    # A course that leaves the scope leaves the table with the next run.
+    left = first[0][0]
+    assignments = ctx.sources.assignments.where(F.col("channel_id") != left)
+    changed = CatalogSources(spark, lambda name: assignments if name == "assignments" else getattr(ctx.sources, name))
+    third = {r[0] for r in oracle.spark_rows(N.merge_audit(CatalogContext(changed), target))}
+    assert third == {r[0] for r in first} - {left}
 
 
 def test_ingest_stores_a_readable_snapshot(spark, data_dir):
