@@ -346,6 +346,13 @@ def late_certificate_quarantine(spark: SparkSession, source_dir: str, run_dir: s
     return S.read_quarantine(spark, root)
 
 
+def late_certificate_corrections(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Correct the daily counts by the quarantined records; return the corrected days."""
+    root = run_dir or scratch_path(spark, "certificate-daily")
+    S.start_daily_counts(spark, _certificates(source_dir), root).awaitTermination()
+    return S.correct_late(spark, root)
+
+
 def certificate_totals_upsert(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
     root = run_dir or scratch_path(spark, "certificate-totals")
     S.start_totals(spark, _certificates(source_dir), root).awaitTermination()

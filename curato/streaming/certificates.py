@@ -207,6 +207,27 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
         F.max("last_loaded_at").alias("last_loaded_at"))
 
 
+def correct_late(spark: SparkSession, root: str) -> DataFrame:
+    """Bring quarantined records back into the daily counts; return every day that this corrects.
+
+    The corrected counts go to ``root/corrected_counts``.  They are always
+    worked out from the stream's own tables, which stay as they are, so a
+    second run corrects nothing twice.
+    """
+    day = ["channel_id", "issue_day"]
+    late = read_quarantine(spark, root).withColumn("issue_day", utc_day(F.col("issued_at")))
+    accepted = spark.read.schema(ACCEPTED).parquet(os.path.join(root, "accepted"))
+    added, counts = _increments(late, accepted, day), read_daily_counts(spark, root)
+    counts.unionByName(added).groupBy(*day).agg(
+        F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners")) \
+        .write.mode("overwrite").parquet(os.path.join(root, "corrected_counts"))
+    before = counts.select(*day, F.col("certificates").alias("certificates_before"),
+                           F.col("learners").alias("learners_before"))
+    return added.join(before, day, "left").na.fill(0).select(
+        *day, "certificates_before", (F.col("certificates_before") + F.col("certificates")).alias("certificates_after"),
+        "learners_before", (F.col("learners_before") + F.col("learners")).alias("learners_after"))
+
+
 def daily_counts_batch(certificates: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """The same counts computed over a whole table at once (the pipeline's reference)."""
     on_time = certificates.where(~is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)) \

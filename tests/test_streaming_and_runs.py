@@ -93,6 +93,12 @@ def test_streams_add_up_over_stops_and_any_split(spark, deliveries):
     assert days == {("a", 1): (4, 2), ("a", 2): (1, 1), ("", 1): (1, 1)}
     assert sorted((r["certificate_id"], r["lateness_hours"]) for r in S.read_quarantine(spark, daily).collect()) == [
         (1, 49.0), (2, 500.0)]
+    for _ in range(2):  # a second correction changes nothing
+        corrected = {tuple(r)[:1] + tuple(r)[2:] for r in S.correct_late(spark, daily).collect()}
+        assert corrected == {("a", 4, 5, 2, 2), ("b", 0, 1, 0, 1)}
+        after = {(r["channel_id"], r["issue_day"].day): (r["certificates"], r["learners"])
+                 for r in spark.read.parquet(f"{daily}/corrected_counts").collect()}
+        assert after == {**days, ("a", 1): (5, 2), ("b", 1): (1, 1)}
     found = {r["channel_id"]: (r["certificates"], r["learners"], (r["last_issued_at"] - r["first_issued_at"]).total_seconds() / 3600)
              for r in S.read_totals(spark, totals).collect()}
     assert found == {"a": (6, 2, 30.0), "b": (1, 1, 0.0), "": (1, 1, 0.0)}
