@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_dir", nargs="?", help="folder to write the result to")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="date that ages and audits refer to")
+    parser.add_argument("--previous", type=dt.date.fromisoformat, help="earlier date that an audit is compared with")
     parser.add_argument("--run-dir", help="folder in which a writing query keeps its state, to go on from there")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     args = parser.parse_args(argv)
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("query, source_dir and output_dir are required")
     if args.query not in available():
         parser.error(f"unknown query {args.query!r}; see --list")
-    options = {k: v for k in ("as_of", "run_dir") if (v := getattr(args, k)) is not None}
+    options = {k: v for k in ("as_of", "previous", "run_dir") if (v := getattr(args, k)) is not None}
     if unknown := options.keys() - inspect.signature(getattr(jobs, args.query)).parameters.keys():
         parser.error(f"{args.query} takes no {' or '.join(sorted(unknown))}")
     from curato.session import build_session

@@ -29,6 +29,8 @@ DESCRIPTION_SEPARATORS = 3
 STALE_DAYS = 15
 # Audit date used when a caller gives none.
 DEFAULT_AS_OF = dt.date(2026, 12, 1)
+# Earlier audit date that it is compared with.
+DEFAULT_PREVIOUS = dt.date(2026, 11, 1)
 
 
 @dataclass(frozen=True)

@@ -108,6 +108,11 @@ def safe_date(c: Col) -> Column:
             .otherwise(F.lit(None).cast("date")))
 
 
+def utc_date(moment: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
 def age_days(created_on: Col, as_of) -> Column:
     """Days from ``created_on`` to ``as_of`` (negative for later dates)."""
     return F.datediff(as_of if isinstance(as_of, Column) else F.lit(as_of), _c(created_on))

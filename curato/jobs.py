@@ -18,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curato.config import DEFAULT_AS_OF
+from curato.config import DEFAULT_AS_OF, DEFAULT_PREVIOUS
 from curato.plans import analytics as A
 from curato.plans import datasets as D
 from curato.plans import integrity as I
@@ -314,6 +314,14 @@ def stale_unpublished_items(spark: SparkSession, source_dir: str, as_of: dt.date
     return A.stale_unpublished_items(_ctx(spark, source_dir, as_of))
 
 
+def trail_learner_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.trail_learner_progress(_ctx(spark, source_dir))
+
+
+def certificates_while_unpublished(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.certificates_while_unpublished(_ctx(spark, source_dir))
+
+
 # ---- runs that write ----
 
 def catalog_reports_run(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -328,6 +336,12 @@ def curation_audit_merge(spark: SparkSession, source_dir: str, as_of: dt.date =
     return N.merge_audit(_ctx(spark, source_dir, as_of), run_dir or scratch_path(spark, "audit-table"))
 
 
+def audit_run_changes(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                      previous: dt.date = DEFAULT_PREVIOUS, run_dir: str | None = None) -> DataFrame:
+    """Add an audit to the history in ``run_dir``; return the checks that changed since the ``previous`` date."""
+    return N.audit_changes(_ctx(spark, source_dir, as_of), previous, run_dir or scratch_path(spark, "audit-history"))
+
+
 # ---- certificate streams ----
 
 def _certificates(source_dir: str) -> str:

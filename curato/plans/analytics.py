@@ -7,7 +7,7 @@ tenth of all channels is spread over many tasks in the first level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curato.config import ASSESSMENT_MARKER, STALE_DAYS, SURVEY_MARKER
@@ -15,9 +15,11 @@ from curato.functions.text import (
     age_days,
     audience_profiles,
     contains_ci,
+    equals_sentinel,
     is_missing,
     name_key,
     strip_single_quotes,
+    utc_date,
 )
 from curato.operators.graph import connected_components
 from curato.operators.joins import distinct_keys, left_join_small_left
@@ -67,12 +69,17 @@ def _shared_items(ctx: CatalogContext, rows: DataFrame) -> DataFrame:
     return pairs.join(workspace_items, "content_id", "left_anti")
 
 
-def trail_course_links(ctx: CatalogContext) -> DataFrame:
-    """Owned trail x owned course pairs sharing teaching content, with the number of shared items."""
+def _trail_courses(ctx: CatalogContext) -> DataFrame:
+    """(trail_id, course_id, shared_items) of owned trails and courses that share teaching content."""
     trails = _shared_items(ctx, D.scoped_trail_rows(ctx)).withColumnRenamed("channel_id", "trail_id")
     courses = _shared_items(ctx, D.scoped_course_rows(ctx)).withColumnRenamed("channel_id", "course_id")
-    links = trails.join(courses, "content_id", "inner").groupBy("trail_id", "course_id").agg(
+    return trails.join(courses, "content_id", "inner").groupBy("trail_id", "course_id").agg(
         F.count(F.lit(1)).alias("shared_items"))
+
+
+def trail_course_links(ctx: CatalogContext) -> DataFrame:
+    """Owned trail x owned course pairs sharing teaching content, with the number of shared items."""
+    links = _trail_courses(ctx)
     linked = links.select(F.col("trail_id").alias("channel_id")).unionByName(
         links.select(F.col("course_id").alias("channel_id"))).distinct()
     labels = D.channel_label(ctx.sources.assignments.join(linked, "channel_id", "left_semi"))
@@ -203,8 +210,7 @@ def certificate_latency_quantiles(certificates: DataFrame, accuracy: int = 10_00
     """Approximate p50/p90/p99 delivery delay per load month (one record per certificate id)."""
     once = certificates.select("certificate_id", "issued_at", "loaded_at").dropDuplicates(["certificate_id"])
     delay = (F.unix_micros("loaded_at") - F.unix_micros("issued_at")) / F.lit(1_000_000.0)
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
-    rows = once.select(F.trunc(utc_day, "month").alias("load_month"), delay.alias("delay"))
+    rows = once.select(F.trunc(utc_date("loaded_at"), "month").alias("load_month"), delay.alias("delay"))
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("load_month").agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
     return out.select("load_month", "records",
@@ -212,7 +218,6 @@ def certificate_latency_quantiles(certificates: DataFrame, accuracy: int = 10_00
                       F.col("q")[2].alias("p99_seconds"))
 
 
-
 def _teaching_memberships(ctx: CatalogContext) -> DataFrame:
     """(channel_id, content_id) of owned courses holding non-blank, non-workspace content."""
     courses = D.owned_course_ids(ctx)
@@ -279,8 +284,7 @@ def course_certificate_trend(ctx: CatalogContext) -> DataFrame:
     Shows which courses are still taken; courses without certificates are absent.
     """
     p = D.course_profiles(ctx).select("channel_id", "channel_name")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("issued_at") / F.lit(86_400_000_000)).cast("int"))
-    per = ctx.sources.certificates.groupBy("channel_id", F.trunc(day, "month").alias("issue_month")).agg(
+    per = ctx.sources.certificates.groupBy("channel_id", F.trunc(utc_date("issued_at"), "month").alias("issue_month")).agg(
         F.count_distinct("certificate_id").alias("certificates"),
         F.count_distinct("user_external_id").alias("learners"))
     return per.join(p, "channel_id").select("channel_id", "channel_name", "issue_month", "certificates",
@@ -348,12 +352,73 @@ def stale_unpublished_items(ctx: CatalogContext, min_days: int = STALE_DAYS) ->
     since = changes.where("off").join(online, "content_id", "left") \
         .where(F.col("last_on").isNull() | (F.col("at") > F.col("last_on"))) \
         .groupBy("content_id").agg(F.min("at.changed_at").alias("since"))
-    day = F.date_from_unix_date(F.floor(F.unix_micros("since") / F.lit(86_400_000_000)).cast("int"))
     items = D.library_items(ctx).where(F.rtrim("is_published") == "false").select("content_id", "name") \
-        .join(since, "content_id").withColumn("unpublished_on", day) \
+        .join(since, "content_id").withColumn("unpublished_on", utc_date("since")) \
         .withColumn("days_unpublished", F.date_diff(F.lit(ctx.as_of), "unpublished_on")) \
         .where(F.col("days_unpublished") > min_days)
     courses = D.course_profiles(ctx).select("channel_id", "channel_name")
     holding = D.course_placements(ctx).select("content_id", "channel_id").distinct().join(courses, "channel_id")
     return left_join_small_left(items, holding, "content_id").select(
         "content_id", "name", "unpublished_on", "days_unpublished", "channel_id", "channel_name")
+
+
+def trail_learner_progress(ctx: CatalogContext) -> DataFrame:
+    """How many courses of each owned trail a learner holds a certificate for, and when they had them all.
+
+    Learners without a certificate for any of a trail's courses are left out.
+    """
+    links = _trail_courses(ctx).select("trail_id", "course_id")
+    sizes = links.groupBy("trail_id").agg(F.count(F.lit(1)).alias("courses"))
+    earned = ctx.sources.certificates.where(F.col("user_external_id").isNotNull()) \
+        .groupBy(F.col("channel_id").alias("course_id"), "user_external_id").agg(F.min("issued_at").alias("earned_at"))
+    progress = earned.join(links.join(sizes, "trail_id"), "course_id").groupBy("trail_id", "user_external_id").agg(
+        F.max("courses").alias("courses"), F.count(F.lit(1)).alias("courses_certified"),
+        F.max("earned_at").alias("last_earned_at"))
+    complete = F.col("courses_certified") == F.col("courses")
+    return progress.select("trail_id", "user_external_id", "courses", "courses_certified",
+                           F.when(complete, utc_date("last_earned_at")).alias("completed_on"))
+
+
+def _offline_times(changes: DataFrame, last_month: Column) -> DataFrame:
+    """When items were offline, up to ``last_month``: (content_id, month, since, until).
+
+    Times are cut at the ends of months, where ``until`` is null.  So neither an
+    item with very many changes nor a course with very many certificates has to
+    be matched in one task.
+    """
+    changes = changes.select("content_id", "changed_at", "change_id", equals_sentinel("is_published", "false").alias("off"),
+                             F.trunc(utc_date("changed_at"), "month").alias("month"))
+    at_end = changes.groupBy("content_id", "month").agg(
+        F.max_by("off", F.struct("changed_at", "change_id")).alias("off"))
+    # An item that ends a month offline starts the next ones so, up to that of its next change.
+    by_month = Window.partitionBy("content_id").orderBy("month")
+    first, last = F.add_months("month", 1), F.coalesce("next_month", last_month)
+    carried = at_end.withColumn("next_month", F.lead("month").over(by_month)).where("off").select(
+        "content_id", F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).alias("month"))
+    month_start = F.timestamp_micros(F.unix_date("month").cast("long") * 86_400_000_000)
+    states = changes.unionByName(carried.select(
+        "content_id", month_start.alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
+        F.lit(True).alias("off"), "month"))
+    in_order = Window.partitionBy("content_id", "month").orderBy("changed_at", "change_id")
+    return states.withColumn("until", F.lead("changed_at").over(in_order)).where("off").select(
+        "content_id", "month", F.col("changed_at").alias("since"), "until")
+
+
+def certificates_while_unpublished(ctx: CatalogContext) -> DataFrame:
+    """Certificates that owned courses issued while one of their items was offline, per course and item.
+
+    Today's placements stand for all times.  An item is online until its first
+    change; of changes at one time the greatest ``change_id`` decides.
+    """
+    issued = ctx.sources.certificates.select(
+        "channel_id", "certificate_id", "user_external_id", "issued_at",
+        F.trunc(utc_date("issued_at"), "month").alias("month"))
+    held = ctx.sources.assignments.select("channel_id", "content_id") \
+        .join(D.owned_course_ids(ctx), "channel_id", "left_semi").distinct()
+    offline = _offline_times(ctx.sources.publication_changes, issued.agg(F.max("month")).scalar())
+    meanwhile = (F.col("issued_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("issued_at") < F.col("until")))
+    return issued.join(held.join(offline, "content_id"), ["channel_id", "month"]).where(meanwhile) \
+        .groupBy("channel_id", "content_id").agg(
+            F.count_distinct("certificate_id").alias("certificates"),
+            F.count_distinct("user_external_id").alias("learners"),
+            F.min("issued_at").alias("first_issued_at"), F.max("issued_at").alias("last_issued_at"))

@@ -651,3 +651,38 @@ JOIN course_profiles p ON p.channel_id = l.channel_id
 LEFT JOIN contents c ON c.content_id = l.content_id
 WHERE rtrim(l.is_published, ' ') = 'false'
 GROUP BY l.content_id"""
+
+TRAIL_LEARNER_PROGRESS_SQL = "WITH links AS (" + TRAIL_COURSE_LINKS_SQL + f"""),
+sizes AS (SELECT trail_id, count(*) AS courses FROM links GROUP BY trail_id),
+earned AS (SELECT channel_id, user_external_id, min(issued_at) AS issued_at FROM certificates
+           WHERE user_external_id IS NOT NULL GROUP BY ALL),
+progress AS (
+  SELECT l.trail_id, e.user_external_id, s.courses, count(*) AS courses_certified, max(e.issued_at) AS issued_at
+  FROM links l JOIN sizes s ON s.trail_id = l.trail_id JOIN earned e ON e.channel_id = l.course_id
+  GROUP BY l.trail_id, e.user_external_id, s.courses)
+SELECT trail_id, user_external_id, courses, courses_certified,
+       CASE WHEN courses_certified = courses THEN {_ISSUE_DAY} END AS completed_on
+FROM progress"""
+
+CERTIFICATES_WHILE_UNPUBLISHED_SQL = _with(*PROFILES_BASE) + """,
+issued AS (
+  SELECT DISTINCT a.channel_id, a.content_id, x.certificate_id, x.user_external_id, x.issued_at
+  FROM assignments a JOIN course_profiles p ON p.channel_id = a.channel_id
+  JOIN certificates x ON x.channel_id = a.channel_id),
+states AS (
+  SELECT i.channel_id, i.content_id, i.certificate_id, i.user_external_id, i.issued_at,
+         last(c.is_published ORDER BY c.changed_at, c.change_id) AS state
+  FROM issued i JOIN publication_changes c ON c.content_id = i.content_id AND c.changed_at <= i.issued_at
+  GROUP BY ALL)
+SELECT channel_id, content_id, count(DISTINCT certificate_id) AS certificates,
+       count(DISTINCT user_external_id) AS learners,
+       CAST(min(issued_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_issued_at,
+       CAST(max(issued_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_issued_at
+FROM states WHERE state = 'false' GROUP BY channel_id, content_id"""
+
+_CHECKS_BY_ROW = "(UNPIVOT {} ON COLUMNS(* EXCLUDE (channel_id, audited_on)) INTO NAME check_name VALUE flag)"
+AUDIT_RUN_CHANGES_SQL = "WITH earlier AS (" + CURATION_AUDIT_MERGE_SQL.replace(AS_OF, "DATE '2026-11-01'") + \
+    "), later AS (" + CURATION_AUDIT_MERGE_SQL + f""")
+SELECT channel_id, check_name, b.flag AS value_before, a.flag AS value_after
+FROM {_CHECKS_BY_ROW.format("earlier")} b FULL JOIN {_CHECKS_BY_ROW.format("later")} a USING (channel_id, check_name)
+WHERE b.flag IS DISTINCT FROM a.flag"""

@@ -16,6 +16,9 @@ deleted.  Without a transactional table format the merge is copy-on-write:
 every merge writes a new version folder and then appends it to a small commit
 log; readers take the newest logged version, so a failed merge leaves the
 previous version in force and a repeated merge writes identical content.
+
+``audit_changes`` keeps one such table for each audit date, and lists the checks
+that differ between two dates.
 """
 
 from __future__ import annotations
@@ -163,6 +166,29 @@ def merge_audit(ctx: CatalogContext, target_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def audit_changes(ctx: CatalogContext, previous: dt.date, history_dir: str) -> DataFrame:
+    """Add this run's audit to the history at ``history_dir``; return what changed since that of ``previous``.
+
+    An older run of the same date is replaced.  If the history lacks the
+    ``previous`` date, its audit is made now from the same sources and added too.
+    One row per course and check whose value differs; a course that only one of
+    the audits holds has a row for each check, with null on the other side.
+    """
+    def folder(day: dt.date) -> str:
+        return os.path.join(history_dir, f"audited_on={day}")
+
+    before = read_target(ctx.spark, folder(previous))
+    if before is None:
+        before = merge_audit(CatalogContext(ctx.sources, previous), folder(previous))
+    after = merge_audit(ctx, folder(ctx.as_of))
+    sides = [run.select("channel_id", F.struct(*MERGE_FLAGS).alias(name))
+             for run, name in ((before, "before"), (after, "after"))]
+    checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(f"before.{c}").alias("value_before"),
+                                F.col(f"after.{c}").alias("value_after")) for c in MERGE_FLAGS])
+    return sides[0].join(sides[1], "channel_id", "full").select("channel_id", F.inline(checks)) \
+        .where(~F.col("value_before").eqNullSafe(F.col("value_after")))
+
+
 def ingest_sources(ctx: CatalogContext, out_dir: str) -> DataFrame:
     """Store the checked source tables under ``out_dir`` and profile what was stored.
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 SOURCE_TABLES = ["assignments", "channels", "catalog_entries", "contents", "users",
-                 "certificates", "scope_lists"]
+                 "certificates", "scope_lists", "publication_changes"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
