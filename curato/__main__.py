@@ -3,7 +3,7 @@
     python -m curato <query> <source_dir> <output_dir> [--master local[8]] [--as-of 2026-12-01] [--run-dir DIR]
     python -m curato --list
 
-``source_dir`` holds the seven source tables as ``<name>.parquet``.
+``source_dir`` holds the source tables as ``<name>.parquet``; ``output_dir`` must not exist yet.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("query", nargs="?", help="query name (see --list)")
     parser.add_argument("source_dir", nargs="?", help="folder with the source tables")
-    parser.add_argument("output_dir", nargs="?", help="folder to write the result to")
+    parser.add_argument("output_dir", nargs="?", help="new folder to write the result to")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="date that ages and audits refer to")
     parser.add_argument("--previous", type=dt.date.fromisoformat, help="earlier date that an audit is compared with")
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     from curato.session import build_session
 
     spark = build_session(args.master, f"curato-{args.query}")
-    getattr(jobs, args.query)(spark, args.source_dir, **options).write.mode("overwrite").parquet(args.output_dir)
+    getattr(jobs, args.query)(spark, args.source_dir, **options).write.parquet(args.output_dir)
     return 0
 
 

@@ -1,24 +1,21 @@
-"""Batch entry points that write: the source snapshot, the four catalog reports, the audit table.
+"""Batch entry points that write: the source snapshot, the four catalog reports, the audit tables.
 
 ``ingest_sources`` stores the checked source tables as one snapshot that
 later report jobs can read, and profiles it.
 
 ``run_catalog_reports`` stores the sources once, builds the reports from that
-snapshot and writes each to its own folder.  A report counts as complete only once its
-manifest row is written, which happens after the report's own write has
-committed; a rerun after a stop skips complete reports and rebuilds the rest.
-The scoped assignment rows, course profiles and library placements feed
-several reports, so they are persisted for the run and released after it.
+snapshot and stores each.  A rerun after a stop skips complete reports and
+rebuilds the rest.  The scoped assignment rows, course profiles and library
+placements feed several reports, so they are persisted for the run and released
+after it.
 
 ``merge_audit`` keeps a persistent audit table keyed by course: rows of
 courses in the run are inserted or replaced, courses no longer in scope are
-deleted.  Without a transactional table format the merge is copy-on-write:
-every merge writes a new version folder and then appends it to a small commit
-log; readers take the newest logged version, so a failed merge leaves the
-previous version in force and a repeated merge writes identical content.
+deleted.  ``audit_changes`` keeps one such table for each audit date, and lists
+the checks that differ between two dates.
 
-``audit_changes`` keeps one such table for each audit date, and lists the checks
-that differ between two dates.
+Reports and audit tables are stored as ``sources.versions`` describes: nothing is
+overwritten, and a failed write leaves the previous version in force.
 """
 
 from __future__ import annotations
@@ -26,19 +23,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curato.plans import datasets as D
 from curato.plans import integrity as I
 from curato.plans import reports as R
 from curato.plans import rules as K
 from curato.plans.context import CatalogContext
-from curato.sources.reader import read_sources
+from curato.sources.reader import read_sources, table_location
+from curato.sources.versions import add_version, newest_folder, read_newest, replace_table
 
 # Report name -> builder, in the order they are written.
 REPORTS: dict[str, Callable[[CatalogContext], DataFrame]] = {
@@ -48,31 +45,13 @@ REPORTS: dict[str, Callable[[CatalogContext], DataFrame]] = {
     "curation_audit": R.curation_audit,
 }
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("report", T.StringType(), False),
-    T.StructField("row_count", T.LongType(), False),
-])
-
-LOG_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("committed_at", T.TimestampType())])
-
 # Flag columns kept in the persistent audit table.
 MERGE_FLAGS = [c for c in K.AUDIT_CHECKS if c != "last_publisher_name"]
 
 
-def _read_optional(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The table at ``path``, or None if there is none; an unreadable one is an error."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def completed_reports(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Manifest rows of the reports already written under ``out_dir``."""
-    return _read_optional(spark, os.path.join(out_dir, "_manifest"), MANIFEST_SCHEMA)
+def _write_sources(ctx: CatalogContext, folder: str) -> None:
+    for name, df in ctx.sources.as_dict().items():
+        df.write.parquet(table_location(folder, name))
 
 
 def source_snapshot(ctx: CatalogContext, out_dir: str) -> CatalogContext:
@@ -81,23 +60,17 @@ def source_snapshot(ctx: CatalogContext, out_dir: str) -> CatalogContext:
     A run that is resumed after its sources have changed still builds its
     reports from one state of them.
     """
-    snapshot, complete = os.path.join(out_dir, "_sources"), os.path.join(out_dir, "_sources_complete")
-    if _read_optional(ctx.spark, complete, MANIFEST_SCHEMA) is None:
-        for name, df in ctx.sources.as_dict().items():
-            df.write.mode("overwrite").parquet(os.path.join(snapshot, f"{name}.parquet"))
-        ctx.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(complete)
-    return CatalogContext.load(ctx.spark, snapshot, ctx.as_of)
+    snapshots = os.path.join(out_dir, "sources")
+    folder = newest_folder(ctx.spark, snapshots) or add_version(
+        ctx.spark, snapshots, lambda new: _write_sources(ctx, new))
+    return CatalogContext.load(ctx.spark, folder, ctx.as_of)
 
 
 def run_catalog_reports(ctx: CatalogContext, out_dir: str) -> DataFrame:
-    """Write the four reports under ``out_dir``; return (report, row_count) for each."""
+    """Store the four reports under ``out_dir``; return (report, row_count) for each."""
     ctx = source_snapshot(ctx, out_dir)
-    spark = ctx.spark
-    manifest_dir = os.path.join(out_dir, "_manifest")
-    done_df = completed_reports(spark, out_dir)
-    done = set() if done_df is None else {r["report"] for r in done_df.select("report").collect()}
-
-    pending = [name for name in REPORTS if name not in done]
+    stored = {name: read_newest(ctx.spark, os.path.join(out_dir, name)) for name in REPORTS}
+    pending = [name for name, report in stored.items() if report is None]
     # Frames that several pending reports read: the scoped assignment rows
     # (profiles, assessments, duplicate names), the course profiles and the
     # library placements.  Persisted (spilling to disk) for the run only.
@@ -107,16 +80,12 @@ def run_catalog_reports(ctx: CatalogContext, out_dir: str) -> DataFrame:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name in pending:
-            target = os.path.join(out_dir, name)
-            REPORTS[name](ctx).write.mode("overwrite").parquet(target)
-            rows = spark.read.parquet(target).count()
-            spark.createDataFrame([(name, rows)], MANIFEST_SCHEMA).write.mode("overwrite") \
-                .parquet(os.path.join(manifest_dir, f"report={name}"))
+            stored[name] = replace_table(REPORTS[name](ctx), os.path.join(out_dir, name))
     finally:
         for df in shared:
             df.unpersist()
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_dir)
-    return manifest.select("report", "row_count")
+    return reduce(DataFrame.unionByName, [
+        report.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")) for name, report in stored.items()])
 
 
 def audit_run(ctx: CatalogContext) -> DataFrame:
@@ -125,45 +94,9 @@ def audit_run(ctx: CatalogContext) -> DataFrame:
     return audit.select("channel_id", F.lit(ctx.scope.as_of).alias("audited_on"), *MERGE_FLAGS)
 
 
-def _log_path(target_dir: str) -> str:
-    return os.path.join(target_dir, "_log")
-
-
-def current_version(spark: SparkSession, target_dir: str) -> int | None:
-    log = _read_optional(spark, _log_path(target_dir), LOG_SCHEMA)
-    if log is None:
-        return None
-    latest = log.agg(F.max("version").alias("v")).first()["v"]
-    return None if latest is None else int(latest)
-
-
-def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    version = current_version(spark, target_dir)
-    if version is None:
-        return None
-    return spark.read.parquet(os.path.join(target_dir, f"version={version}"))
-
-
-def merge_by_key(target: DataFrame | None, updates: DataFrame, key: str,
-                 delete_missing: bool) -> DataFrame:
-    """Upsert ``updates`` into ``target`` by ``key``; optionally drop target keys absent from updates."""
-    if target is None or delete_missing:
-        return updates
-    kept = target.join(updates.select(key), key, "left_anti")
-    return updates.unionByName(kept.select(*updates.columns))
-
-
 def merge_audit(ctx: CatalogContext, target_dir: str) -> DataFrame:
-    """Merge this run's audit into the table at ``target_dir`` and return the new table."""
-    spark = ctx.spark
-    previous = current_version(spark, target_dir)
-    merged = merge_by_key(read_target(spark, target_dir), audit_run(ctx), "channel_id", delete_missing=True)
-    version = 0 if previous is None else previous + 1
-    path = os.path.join(target_dir, f"version={version}")
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA) \
-        .write.mode("append").parquet(_log_path(target_dir))
-    return spark.read.parquet(path)
+    """Bring the table at ``target_dir`` to the state of this run's audit and return it."""
+    return replace_table(audit_run(ctx), target_dir)
 
 
 def audit_changes(ctx: CatalogContext, previous: dt.date, history_dir: str) -> DataFrame:
@@ -177,7 +110,7 @@ def audit_changes(ctx: CatalogContext, previous: dt.date, history_dir: str) -> D
     def folder(day: dt.date) -> str:
         return os.path.join(history_dir, f"audited_on={day}")
 
-    before = read_target(ctx.spark, folder(previous))
+    before = read_newest(ctx.spark, folder(previous))
     if before is None:
         before = merge_audit(CatalogContext(ctx.sources, previous), folder(previous))
     after = merge_audit(ctx, folder(ctx.as_of))
@@ -194,11 +127,9 @@ def ingest_sources(ctx: CatalogContext, out_dir: str) -> DataFrame:
 
     Each table is written as ``<out_dir>/<name>.parquet`` with its declared
     schema, the layout report jobs read, so later jobs run on exactly this
-    snapshot.  The returned profile (rows, distinct keys, repeated rows, null
+    snapshot.  Tables that are there already are never overwritten, but an error.
+    The returned profile (rows, distinct keys, repeated rows, null
     keys per table) is computed from the stored copies.
     """
-    spark = ctx.spark
-    for name, df in ctx.sources.as_dict().items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
-    stored = read_sources(spark, out_dir)
-    return I.source_ingest(stored)
+    _write_sources(ctx, out_dir)
+    return I.source_ingest(read_sources(ctx.spark, out_dir))

@@ -18,10 +18,10 @@ counts once, and the result does not depend on how records are split into
 batches.
 
 Exactly-once without a transactional table format: every batch writes to
-folders named after its epoch (``epoch=<id>``) in overwrite mode and compares
-itself only with earlier epochs, so a batch replayed after a failure rewrites
-the same folders with the same rows.  The checkpoint folder lets a stopped
-query resume where it left off.
+folders named after its epoch (``epoch=<id>``) and compares itself only with
+earlier epochs, so a batch replayed after a failure adds the same rows to the
+same folders again.  Readers take each row of an epoch once.  The checkpoint
+folder lets a stopped query resume where it left off.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from curato.functions.text import utc_date
 from curato.sources.schemas import CERTIFICATES
+from curato.sources.versions import replace_table
 
 # A record is late when it was loaded more than this many hours after issue.
 LATE_AFTER_HOURS = 48
@@ -42,14 +44,13 @@ LATE_AFTER_HOURS = 48
 ACCEPTED = T.StructType([*CERTIFICATES.fields, T.StructField("issue_day", T.DateType()),
                          T.StructField("issue_month", T.DateType()), T.StructField("epoch", T.LongType())])
 ARRIVED = T.StructType([*CERTIFICATES.fields, T.StructField("epoch", T.LongType())])
-DAILY_COUNTS = "channel_id string, issue_day date, certificates long, learners long"
+DAILY_COUNTS = "channel_id string, issue_day date, certificates long, learners long, epoch long"
 TOTALS = ("channel_id string, certificates long, learners long, first_issued_at timestamp,"
-          " last_issued_at timestamp, last_loaded_at timestamp")
+          " last_issued_at timestamp, last_loaded_at timestamp, epoch long")
 
 # Tasks that write the records of one month in a batch.
 MONTH_PARTS = 8
 
-MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -60,11 +61,6 @@ def stream_location(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def utc_day(ts: Column) -> Column:
-    """UTC calendar day of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
 def lateness_hours(issued: Column, loaded: Column) -> Column:
     return ((F.unix_micros(loaded) - F.unix_micros(issued)) / F.lit(float(MICROS_PER_HOUR))).cast("double")
 
@@ -80,7 +76,7 @@ def read_certificate_stream(spark: SparkSession, location: str, files_per_trigge
 
 
 def _write_epoch(df: DataFrame, folder: str, epoch: int, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(os.path.join(folder, f"epoch={epoch}"))
@@ -133,7 +129,7 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch = batch.dropDuplicates(["certificate_id"]) \
-            .withColumn("issue_day", utc_day(F.col("issued_at"))) \
+            .withColumn("issue_day", utc_date(F.col("issued_at"))) \
             .withColumn("issue_month", F.trunc("issue_day", "month")).persist()
         try:
             late = is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)
@@ -186,7 +182,8 @@ def start_totals(spark: SparkSession, location: str, root: str, files_per_trigge
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Certificates and learners per channel and issue day: the sum of all increments."""
-    increments = spark.read.schema(DAILY_COUNTS).parquet(os.path.join(root, "daily_counts"))
+    increments = spark.read.schema(DAILY_COUNTS).parquet(os.path.join(root, "daily_counts")) \
+        .dropDuplicates(["epoch", "channel_id", "issue_day"])
     return increments.groupBy("channel_id", "issue_day").agg(
         F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"))
 
@@ -200,7 +197,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: summed increments, first and last issue, last load."""
-    increments = spark.read.schema(TOTALS).parquet(os.path.join(root, "totals"))
+    increments = spark.read.schema(TOTALS).parquet(os.path.join(root, "totals")).dropDuplicates(["epoch", "channel_id"])
     return increments.groupBy("channel_id").agg(
         F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"),
         F.min("first_issued_at").alias("first_issued_at"), F.max("last_issued_at").alias("last_issued_at"),
@@ -210,17 +207,17 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
 def correct_late(spark: SparkSession, root: str) -> DataFrame:
     """Bring quarantined records back into the daily counts; return every day that this corrects.
 
-    The corrected counts go to ``root/corrected_counts``.  They are always
+    The corrected counts go to the table ``root/corrected_counts`` (see ``sources.versions``).  They are always
     worked out from the stream's own tables, which stay as they are, so a
     second run corrects nothing twice.
     """
     day = ["channel_id", "issue_day"]
-    late = read_quarantine(spark, root).withColumn("issue_day", utc_day(F.col("issued_at")))
+    late = read_quarantine(spark, root).withColumn("issue_day", utc_date(F.col("issued_at")))
     accepted = spark.read.schema(ACCEPTED).parquet(os.path.join(root, "accepted"))
     added, counts = _increments(late, accepted, day), read_daily_counts(spark, root)
-    counts.unionByName(added).groupBy(*day).agg(
-        F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners")) \
-        .write.mode("overwrite").parquet(os.path.join(root, "corrected_counts"))
+    replace_table(counts.unionByName(added).groupBy(*day).agg(
+        F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners")),
+        os.path.join(root, "corrected_counts"))
     before = counts.select(*day, F.col("certificates").alias("certificates_before"),
                            F.col("learners").alias("learners_before"))
     return added.join(before, day, "left").na.fill(0).select(
@@ -231,5 +228,5 @@ def correct_late(spark: SparkSession, root: str) -> DataFrame:
 def daily_counts_batch(certificates: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """The same counts computed over a whole table at once (the pipeline's reference)."""
     on_time = certificates.where(~is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)) \
-        .withColumn("issue_day", utc_day(F.col("issued_at")))
+        .withColumn("issue_day", utc_date(F.col("issued_at")))
     return daily_counts_of(on_time)

@@ -27,3 +27,5 @@ def test_writes_the_result(spark, data_dir):
     assert written.columns == ["channel_name", "channel_id", "content_id", "placement_channel_id",
                                "has_blank_content_id"]
     assert written.count() > 0
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):  # an existing folder is left alone
+        main(["course_content_listing", os.path.join(data_dir, "sf0.001"), out])

@@ -9,6 +9,7 @@ import tempfile
 from catalog_builder import assignment, build, channel
 from curato.plans import analytics as A
 from curato.plans import runner as N
+from curato.sources.versions import read_newest
 
 
 def at(month, day, hour=0):
@@ -60,4 +61,4 @@ def test_audit_history_lists_what_changed(spark):
     assert len(found) == 2 * len(N.MERGE_FLAGS)
     assert {row[0] for row in found if row[3] is None} == {"a"} and {row[0] for row in found if row[2] is None} == {"b"}
     assert changes(third, second, "a") == []  # replaces the run of that date
-    assert N.read_target(spark, f"{history}/audited_on={first}").count() == 1
+    assert read_newest(spark, f"{history}/audited_on={first}").count() == 1

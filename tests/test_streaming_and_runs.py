@@ -13,6 +13,7 @@ from curato.plans import runner as N
 from curato.plans.context import CatalogContext
 from curato.sources.reader import CatalogSources, read_table
 from curato.sources.schemas import CERTIFICATES
+from curato.sources.versions import newest_folder, read_newest
 from curato.streaming import certificates as S
 
 
@@ -97,7 +98,7 @@ def test_streams_add_up_over_stops_and_any_split(spark, deliveries):
         corrected = {tuple(r)[:1] + tuple(r)[2:] for r in S.correct_late(spark, daily).collect()}
         assert corrected == {("a", 4, 5, 2, 2), ("b", 0, 1, 0, 1)}
         after = {(r["channel_id"], r["issue_day"].day): (r["certificates"], r["learners"])
-                 for r in spark.read.parquet(f"{daily}/corrected_counts").collect()}
+                 for r in read_newest(spark, f"{daily}/corrected_counts").collect()}
         assert after == {**days, ("a", 1): (5, 2), ("b", 1): (1, 1)}
     found = {r["channel_id"]: (r["certificates"], r["learners"], (r["last_issued_at"] - r["first_issued_at"]).total_seconds() / 3600)
              for r in S.read_totals(spark, totals).collect()}
@@ -111,6 +112,7 @@ def test_a_replayed_batch_changes_nothing(spark):
         S.start_totals(spark, inbox, root).awaitTermination()
     before = sorted(map(tuple, S.read_totals(spark, root).collect()), key=str)
     last = max(map(int, (n for n in os.listdir(f"{root}/checkpoint/commits") if n.isdigit())))
+    assert before
     for name in (str(last), f".{last}.crc"):  # as if the stream had stopped before it could note the last batch
         os.remove(f"{root}/checkpoint/commits/{name}")
     S.start_totals(spark, inbox, root).awaitTermination()
@@ -123,8 +125,8 @@ def test_unreadable_audit_log_is_an_error(spark):
     with open(f"{target}/_log/part-0.parquet", "w") as file:
         file.write("not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
-        N.current_version(spark, target)
-    assert N.current_version(spark, f"{target}/none") is None
+        newest_folder(spark, target)
+    assert newest_folder(spark, f"{target}/none") is None
 
 
 def test_report_run_resumes_after_a_stop(spark, data_dir, monkeypatch):
@@ -165,6 +167,8 @@ def test_ingest_stores_a_readable_snapshot(spark, data_dir):
     ctx = CatalogContext.load(spark, source)
     out = tempfile.mkdtemp(prefix="curato-snapshot-")
     profile = {r["table_name"]: r.asDict() for r in N.ingest_sources(ctx, out).collect()}
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):  # a snapshot is never overwritten
+        N.ingest_sources(ctx, out)
     again = CatalogContext.load(spark, out)
     for name, df in ctx.sources.as_dict().items():
         stored = again.sources.as_dict()[name]
