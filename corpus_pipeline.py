@@ -1,9 +1,10 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage reads what the one before it kept and written, so a run that stops can
-go on from the last complete stage, and a lost executor repeats one stage's tasks
-at most.  ``docs`` has doc_id, text, lang, source and n_chars.  Rows with a null
-doc_id can't be named by a stage that rejects documents, so these stages keep them.
+Each stage reads what the one before it kept and has written, so a run that stops
+can go on from the last complete stage, and a lost executor repeats one stage's tasks
+at most.  ``docs`` has doc_id, text and lang; all its other columns are kept.  Rows
+that share a doc_id are one document, which stays or goes as a whole.  Rows with a
+null doc_id can't be named by a stage that rejects documents, so these stages keep them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from curato.llm.simhash import near_duplicates
 from curato.llm.storage import stored
 from curato.operators.joins import checked_broadcast
 from curato.session import scratch_path
+from curato.sources.versions import read_newest, replace_table
 
 # Documents whose likeliest language is less likely than this are rejected.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -53,11 +55,15 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def language_shares(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The mix: each document as often as its rate says, numbered by ``copy`` from 1."""
+    """The mix: each document as often as its rate says, numbered by ``copy`` from 1.
+
+    Rows that share a doc_id, or have none, have the highest rate among them.
+    """
     rates = queries.mix_languages(docs, queries.table(spark, source_dir, "labels"))
-    copies = rates.where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    mix = rates.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return docs.join(mix, docs["doc_id"].eqNullSafe(mix["doc_id"])).select(
+        *[docs[c] for c in docs.columns if c != "copy"],
+        F.explode(F.sequence(F.lit(1), mix["copies"].cast("int"))).alias("copy"))
 
 
 STAGES = [
@@ -69,11 +75,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written to the shared checkpoint folder and read again."""
+def run(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each written to ``run_dir`` and read again.
+
+    Called again with the same folder, it goes on after the last complete stage.
+    Without one it starts afresh in a new folder under the shared checkpoint folder.
+    """
     docs = queries.table(spark, source_dir, "documents")
-    folder = scratch_path(spark, "corpus")
+    folder = run_dir or scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        written = read_newest(spark, f"{folder}/{number}")
+        docs = replace_table(stage(spark, docs, source_dir), f"{folder}/{number}") if written is None else written
     return docs
