@@ -4,7 +4,8 @@ How often each word of the benchmark occurs is counted over all documents.  The
 triples of an item that chance would seldom produce are its seeds.  A seed found
 in a document marks a passage of about the item's length around it, and a
 Smith-Waterman alignment of that passage with the item scores verbatim, edited
-and partly paraphrased copies alike.
+and partly paraphrased copies alike.  It counts when it covers enough of the item
+or is long enough in itself, so a long quotation from a longer item is found too.
 
 Benchmark items are the query set: they go to every task in blocks of bounded
 size, and each block passes over all documents.
@@ -33,7 +34,10 @@ LEAST_SEEDS = 8
 # Shorter items can't be told from chance, and are ignored.
 SHORTEST_ITEM = 8
 BLOCK_WORDS = 2_000_000
+# An alignment counts from this share of the item ...
 MIN_SCORE = 0.5
+# ... or when this many more words match than differ, however long the item is.
+MIN_WORDS = 13
 
 _LETTERS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -72,14 +76,21 @@ class _Items:
     words: list[np.ndarray]
     triples: list[np.ndarray]
 
-    def seeds(self, share: dict[int, float]) -> dict[int, list[tuple[int, int]]]:
-        """Items and positions by rare triple, given each word's share of all words."""
+    def seeds(self, share: dict[int, float], min_words: int) -> dict[int, list[tuple[int, int]]]:
+        """Items and positions by rare triple, given each word's share of all words.
+
+        Any ``min_words`` consecutive words of an item hold a seed, be they ever so common.
+        """
         found = defaultdict(list)
         for item, (words, triples) in enumerate(zip(self.words, self.triples)):
             chance = np.array([share.get(w, 0.0) for w in words.tolist()])
             chance = np.prod(np.lib.stride_tricks.sliding_window_view(chance, SEED_WORDS), axis=1)
             rank = np.argsort(np.argsort(chance, kind="stable"), kind="stable")
-            for at in np.flatnonzero((chance < RARE) | (rank < LEAST_SEEDS)).tolist():
+            chosen = (chance < RARE) | (rank < LEAST_SEEDS)
+            width = min(len(chance), max(1, min_words - SEED_WORDS + 1))
+            rarest = np.lib.stride_tricks.sliding_window_view(chance, width).argmin(axis=1)
+            chosen[rarest + np.arange(len(rarest))] = True
+            for at in np.flatnonzero(chosen).tolist():
                 found[int(triples[at])].append((item, at))
         return dict(found)
 
@@ -120,7 +131,7 @@ def _word_shares(docs: DataFrame, text_column: str, vocabulary: np.ndarray) -> d
 
 
 def _matches(text: str | None, items: _Items, seeds: dict[int, list[tuple[int, int]]], sorted_seeds: np.ndarray,
-             min_score: float) -> Iterator[tuple[int, float, int, int, str]]:
+             min_score: float, min_words: int) -> Iterator[tuple[int, float, float, int, int, str]]:
     """The best alignment of each item that a text holds."""
     runs = WordRuns(plain_words(text))
     triples = runs.hashes(SEED_WORDS)
@@ -135,52 +146,54 @@ def _matches(text: str | None, items: _Items, seeds: dict[int, list[tuple[int, i
         words = items.words[item]
         begin = max(0, region * len(words) - len(words) // 2)
         score, first, last = align(words, hashes[begin:(region + 2) * len(words) + len(words) // 2])
-        if score >= min_score * len(words) and score > best.get(item, (0,))[0]:
+        if score >= min(min_score * len(words), min_words) and score > best.get(item, (0,))[0]:
             best[item] = score, begin + first, begin + last
     for item, (score, first, last) in best.items():
-        yield item, score / len(items.words[item]), first, last, b" ".join(runs.words[first:last + 1]).decode(
-            "utf-8", "surrogatepass")
+        yield (item, score / len(items.words[item]), score / (last - first + 1), first, last,
+               b" ".join(runs.words[first:last + 1]).decode("utf-8", "surrogatepass"))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text", min_score: float = MIN_SCORE,
-                       block_words: int = BLOCK_WORDS) -> DataFrame:
+                       min_words: int = MIN_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Every document with a passage that aligns with a benchmark item.
 
     ``score`` is the alignment's score as a share of what a verbatim copy of
-    the whole item gets; pairs below ``min_score`` are left out.  Null and
+    the whole item gets, and ``passage_score`` as a share of what a verbatim
+    passage of its length gets.  Pairs are left out when ``score`` is below
+    ``min_score`` and fewer than ``min_words`` more words match than differ.  Null and
     empty texts match nothing; items under ``SHORTEST_ITEM`` words are ignored.
     Repeated rows and repeated items are each reported.  Other columns are
     ignored.  Returns the document's id, the item's id, ``score``,
-    ``first_word`` and ``last_word`` (from zero) and ``passage`` (its
+    ``passage_score``, ``first_word`` and ``last_word`` (from zero) and ``passage`` (its
     lower-case words).
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
     item_type = benchmark.schema[item_column].dataType
-    schema = (f"id {id_type}, item int, score double, first_word long, last_word long, passage string")
+    found_columns = "score double, passage_score double, first_word long, last_word long, passage string"
 
     def search(items: _Items) -> DataFrame:
-        seeds = items.seeds(_word_shares(docs, text_column, np.unique(np.concatenate(items.words))))
+        seeds = items.seeds(_word_shares(docs, text_column, np.unique(np.concatenate(items.words))), min_words)
         shared = spark.sparkContext.broadcast((items, seeds, np.array(sorted(seeds), dtype=np.uint64)))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(row, *found) for row, text in enumerate(batch[1])
-                        for found in _matches(text.as_py(), *shared.value, min_score)]
-                columns = list(zip(*rows)) or [()] * 6
-                types = (pa.int32(), pa.float64(), pa.int64(), pa.int64(), pa.string())
+                        for found in _matches(text.as_py(), *shared.value, min_score, min_words)]
+                columns = list(zip(*rows)) or [()] * 7
+                types = (pa.int32(), pa.float64(), pa.float64(), pa.int64(), pa.int64(), pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [batch[0].take(pa.array(columns[0], type=pa.int64())),
                      *[pa.array(c, type=t) for c, t in zip(columns[1:], types)]],
-                    names=["id", "item", "score", "first_word", "last_word", "passage"])
+                    names=["id", "item", "score", "passage_score", "first_word", "last_word", "passage"])
 
         ids = F.lit(items.ids) if len(items.ids) else F.array()
-        return docs.select(id_column, text_column).mapInArrow(match, schema).select(
+        return docs.select(id_column, text_column).mapInArrow(match, f"id {id_type}, item int, {found_columns}").select(
             F.col("id").alias(id_column), ids.cast(f"array<{item_type.simpleString()}>")[F.col("item")]
-            .alias(item_column), "score", "first_word", "last_word", "passage")
+            .alias(item_column), "score", "passage_score", "first_word", "last_word", "passage")
 
     found = [search(items) for items in _blocks(benchmark, item_column, item_text_column, block_words)]
     nothing = spark.createDataFrame([], f"{id_column} {id_type}, {item_column} {item_type.simpleString()},"
-                                    " score double, first_word long, last_word long, passage string")
+                                    f" {found_columns}")
     return reduce(DataFrame.unionByName, found) if found else nothing

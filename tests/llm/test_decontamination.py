@@ -49,6 +49,19 @@ def test_verbatim_and_edited_copies_are_found_and_others_left(spark, documents):
     assert set(found(spark, documents, texts, benchmark, block_words=50)) == expected
 
 
+def test_long_quotations_from_longer_items_are_found(spark, documents):
+    rng = random.Random(18)
+    draw = lambda k: rng.choices([f"w{i}" for i in range(3000)], k=k)
+    long, medium, common = draw(300), draw(59), draw(40) + ["the"] * 3 + [f"c{i % 4}" for i in range(30)]
+    texts = [" ".join(draw(50) + long[100:240] + draw(50)), " ".join(draw(9) + medium[20:45] + draw(70)),
+             " ".join(draw(30) + medium[:12] + draw(30)), " ".join(draw(20) + common[45:65] + draw(20)),
+             " ".join(f"c{i}" for i in range(4)) + " c3 c2 c1 c0" * 2000]
+    rows = found(spark, documents, texts, [" ".join(i) for i in (long, medium, common)])
+    assert set(rows) == {(0, 0), (1, 1), (3, 2)}
+    assert (rows[0, 0]["first_word"], rows[0, 0]["last_word"], rows[0, 0]["passage_score"]) == (50, 189, 1)
+    assert rows[0, 0]["score"] == 140 / 300 and rows[1, 1]["score"] == 25 / 59
+
+
 def test_passage_shared_by_all_documents_and_empty_tables(spark, documents):
     passage = " ".join(f"p{i}" for i in range(20))
     assert len(found(spark, documents, [f"x{i} {passage}" for i in range(50)], [passage])) == 50
