@@ -6,6 +6,8 @@ in a document marks a passage of about the item's length around it, and a
 Smith-Waterman alignment of that passage with the item scores verbatim, edited
 and partly paraphrased copies alike.  It counts when it covers enough of the item
 or is long enough in itself, so a long quotation from a longer item is found too.
+An alignment with a very short item could be chance, so such an item has to occur
+whole and unchanged.
 
 Benchmark items are the query set: they go to every task in blocks of bounded
 size, and each block passes over all documents.
@@ -13,6 +15,7 @@ size, and each block passes over all documents.
 
 from __future__ import annotations
 
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,8 +34,10 @@ SEED_WORDS = 3
 RARE = 1e-6
 # ... and the rarest few triples of an item are seeds in any case.
 LEAST_SEEDS = 8
-# Shorter items can't be told from chance, and are ignored.
-SHORTEST_ITEM = 8
+# An alignment with a shorter item can't be told from chance; all its words have to follow each other.
+SHORTEST_ALIGNED = 8
+# Characters of scripts without spaces that say as much as a word.
+CHARACTERS_PER_WORD = 2
 BLOCK_WORDS = 2_000_000
 # An alignment counts from this share of the item ...
 MIN_SCORE = 0.5
@@ -40,11 +45,30 @@ MIN_SCORE = 0.5
 MIN_WORDS = 13
 
 _LETTERS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Wide punctuation, or a character (the group) of a script that puts no spaces between words: Thai, Lao, Tibetan,
+# Burmese, Khmer, Tai, Chinese and Japanese.
+_UNSPACED = re.compile(
+    "[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+    "|([\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u2e80-\u2fdf\u3005-\u312f\u31a0-\u31ff\u3400-\u4dbf"
+    "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+# First bytes of these characters in UTF-8.
+_UNSPACED_BYTES = re.compile(rb"[\xe0-\xe9\xef\xf0]")
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split()
+    """Lower-case words without punctuation; in scripts without spaces, each character is a word."""
+    lower = (text or "").lower()
+    plain = lower.encode("utf-8", "surrogatepass")
+    if len(plain) > len(lower) and _UNSPACED_BYTES.search(plain):
+        plain = _UNSPACED.sub(r" \1 ", lower).encode("utf-8", "surrogatepass")
+    return plain.translate(_LETTERS).split()
+
+
+def _known(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes that are in the sorted ``known``."""
+    if not len(known):
+        return np.empty(0, dtype=np.int64)
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
 
 
 def _last_column(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -75,6 +99,8 @@ class _Items:
     ids: list
     words: list[np.ndarray]
     triples: list[np.ndarray]
+    units: list[int]  # how many of an item's words say as much as one: more than one where they are characters
+    whole: dict[int, dict[int, list[int]]]  # items too short to align, by number of words and hash of them all
 
     def seeds(self, share: dict[int, float], min_words: int) -> dict[int, list[tuple[int, int]]]:
         """Items and positions by rare triple, given each word's share of all words.
@@ -82,7 +108,9 @@ class _Items:
         Any ``min_words`` consecutive words of an item hold a seed, be they ever so common.
         """
         found = defaultdict(list)
-        for item, (words, triples) in enumerate(zip(self.words, self.triples)):
+        for item, (words, triples, unit) in enumerate(zip(self.words, self.triples, self.units)):
+            if len(words) < SHORTEST_ALIGNED * unit:
+                continue
             chance = np.array([share.get(w, 0.0) for w in words.tolist()])
             chance = np.prod(np.lib.stride_tricks.sliding_window_view(chance, SEED_WORDS), axis=1)
             rank = np.argsort(np.argsort(chance, kind="stable"), kind="stable")
@@ -96,14 +124,20 @@ class _Items:
 
 
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_words: int) -> Iterator[_Items]:
-    block, size = _Items([], [], []), 0
+    block, size = _Items([], [], [], [], {}), 0
     for item, text in benchmark.select(item_column, text_column).toLocalIterator():
         runs = WordRuns(plain_words(text))
-        if len(runs) >= SHORTEST_ITEM:
+        if len(runs):
             if size and size + len(runs) > block_words:
                 yield block
-                block, size = _Items([], [], []), 0
+                block, size = _Items([], [], [], [], {}), 0
+            characters = sum(bool(_UNSPACED.fullmatch(w.decode("utf-8", "surrogatepass"))) for w in runs.words)
+            unit = CHARACTERS_PER_WORD if 2 * characters > len(runs) else 1
+            if len(runs) < SHORTEST_ALIGNED * unit:
+                same = block.whole.setdefault(len(runs), {})
+                same.setdefault(int(runs.hashes(len(runs))[0]), []).append(len(block.ids))
             block.ids.append(item)
+            block.units.append(unit)
             block.words.append(runs.hashes(1))
             block.triples.append(runs.hashes(SEED_WORDS))
             size += len(runs)
@@ -131,13 +165,12 @@ def _word_shares(docs: DataFrame, text_column: str, vocabulary: np.ndarray) -> d
 
 
 def _matches(text: str | None, items: _Items, seeds: dict[int, list[tuple[int, int]]], sorted_seeds: np.ndarray,
-             min_score: float, min_words: int) -> Iterator[tuple[int, float, float, int, int, str]]:
-    """The best alignment of each item that a text holds."""
+             sorted_whole: dict[int, np.ndarray], min_score: float, min_words: int) -> Iterator[tuple[int, float, float, int, int, str]]:
+    """The best alignment of each item that a text holds; for very short items, where they first occur."""
     runs = WordRuns(plain_words(text))
     triples = runs.hashes(SEED_WORDS)
-    at = np.minimum(np.searchsorted(sorted_seeds, triples), len(sorted_seeds) - 1)
     regions = set()
-    for place in np.flatnonzero(sorted_seeds[at] == triples).tolist():
+    for place in _known(sorted_seeds, triples).tolist():
         for item, position in seeds[int(triples[place])]:
             regions.add((item, (place - position) // len(items.words[item])))
     best: dict[int, tuple[int, int, int]] = {}
@@ -146,8 +179,14 @@ def _matches(text: str | None, items: _Items, seeds: dict[int, list[tuple[int, i
         words = items.words[item]
         begin = max(0, region * len(words) - len(words) // 2)
         score, first, last = align(words, hashes[begin:(region + 2) * len(words) + len(words) // 2])
-        if score >= min(min_score * len(words), min_words) and score > best.get(item, (0,))[0]:
+        if score >= min(min_score * len(words), min_words * items.units[item]) and score > best.get(item, (0,))[0]:
             best[item] = score, begin + first, begin + last
+    for length, known in sorted_whole.items():
+        hashes = runs.hashes(length)
+        places = _known(known, hashes)
+        for value, place in zip(*np.unique(hashes[places], return_index=True)):
+            first = int(places[place])
+            best |= dict.fromkeys(items.whole[length][int(value)], (length, first, first + length - 1))
     for item, (score, first, last) in best.items():
         yield (item, score / len(items.words[item]), score / (last - first + 1), first, last,
                b" ".join(runs.words[first:last + 1]).decode("utf-8", "surrogatepass"))
@@ -162,7 +201,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     the whole item gets, and ``passage_score`` as a share of what a verbatim
     passage of its length gets.  Pairs are left out when ``score`` is below
     ``min_score`` and fewer than ``min_words`` more words match than differ.  Null and
-    empty texts match nothing; items under ``SHORTEST_ITEM`` words are ignored.
+    empty texts match nothing.  Items under ``SHORTEST_ALIGNED`` words match where all
+    their words occur in order and unchanged.  In scripts without spaces each
+    character is a word, and all these numbers of words are doubled.
     Repeated rows and repeated items are each reported.  Other columns are
     ignored.  Returns the document's id, the item's id, ``score``,
     ``passage_score``, ``first_word`` and ``last_word`` (from zero) and ``passage`` (its
@@ -175,7 +216,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 
     def search(items: _Items) -> DataFrame:
         seeds = items.seeds(_word_shares(docs, text_column, np.unique(np.concatenate(items.words))), min_words)
-        shared = spark.sparkContext.broadcast((items, seeds, np.array(sorted(seeds), dtype=np.uint64)))
+        shared = spark.sparkContext.broadcast((
+            items, seeds, np.array(sorted(seeds), dtype=np.uint64),
+            {length: np.array(sorted(known), dtype=np.uint64) for length, known in items.whole.items()}))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

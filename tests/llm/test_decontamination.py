@@ -62,6 +62,19 @@ def test_long_quotations_from_longer_items_are_found(spark, documents):
     assert rows[0, 0]["score"] == 140 / 300 and rows[1, 1]["score"] == 25 / 59
 
 
+def test_short_items_and_scripts_without_spaces(spark, documents):
+    # Questions made up for the test.
+    chinese, thai = "水在标准大气压下的沸点是多少摄氏度？", "เมืองหลวงของประเทศไทยคือเมืองอะไร"
+    items = ["Who wrote Hamlet?", "who wrote hamlet", "Why?", "?!", "最高的山？", chinese, thai, "法国的首都是哪一个城市"]
+    texts = ["They asked: who wrote  HAMLET, and when", "who then wrote Hamlet", "nobody knows why, or why not",
+             "问题：世界上最高的山，在哪里", "我们知道。" + chinese[:-1] + "，请回答", "ถาม " + thai + " ตอบ", "最高山的", "", None, "法国的首都是很美的"]
+    rows = found(spark, documents, texts, items)
+    assert set(rows) == {(0, 0), (0, 1), (2, 2), (3, 4), (4, 5), (5, 6)}
+    assert all(r["score"] == r["passage_score"] == 1 for r in rows.values())
+    assert (rows[2, 2]["first_word"], rows[2, 2]["last_word"], rows[0, 0]["passage"]) == (2, 2, "who wrote hamlet")
+    assert set(found(spark, documents, texts, items[:5])) == {(0, 0), (0, 1), (2, 2), (3, 4)}
+
+
 def test_passage_shared_by_all_documents_and_empty_tables(spark, documents):
     passage = " ".join(f"p{i}" for i in range(20))
     assert len(found(spark, documents, [f"x{i} {passage}" for i in range(50)], [passage])) == 50
