@@ -74,13 +74,13 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
 
 
-def mix_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def mix_languages(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Rates at which documents enter a mix with the target shares of languages.
 
     Letter frequencies are learnt from good documents whose language is known.
     """
     known = trusted_texts(docs, labels, 20 * SAMPLE_DOCUMENTS).withColumn("domain", F.col("lang"))
-    return mix_to_targets(docs, known, LANGUAGE_TARGETS)
+    return mix_to_targets(docs, known, LANGUAGE_TARGETS, id_column)
 
 
 def language_mix(spark: SparkSession, source_dir: str) -> DataFrame:

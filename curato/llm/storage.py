@@ -19,6 +19,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a different number in ``column`` for every row, stored so that each use sees the same ones."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def hashed_sample(df: DataFrame, rows: int, *keys: str, by: Column | None = None) -> DataFrame:
     """About ``rows`` rows of ``df`` (of each value of ``by``), chosen by a hash of ``keys``.
 

@@ -40,20 +40,26 @@ def test_each_stage_takes_out_what_it_should(spark, folder):
         (22, passage(50) + " " + item + " " + passage(51), "en"),
         (23, None, "en"), (24, "", None), (25, "12 345", "en"),
         (26, passage(26), "en"), (26, passage(26), "en"),  # a repeated row
-        (None, passage(27), None)])
+        (None, passage(27), None), (None, passage(27), None), (None, "12 345", None),
+        (None, passage(52) + " " + item + " " + passage(53), None),
+        (30, passage(30), "en"), (30, "67 890", "en"), (30, passage(54) + " " + item + " " + passage(55), "en")])
     spark.createDataFrame([("q", item), (None, None)], "item_id string, text string").write.parquet(
         f"{folder}/benchmark.parquet")
 
     run_dir = tempfile.mkdtemp(prefix="curato-corpus-run-")
     mix = corpus_pipeline.run(spark, folder, run_dir)
     ids = [{r["doc_id"] for r in read_newest(spark, f"{run_dir}/{n}").select("doc_id").collect()} for n in range(1, 5)]
-    kept = {i for i, *_ in clean} | {26, None}
+    kept = {i for i, *_ in clean} | {26, 30, None}
     assert ids == [kept | {20, 21, 22}, kept - {1} | {20, 21, 22}, kept - {1} | {20, 22}, kept - {1} | {20}]
     assert read_newest(spark, f"{run_dir}/4").columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
 
+    # Of rows that share an id or have none, each is judged by itself.
+    left = read_newest(spark, f"{run_dir}/4").where("doc_id IS NULL OR doc_id IN (26, 30)").select("doc_id", "text")
+    assert sorted(map(tuple, left.collect()), key=str) == [(26, passage(26)), (30, passage(30)), (None, passage(27))]
+
     rows = [(r["doc_id"], r["copy"]) for r in mix.collect()]
     assert rows and {i for i, _ in rows} <= ids[3]
-    assert all(rows.count(row) == (2 if row[0] == 26 else 1) for row in rows)
+    assert len(rows) == len(set(rows))
     # The stages are complete, so another run reads them and writes nothing.
     assert mix.inputFiles() == corpus_pipeline.run(spark, folder, run_dir).inputFiles()
 
