@@ -47,18 +47,20 @@ def archive_records(pages: DataFrame, id_column: str = "page_id", url_column: st
     with the smallest id is stored and the others become ``revisit`` records
     that refer to it.  Null html is an empty payload, a null URL an empty one;
     white space in URLs is escaped.  Ids become ``urn:page:<id>``; pages that
-    share the smallest id are all stored.  Other columns are ignored.
+    share the smallest id are all stored.  When captures of a page differ, the
+    digest tells which of them a revisit means.  Other columns are ignored.
     """
     rows = pages.select(F.col(id_column).alias("page"), F.coalesce(url_column, F.lit("")).alias("url"),
-                        F.coalesce(html_column, F.lit("")).alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= least_revisit_bytes).select("page", F.sha1("payload").alias("sha1"))
+                        F.coalesce(html_column, F.lit("")).alias("payload")) \
+        .withColumn("sha1", F.sha1("payload"))
+    digests = rows.where(F.octet_length("payload") >= least_revisit_bytes).select("page", "sha1")
     firsts = digests.groupBy("sha1").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "sha1").where("page > first").select("page", "first").distinct()
+    revisits = digests.join(firsts, "sha1").where("page > first").select("page", "sha1", "first").distinct()
     again = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload").cast("string"), F.lit(BREAK))
-    joined = rows.join(checked_broadcast(revisits), "page", "left").select(
-        "page", "url", "first", F.sha1("payload").alias("sha1"), http.alias("http"),
+    joined = rows.join(checked_broadcast(revisits), ["page", "sha1"], "left").select(
+        "page", "url", "first", "sha1", http.alias("http"),
         F.when(again, "").otherwise(F.col("payload")).alias("body"))
     return joined.select(F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),

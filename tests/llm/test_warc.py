@@ -44,6 +44,16 @@ def test_round_trip(spark):
         assert gzip.open(io.BytesIO(data)).read().count(b"WARC-Record-ID") == len(parts)
 
 
+def test_captures_of_one_page_are_told_apart(spark):
+    folder = scratch_path(spark, "warc-test")
+    packed(spark, f"{folder}/whole", [(1, "a"), (2, "b"), (3, "a"), (3, "only here"), (4, "a"), (4, "b")])
+    assert [r["records"] for r in warc.normalise_archives(spark, f"{folder}/whole", f"{folder}/single").collect()]
+    rows = sorted((r["record_id"][9:], r["refers_to"] or "", bytes(r["payload"]))
+                  for r in warc.read_archives(spark, f"{folder}/single").collect())
+    assert rows == [("1", "", b"a"), ("2", "", b"b"), ("3", "", b"only here"), ("3", "urn:page:1", b""),
+                    ("4", "urn:page:1", b""), ("4", "urn:page:2", b"")]
+
+
 def test_records_are_split_by_length_and_broken_archives_refused():
     record = b"WARC/1.0\r\nContent-Length: 6\r\n\r\n\r\n\r\nab\r\n\r\n"
     assert list(warc.split_records((record * 2).split(b"\r\n\r\n")[:-1])) == [record, record]
