@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curato.llm.bloom import BloomFilter
-from curato.llm.storage import stored
+from curato.llm.storage import numbered, stored
 from curato.llm.word_hashes import WordRuns
 
 MIN_WORDS = 20
@@ -84,15 +84,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Words are split at ASCII white space and compared unchanged.  Earlier means
     in a document with a smaller id (a null id comes first), or further ahead
-    in the same document; rows that share an id count as one place, so none of
-    them is cut for the other's sake.  Null and empty texts have no words, and
+    in the same document; rows that share an id, or have none, follow each other
+    in any order.  Null and empty texts have no words, and
     texts under ``min_words`` words are left alone.  Other columns are ignored.
     Returns the id, ``n_words``, ``repeats`` (first and last word of each
     maximal repeat, from zero) and ``kept`` (the other words joined by spaces).
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = numbered(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "row")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,20 +110,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, hashes, starts = [], [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)]
-            for row, text in enumerate(batch[1]):
+            for row, text in enumerate(batch[2]):
                 for first, runs, _, lowest in blocks(_words(text.as_py()), min_words):
                     at = np.flatnonzero(near_seeds(lowest, repeated_seeds.value))
                     distinct, earliest = np.unique(runs.hashes(min_words)[at], return_index=True)
                     hashes.append(distinct)
                     starts.append(first + at[earliest])
                     owners += [row] * len(distinct)
+            owners = pa.array(owners, type=pa.int64())
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(hashes).view(np.int64)), batch[0].take(pa.array(owners, type=pa.int64())),
-                pa.array(np.concatenate(starts))], names=["window", "id", "start"])
+                pa.array(np.concatenate(hashes).view(np.int64)), batch[0].take(owners), batch[1].take(owners),
+                pa.array(np.concatenate(starts))], names=["window", "id", "row", "start"])
 
-    earliest = texts.mapInArrow(extend, f"window long, id {id_type}, start long") \
-        .groupBy("window").agg(F.min(F.struct("id", "start")).alias("at")) \
-        .groupBy("at.id").agg(F.collect_list("at.start").alias("first"))
+    earliest = texts.select("id", "row", "text").mapInArrow(extend, f"window long, id {id_type}, row long, start long") \
+        .groupBy("window").agg(F.min(F.struct("id", "row", "start")).alias("at")) \
+        .groupBy("at.row").agg(F.collect_list("at.start").alias("first"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +148,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 pa.array(repeats, type=pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                 pa.array(kept, type=pa.string())], names=["id", "n_words", "repeats", "kept"])
 
-    return texts.join(earliest.withColumnRenamed("id", "at_id"), F.col("id").eqNullSafe(F.col("at_id")), "left") \
+    return texts.join(earliest, "row", "left") \
         .select("id", "text", "first") \
         .mapInArrow(cut, f"id {id_type}, n_words long, repeats array<struct<first:long,last:long>>, kept string") \
         .withColumnRenamed("id", id_column)

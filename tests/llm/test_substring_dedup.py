@@ -46,3 +46,12 @@ def test_null_ids_and_empty_table(documents):
     text = " ".join(map(str, range(25)))
     assert removed(documents([(None, text), (1, text)])) == {None: (25, 0, text), 1: (25, 25, "")}
     assert removed(documents([text]).limit(0)) == {}
+
+
+def test_rows_without_an_id_or_with_the_same_are_told_apart(documents):
+    passage = " ".join(map(str, range(25)))
+    longer = " ".join(f"x{i}" for i in range(40)) + " " + passage
+    for i in (None, 3):
+        rows = substring_dedup.remove_repeats(documents([(i, passage), (i, longer), (i, passage)])).collect()
+        assert sorted(r["n_words"] for r in rows) == [25, 25, 65]
+        assert sum(r["kept"].split().count("7") for r in rows) == 1 and sum(len(r["kept"].split()) for r in rows) == 65
