@@ -6,7 +6,9 @@ parent element pay for being treated differently.  The cheapest labelling is a
 minimum cut between "content" and "boilerplate", found exactly by maximum flow.
 
 The costs join two kinds of evidence.  Markup that says what a region is for
-(``article``, ``nav``, a class named ``comments``) has fixed log-odds.  How the
+(``article``, ``nav``, a class named ``comments``) has fixed log-odds.  Inside an
+article such a name may also be that of a topic (``<section id="discussion">``), so
+long prose without links outweighs it.  How the
 text looks (links, length, punctuation) has weights learnt from the pages whose
 markup does say so, and decides on pages whose markup says nothing.
 """
@@ -49,7 +51,13 @@ BOILERPLATE_NAMES = frozenset(
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 COMMENT_NAMES = frozenset("comment comments commentlist disqus discussion replies reply respond".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Regions besides 1 (content), 0 (unknown) and -1 (boilerplate): a part of the content whose name speaks against it,
+# and a heading there, which goes with the text around it.
+DOUBTFUL, DOUBTFUL_HEADING = 2, 3
+
 MARKUP = 4.0  # log-odds of what the markup says
+PROSE = 200  # characters without links that outweigh a name inside the content
 LOOKS = 2.0  # log-odds that the looks of a text reach at most
 FOLLOWING, SIBLINGS = 0.4, 0.8  # costs of treating neighbours differently
 SAMPLE_PAGES = 2000
@@ -72,6 +80,8 @@ class _Blocks(HTMLParser):
             parent = next(e for e in reversed(self.open) if e[0] in BLOCKS or not e[0])
             above = next((e for e in reversed(self.open) if e[4] < parent[4] and (e[0] in BLOCKS or not e[0])), parent)
             region = -1 if parent[2] else parent[1]
+            if region == DOUBTFUL and parent[0] in HEADINGS:
+                region = DOUBTFUL_HEADING
             self.blocks.append((text, region, above[4], self.linked / max(1, sum(map(len, self.parts)))))
         self.parts, self.linked = [], 0
 
@@ -102,14 +112,19 @@ class _Blocks(HTMLParser):
             values = dict(attrs)
             names = set(re.findall(r"[a-z]+", " ".join(
                 re.sub(r"(?<=[a-z])(?=[A-Z])", " ", values.get(k) or "") for k in ("class", "id", "role")).lower()))
-            comments = comments or bool(names & COMMENT_NAMES)
+            # A heading's id repeats its words, and does not tell what it is for.
+            names = names if tag not in HEADINGS else frozenset()
             hidden = hidden or "hidden" in values or values.get("aria-hidden") == "true" or \
                 "display:none" in (values.get("style") or "").replace(" ", "").lower()
         else:
             names = frozenset()
-        if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or tag == "header" and region <= 0:
+        inside = region in (1, DOUBTFUL)
+        comments = comments or not inside and tag != "main" and bool(names & COMMENT_NAMES)
+        if tag in BOILERPLATE_TAGS or tag == "header" and not inside:
             region = -1
-        elif tag in CONTENT_TAGS or names & CONTENT_NAMES and region == 0:
+        elif tag != "main" and names & (BOILERPLATE_NAMES | COMMENT_NAMES):
+            region = DOUBTFUL if inside or tag == "article" else -1
+        elif tag in CONTENT_TAGS and region != DOUBTFUL or names & CONTENT_NAMES and region == 0:
             region = 1
         self.count += 1
         self.links += tag == "a"
@@ -130,7 +145,7 @@ class _Blocks(HTMLParser):
 
 
 def text_blocks(html: str | None) -> list[tuple[str, int, int, float]]:
-    """Blocks in page order: text, region (1 content, -1 boilerplate, 0 unknown), group and share of linked text."""
+    """Blocks in page order: text, region (see ``DOUBTFUL``), group and share of linked text."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -197,7 +212,11 @@ def main_text(html: str | None, weights: np.ndarray = DEFAULT_WEIGHTS) -> str:
     blocks = text_blocks(html)
     if not blocks:
         return ""
-    lean = np.clip(looks(blocks) @ weights, -LOOKS, LOOKS) + MARKUP * np.array([b[1] for b in blocks])
+    regions = np.array([b[1] for b in blocks])
+    lean = np.clip(looks(blocks) @ weights, -LOOKS, LOOKS) + MARKUP * regions
+    prose = np.array([len(text) * (1 - linked) for text, _, _, linked in blocks])
+    lean = np.where(regions == DOUBTFUL, MARKUP * np.minimum(prose / PROSE - 1, 1), lean)
+    lean[regions == DOUBTFUL_HEADING] = 0
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
     for i, (_, _, group, _) in enumerate(blocks):
@@ -214,7 +233,7 @@ def learn_looks(pages: DataFrame, html_column: str = "html") -> np.ndarray:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(b[1], *x) for html in batch[0] if (blocks := text_blocks(html.as_py()))
-                    for b, x in zip(blocks, looks(blocks).tolist()) if b[1]]
+                    for b, x in zip(blocks, looks(blocks).tolist()) if abs(b[1]) == 1]
             yield pa.RecordBatch.from_arrays([pa.array(rows, type=pa.list_(pa.float64()))], names=["row"])
     rows = pages.select(html_column).mapInArrow(describe, "row array<double>").toArrow()["row"].to_pylist()
     weights = DEFAULT_WEIGHTS.copy()

@@ -25,6 +25,18 @@ def test_article_is_kept_and_the_rest_dropped():
         ["A <title>", "Lead text goes on", "Short.", "one", "two & three", "Last linked words"])
 
 
+def test_names_inside_an_article_do_not_outweigh_prose():
+    long = "This part of the paper goes on for quite a while, as parts of papers about such matters do. " * 4
+    parts = [f'<section id="{name}"><h2 id="{name}">{name}</h2><p>{long}</p><p>{long}</p></section>'
+             for name in ("discussion", "related-work", "methods")]
+    expected = "\n".join("\n".join((name, long.strip(), long.strip())) for name in ("discussion", "related-work", "methods"))
+    for start, end in (("<article>", "</article>"), ('<main class="content has-sidebar">', "</main>")):
+        body = start + parts[0] + parts[1] + PARTS["ad"] + parts[2] + PARTS["comments"] + end
+        assert page_text.main_text(page(body)) == expected
+    short = '<main class="content has-sidebar"><h1 id="share-prices">Shares</h1><p>They fell.</p></main>'
+    assert page_text.main_text(page(short)) == "Shares\nThey fell."
+
+
 def test_pages_without_telling_markup_are_judged_by_looks():
     long = "This is a sentence of the story that goes on for quite a while, as sentences in stories do. " * 3
     body = (f"<div><div><a href=/1>Home</a></div><div><a href=/2>Sport</a></div></div>"
