@@ -18,7 +18,7 @@ from curato.llm.mixing import SAMPLE_DOCUMENTS, mix_to_targets
 from curato.llm.page_text import extract_main_text
 from curato.llm.quality import SAMPLE_TEXTS, score_quality
 from curato.llm.simhash import near_duplicates
-from curato.llm.storage import hashed_sample
+from curato.llm.storage import hashed_sample, stored
 from curato.llm.substring_dedup import remove_repeats
 from curato.llm.url_rules import judge_urls
 
@@ -77,9 +77,13 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def mix_languages(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Rates at which documents enter a mix with the target shares of languages.
 
-    Letter frequencies are learnt from good documents whose language is known.
+    Letter frequencies are learnt from good documents whose language is known,
+    drawn from each language by itself, so that a rare one is not missed.
     """
-    known = trusted_texts(docs, labels, 20 * SAMPLE_DOCUMENTS).withColumn("domain", F.col("lang"))
+    good = docs.where(F.col("lang").isin(list(LANGUAGE_TARGETS)) & F.col("text").isNotNull()).select("doc_id", "lang") \
+        .join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    drawn = hashed_sample(stored(good, "good-documents"), SAMPLE_DOCUMENTS, "doc_id", by=F.col("lang")).distinct()
+    known = docs.join(F.broadcast(drawn), ["doc_id", "lang"], "left_semi").withColumn("domain", F.col("lang"))
     return mix_to_targets(docs, known, LANGUAGE_TARGETS, id_column)
 
 

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from curato.llm import mixing
+from curato.llm import mixing, queries
 
 # Made-up texts whose letters differ between domains.
 LETTERS = {"a": "abcdee", "b": "bcdffg", "c": "éñcdhh"}
@@ -57,6 +58,14 @@ def test_odd_texts_and_missing_domains(labelled, documents):
     assert len(mixing.mix_to_targets(docs, labelled.limit(0), {"a": 0.5, "b": 0.5}).collect()) == 4
 
 
+def test_a_rare_language_keeps_its_target(spark, monkeypatch):
+    monkeypatch.setattr(queries, "SAMPLE_DOCUMENTS", 10)
+    docs = spark.createDataFrame([(i, "été çà" if i == 7 else "the why", "fr" if i == 7 else "en") for i in range(4000)],
+                                 "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    assert set(queries.mix_languages(docs, labels).first()["membership"]) == {"en", "fr"}
+
+
 def test_plan_is_native(labelled, documents):
     plan = mixing.mix_to_targets(documents(["a b"]), labelled, {"a": 0.5, "b": 0.5})._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
