@@ -7,11 +7,10 @@ most between domains, which Spark's built-in functions do without Python.
 Each document then gets a rate, the expected number of its copies in the mix.
 The expected tokens of a domain are the sum over documents of rate * tokens *
 probability, and the rates are the non-negative least-squares fit of these totals
-to the targets.  They are found by projected gradient steps: all rates start at
-one, a step moves each along its own probabilities times what the domains lack,
-and rates below zero are set to zero.  Steps add up before the projection, so a
-document's rate follows from its probabilities and one sum per domain; a step is
-one aggregate over a narrow table, and only these sums reach the driver.
+to the targets.  A document's rate is one plus its probabilities times one
+multiplier per domain, or zero if that is negative.  Damped Newton steps find the
+multipliers at which the totals match; a step is one aggregate over a narrow
+table, and only these sums reach the driver.
 """
 
 from __future__ import annotations
