@@ -15,9 +15,11 @@ from curato.llm.decontamination import benchmark_passages
 from curato.llm.exact_dedup import exact_duplicates
 from curato.llm.language_id import learn_and_identify
 from curato.llm.mixing import SAMPLE_DOCUMENTS, mix_to_targets
+from curato.llm.packing import pack_documents
 from curato.llm.page_text import extract_main_text
 from curato.llm.quality import SAMPLE_TEXTS, score_quality
 from curato.llm.simhash import near_duplicates
+from curato.llm.source_divergence import source_divergence
 from curato.llm.storage import hashed_sample, stored
 from curato.llm.substring_dedup import remove_repeats
 from curato.llm.url_rules import judge_urls
@@ -112,3 +114,15 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a verbatim or edited copy of a benchmark item, with the passage."""
     return benchmark_passages(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training sequences that every document gives, each with a checksum of its tokens."""
+    return pack_documents(table(spark, source_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("long").alias("offset"))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(table(spark, source_dir, "documents"))
