@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ END_ID = 2
 TOKEN_BYTES = 4
 # Words whose tokens a task remembers, and the longest word worth remembering.
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 1 << 20, 64
+# Marks that are tokens of their own behind a letter or digit.
+ENDINGS = {b".", b",", b";", b":", b"!", b"?"}
 # Bytes of tokens handed over together.
 BATCH_BYTES = 1 << 25
 
@@ -31,8 +34,9 @@ BATCH_BYTES = 1 << 25
 class WordTokens(dict):
     """Token ids of words, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that split at white space and drop it: a text's tokens are
-    then those of its words.
+    For tokenizers that ignore case, split at white space and drop it, and split words
+    from punctuation: a text's tokens are then those of its words, and a word with a
+    capital or a mark behind it has those of its parts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -40,8 +44,15 @@ class WordTokens(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: bytes) -> bytes:
-        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        ids = np.array(found, dtype="<u4").tobytes()
+        if word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        elif word[-1:] in ENDINGS and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha():
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], dtype="<u4").tobytes()
+        else:
+            found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            ids = np.array(found, dtype="<u4").tobytes()
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -52,6 +63,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """Kept for the next tasks of the same Python worker, which meet mostly the same words."""
+    return WordTokens(Tokenizer.from_str(definition))
+
+
 def binary_lengths(tokens: int, longest: int) -> list[int]:
     """Lengths of a document's pieces: full ones first, then the binary digits of the rest."""
     rest = tokens % longest
@@ -77,7 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, max_tokens: in
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(Tokenizer.from_str(definition.value))
+        tokens = word_tokens(definition.value)
         for batch in batches:
             rows, starts, pieces, totals, held = [], [], [], [], 0
 
