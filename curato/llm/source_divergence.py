@@ -3,15 +3,15 @@
 Only terms that enough documents of a language hold are compared.  They are found
 by refining prefixes like an iceberg query: count the documents that hold a term
 with each short prefix, drop the prefixes below the threshold, double the length
-and count only terms whose shorter prefix is left.  A term can't be in more
+and go on with terms whose shorter prefix is left.  A term can't be in more
 documents than its prefixes, so none is lost, and the long tail of rare terms is
-never counted as a whole.  Terms shorter than the prefix length are complete.
+never shuffled.  Terms shorter than the prefix length are complete.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,12 +32,12 @@ SMOOTHING = 5
 UNIT = 1_000_000_000
 TOP_TERMS = 50
 # Bytes of the first prefixes.
-FIRST_PREFIX = 4
+FIRST_PREFIX = 8
 # Text that a task takes apart at once, and counted prefixes or terms that it holds before it hands them on.
 TEXT_BYTES_AT_ONCE = 1 << 22
 HELD_COUNTS = 1 << 20
 # Shares that are compared together in one task.
-BLOCK_SHARES = 1 << 21
+BLOCK_SHARES = 1 << 16
 # Terms are runs of letters and non-ASCII characters; A-Z are lower-cased, all else separates.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
@@ -52,65 +52,57 @@ class Survivors:
     def __init__(self, kept: DataFrame, column: str, count: int):
         self.filter = BloomFilter(kept.select(F.xxhash64("lang", column).alias("key")), "key", count)
 
-    def among(self, lang: str, values: set[bytes]) -> set[bytes]:
-        seed, values = xxhash.xxh64_intdigest(lang.encode("utf-8", "replace"), 42), list(values)
-        keys = np.fromiter((xxhash.xxh64_intdigest(v, seed) for v in values), dtype=np.uint64, count=len(values))
-        return {v for v, found in zip(values, self.filter.contains(keys).tolist()) if found}
+    def holds(self, lang: str, values: list[bytes]) -> np.ndarray:
+        seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "replace"), 42)
+        return self.filter.contains(np.fromiter((xxhash.xxh64_intdigest(v, seed) for v in values), np.uint64, len(values)))
 
 
-def _counted(groups: int, count: Callable[[pa.RecordBatch, dict], None]) -> Callable:
-    """A task that adds up what ``count`` finds in its batches: rows of group columns, value and number."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(docs: DataFrame, groups: list[str], collect: Callable[[list[bytes]], Iterable[bytes]],
+             keep: Callable[[str, list[bytes]], np.ndarray]) -> DataFrame:
+    """How often ``collect`` finds each value in the terms of a group's texts: (groups, value, n).
+
+    Each task adds up its own texts, and hands on only values that ``keep`` lets through.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = defaultdict(Counter)
 
-        def rows() -> pa.RecordBatch:
-            sizes = [len(c) for c in counts.values()]
-            columns = [pa.array(np.repeat(np.array([key[i] for key in counts], dtype=object), sizes), type=pa.string())
-                       for i in range(groups)]
-            return pa.RecordBatch.from_arrays([
-                *columns, pa.array([v for c in counts.values() for v in c], type=pa.binary()),
-                pa.array([n for c in counts.values() for n in c.values()], type=pa.int64())],
-                names=[*("lang", "source")[:groups], "value", "n"])
+        def kept_rows() -> Iterator[pa.RecordBatch]:
+            for key, counter in counts.items():
+                values = list(counter)
+                rows = pa.RecordBatch.from_arrays([
+                    *(pa.repeat(pa.scalar(k, type=pa.string()), len(values)) for k in key),
+                    pa.array(values, type=pa.binary()), pa.array(counter.values(), type=pa.int64())], names=[*groups, "value", "n"])
+                yield rows.filter(pa.array(keep(key[0], values)))
+            counts.clear()
 
         for batch in batches:
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch[batch.num_columns - 1]), 0).to_numpy(zero_copy_only=False))
-            begins = np.flatnonzero(np.diff(ends // TEXT_BYTES_AT_ONCE, prepend=-1))
-            for begin, size in zip(begins.tolist(), np.diff(begins, append=len(batch)).tolist()):
-                count(batch.slice(begin, size), counts)
-                if sum(map(len, counts.values())) > HELD_COUNTS:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-    return run
-
+            *keys, texts = batch.columns
+            ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // TEXT_BYTES_AT_ONCE
+            for *key, text, portion, following in zip(*(k.to_pylist() for k in keys), texts, ends, np.append(ends[1:], -1)):
+                counts[*key,].update(collect(terms_of(text.as_py())))
+                if portion != following and sum(map(len, counts.values())) > HELD_COUNTS:
+                    yield from kept_rows()
+        yield from kept_rows()
 
-def _bags(batch: pa.RecordBatch, collect: type) -> dict[str, list[tuple[int, list | set]]]:
-    """The terms of each row with any, by language (the first column; the text is the last)."""
-    bags = defaultdict(list)
-    for row, (lang, text) in enumerate(zip(batch[0].to_pylist(), batch[batch.num_columns - 1])):
-        bags[lang].append((row, collect(terms_of(text.as_py()))))
-    return bags
+    return docs.select(*groups, "text").mapInArrow(count, f"{' string, '.join(groups)} string, value binary, n long") \
+        .groupBy(*groups, "value").agg(F.sum("n").alias("n"))
 
 
 def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(lang, term) of every term that at least ``min_documents`` rows of a language hold."""
     context, length, live, complete = docs.sparkSession.sparkContext, FIRST_PREFIX, None, []
     while True:
-        def extend(batch: pa.RecordBatch, counts: dict, length: int = length, live=live) -> None:
-            for lang, bags in _bags(batch, set).items():
-                if live is None:
-                    for _, terms in bags:
-                        counts[lang,].update({t[:length] for t in terms})
-                    continue
-                short = length // 2
-                left = live.value.among(lang, {t[:short] for _, terms in bags for t in terms if len(t) >= short})
-                for _, terms in bags:
-                    counts[lang,].update({t[:length] for t in terms if t[:short] in left})
-
-        kept = stored(docs.select("lang", "text").mapInArrow(_counted(1, extend), "lang string, value binary, n long")
-                      .groupBy("lang", "value").agg(F.sum("n").alias("n"))
-                      .where(F.col("n") >= min_documents).select("lang", "value"), "frequent-prefixes")
-        # A prefix shorter than asked for is a whole term; shorter terms than the last prefixes are known already.
+        def extends_live(lang: str, values: list[bytes], short: int = length // 2, live=live) -> np.ndarray:
+            if live is None:
+                return np.ones(len(values), dtype=bool)
+            # Shorter terms were complete before, and no live prefix is shorter.
+            return np.array([len(v) >= short for v in values], dtype=bool) & live.value.holds(lang, [v[:short] for v in values])
+
+        def prefixes(terms: list[bytes], length: int = length) -> set[bytes]:
+            return {t[:length] for t in set(terms)}
+
+        kept = stored(_counted(docs, ["lang"], prefixes, extends_live).where(F.col("n") >= min_documents)
+                      .select("lang", "value"), "frequent-prefixes")
         complete.append(kept.where(F.octet_length("value") < length))
         cut = kept.where(F.octet_length("value") == length)
         open_prefixes = cut.count()
@@ -123,18 +115,8 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
 def term_counts(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """How often each source uses each kept term of its language: (lang, source, term, n)."""
     known = docs.sparkSession.sparkContext.broadcast(Survivors(kept, "term", kept.count()))
-
-    def count(batch: pa.RecordBatch, counts: dict) -> None:
-        sources = batch[1].to_pylist()
-        for lang, bags in _bags(batch, list).items():
-            left = known.value.among(lang, set().union(*(terms for _, terms in bags)))
-            for row, terms in bags:
-                counts[lang, sources[row]].update([t for t in terms if t in left])
-
-    return docs.select("lang", "source", "text") \
-        .mapInArrow(_counted(2, count), "lang string, source string, value binary, n long") \
-        .groupBy("lang", "source", F.col("value").alias("term")).agg(F.sum("n").alias("n")) \
-        .join(kept, ["lang", "term"], "left_semi")
+    return _counted(docs, ["lang", "source"], list, lambda lang, values: known.value.holds(lang, values)) \
+        .withColumnRenamed("value", "term").join(kept, ["lang", "term"], "left_semi")
 
 
 def share(count: str, total: str, terms: str) -> Column:

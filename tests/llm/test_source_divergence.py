@@ -43,6 +43,7 @@ def compared(spark, rows, least, top):
 def test_report_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK_SHARES", 40)
     monkeypatch.setattr(divergence, "HELD_COUNTS", 50)
+    monkeypatch.setattr(divergence, "FIRST_PREFIX", 2)
     monkeypatch.setattr(divergence, "TEXT_BYTES_AT_ONCE", 500)
     rng = random.Random(8)
     vocabulary = ["a", "The", "them", "themselves", "themselves", "É", "é", "naïve", "x" * 70, "x" * 70 + "y", "中文",
