@@ -92,16 +92,16 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     """(lang, term) of every term that at least ``min_documents`` rows of a language hold."""
     context, length, live, complete = docs.sparkSession.sparkContext, FIRST_PREFIX, None, []
     while True:
-        def extends_live(lang: str, values: list[bytes], short: int = length // 2, live=live) -> np.ndarray:
-            if live is None:
-                return np.ones(len(values), dtype=bool)
-            # Shorter terms were complete before, and no live prefix is shorter.
-            return np.array([len(v) >= short for v in values], dtype=bool) & live.value.holds(lang, [v[:short] for v in values])
+        # Terms shorter than the live prefixes were complete before.
+        short = 0 if live is None else length // 2
 
-        def prefixes(terms: list[bytes], length: int = length) -> set[bytes]:
-            return {t[:length] for t in set(terms)}
+        def prefixes(terms: list[bytes], short: int = short, length: int = length) -> set[bytes]:
+            return {t[:length] for t in set(terms) if len(t) >= short}
 
-        kept = stored(_counted(docs, ["lang"], prefixes, extends_live).where(F.col("n") >= min_documents)
+        def extend_live(lang: str, values: list[bytes], short: int = short, live=live) -> np.ndarray:
+            return live.value.holds(lang, [v[:short] for v in values]) if live else np.ones(len(values), dtype=bool)
+
+        kept = stored(_counted(docs, ["lang"], prefixes, extend_live).where(F.col("n") >= min_documents)
                       .select("lang", "value"), "frequent-prefixes")
         complete.append(kept.where(F.octet_length("value") < length))
         cut = kept.where(F.octet_length("value") == length)
