@@ -22,6 +22,8 @@ from curato.config import DEFAULT_AS_OF, DEFAULT_PREVIOUS
 from curato.plans import analytics as A
 from curato.plans import datasets as D
 from curato.plans import integrity as I
+from curato.plans import latency as Q
+from curato.plans import learners as L
 from curato.plans import reports as R
 from curato.plans import rules as K
 from curato.plans import runner as N
@@ -322,6 +324,43 @@ def certificates_while_unpublished(spark: SparkSession, source_dir: str) -> Data
     return A.certificates_while_unpublished(_ctx(spark, source_dir))
 
 
+def course_offline_time(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.course_offline_time(_ctx(spark, source_dir, as_of))
+
+
+def audit_cube(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.audit_cube(_ctx(spark, source_dir, as_of))
+
+
+def class_item_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.class_item_differences(_ctx(spark, source_dir).sources.assignments)
+
+
+# ---- learners ----
+
+def trail_completion_curve(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return L.trail_completion_curve(_ctx(spark, source_dir, as_of))
+
+
+def course_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.course_order(_ctx(spark, source_dir))
+
+
+def shared_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.shared_learners(_ctx(spark, source_dir))
+
+
+def learner_training_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.learner_training_time(_ctx(spark, source_dir))
+
+
+def latency_any_period(spark: SparkSession, source_dir: str, run_dir: str | None = None,
+                       periods: DataFrame | None = None) -> DataFrame:
+    """Add new days to the summaries in ``run_dir``; return the delays of the periods, by default the rolling last 28 days."""
+    summaries = Q.add_days(_ctx(spark, source_dir).sources.certificates, run_dir or scratch_path(spark, "latency"))
+    return Q.latency_of_periods(summaries, Q.rolling_periods(summaries) if periods is None else periods)
+
+
 # ---- runs that write ----
 
 def catalog_reports_run(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -354,6 +393,12 @@ def certificate_daily_counts(spark: SparkSession, source_dir: str, run_dir: str
     return S.read_daily_counts(spark, root)
 
 
+def certificate_hourly_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    root = run_dir or scratch_path(spark, "certificate-hourly")
+    S.start_hourly_counts(spark, _certificates(source_dir), root).awaitTermination()
+    return S.read_hourly_counts(spark, root)
+
+
 def late_certificate_quarantine(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
     root = run_dir or scratch_path(spark, "certificate-daily")
     S.start_daily_counts(spark, _certificates(source_dir), root).awaitTermination()

@@ -7,6 +7,8 @@ tenth of all channels is spread over many tasks in the first level.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from curato.functions.text import (
     utc_date,
 )
 from curato.operators.graph import connected_components
+from curato.operators.intervals import merged_intervals
 from curato.operators.joins import distinct_keys, left_join_small_left
 from curato.operators.similarity import edit_distance_pairs, jaccard_pairs
 from curato.plans import datasets as D
@@ -69,7 +72,7 @@ def _shared_items(ctx: CatalogContext, rows: DataFrame) -> DataFrame:
     return pairs.join(workspace_items, "content_id", "left_anti")
 
 
-def _trail_courses(ctx: CatalogContext) -> DataFrame:
+def trail_courses(ctx: CatalogContext) -> DataFrame:
     """(trail_id, course_id, shared_items) of owned trails and courses that share teaching content."""
     trails = _shared_items(ctx, D.scoped_trail_rows(ctx)).withColumnRenamed("channel_id", "trail_id")
     courses = _shared_items(ctx, D.scoped_course_rows(ctx)).withColumnRenamed("channel_id", "course_id")
@@ -79,7 +82,7 @@ def _trail_courses(ctx: CatalogContext) -> DataFrame:
 
 def trail_course_links(ctx: CatalogContext) -> DataFrame:
     """Owned trail x owned course pairs sharing teaching content, with the number of shared items."""
-    links = _trail_courses(ctx)
+    links = trail_courses(ctx)
     linked = links.select(F.col("trail_id").alias("channel_id")).unionByName(
         links.select(F.col("course_id").alias("channel_id"))).distinct()
     labels = D.channel_label(ctx.sources.assignments.join(linked, "channel_id", "left_semi"))
@@ -218,7 +221,7 @@ def certificate_latency_quantiles(certificates: DataFrame, accuracy: int = 10_00
                       F.col("q")[2].alias("p99_seconds"))
 
 
-def _teaching_memberships(ctx: CatalogContext) -> DataFrame:
+def teaching_memberships(ctx: CatalogContext) -> DataFrame:
     """(channel_id, content_id) of owned courses holding non-blank, non-workspace content."""
     courses = D.owned_course_ids(ctx)
     held = ctx.sources.assignments.select("channel_id", "content_id").join(courses, "channel_id", "left_semi")
@@ -228,7 +231,7 @@ def _teaching_memberships(ctx: CatalogContext) -> DataFrame:
 def content_share_components(ctx: CatalogContext) -> DataFrame:
     """Clusters of owned courses connected through teaching content they share."""
     nodes = D.owned_course_ids(ctx).select(F.col("channel_id").alias("node"))
-    links = _teaching_memberships(ctx).select(F.col("channel_id").alias("node"),
+    links = teaching_memberships(ctx).select(F.col("channel_id").alias("node"),
                                                F.col("content_id").alias("item"))
     comp = connected_components(nodes, links)
     return comp.select(F.col("node").alias("channel_id"), "component_id",
@@ -367,16 +370,26 @@ def trail_learner_progress(ctx: CatalogContext) -> DataFrame:
 
     Learners without a certificate for any of a trail's courses are left out.
     """
-    links = _trail_courses(ctx).select("trail_id", "course_id")
+    return trail_progress(ctx, ctx.sources.certificates).select(
+        "trail_id", "user_external_id", "courses", "courses_certified", utc_date("completed_at").alias("completed_on"))
+
+
+def trail_progress(ctx: CatalogContext, certificates: DataFrame) -> DataFrame:
+    """Per owned trail and learner: courses, those certified, and when the first and the last one were."""
+    links = trail_courses(ctx).select("trail_id", "course_id")
     sizes = links.groupBy("trail_id").agg(F.count(F.lit(1)).alias("courses"))
-    earned = ctx.sources.certificates.where(F.col("user_external_id").isNotNull()) \
+    earned = certificates.where(F.col("user_external_id").isNotNull()) \
         .groupBy(F.col("channel_id").alias("course_id"), "user_external_id").agg(F.min("issued_at").alias("earned_at"))
     progress = earned.join(links.join(sizes, "trail_id"), "course_id").groupBy("trail_id", "user_external_id").agg(
         F.max("courses").alias("courses"), F.count(F.lit(1)).alias("courses_certified"),
-        F.max("earned_at").alias("last_earned_at"))
+        F.min("earned_at").alias("started_at"), F.max("earned_at").alias("last_earned_at"))
     complete = F.col("courses_certified") == F.col("courses")
-    return progress.select("trail_id", "user_external_id", "courses", "courses_certified",
-                           F.when(complete, utc_date("last_earned_at")).alias("completed_on"))
+    return progress.withColumn("completed_at", F.when(complete, F.col("last_earned_at"))).drop("last_earned_at")
+
+
+def _midnight(day: str | Column) -> Column:
+    """The start of a date in UTC."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * 86_400_000_000)
 
 
 def _offline_times(changes: DataFrame, last_month: Column) -> DataFrame:
@@ -395,15 +408,20 @@ def _offline_times(changes: DataFrame, last_month: Column) -> DataFrame:
     first, last = F.add_months("month", 1), F.coalesce("next_month", last_month)
     carried = at_end.withColumn("next_month", F.lead("month").over(by_month)).where("off").select(
         "content_id", F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).alias("month"))
-    month_start = F.timestamp_micros(F.unix_date("month").cast("long") * 86_400_000_000)
     states = changes.unionByName(carried.select(
-        "content_id", month_start.alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
+        "content_id", _midnight("month").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
         F.lit(True).alias("off"), "month"))
     in_order = Window.partitionBy("content_id", "month").orderBy("changed_at", "change_id")
     return states.withColumn("until", F.lead("changed_at").over(in_order)).where("off").select(
         "content_id", "month", F.col("changed_at").alias("since"), "until")
 
 
+def _course_items(ctx: CatalogContext) -> DataFrame:
+    """(channel_id, content_id) of everything that owned courses hold today."""
+    return ctx.sources.assignments.select("channel_id", "content_id") \
+        .join(D.owned_course_ids(ctx), "channel_id", "left_semi").distinct()
+
+
 def certificates_while_unpublished(ctx: CatalogContext) -> DataFrame:
     """Certificates that owned courses issued while one of their items was offline, per course and item.
 
@@ -413,8 +431,7 @@ def certificates_while_unpublished(ctx: CatalogContext) -> DataFrame:
     issued = ctx.sources.certificates.select(
         "channel_id", "certificate_id", "user_external_id", "issued_at",
         F.trunc(utc_date("issued_at"), "month").alias("month"))
-    held = ctx.sources.assignments.select("channel_id", "content_id") \
-        .join(D.owned_course_ids(ctx), "channel_id", "left_semi").distinct()
+    held = _course_items(ctx)
     offline = _offline_times(ctx.sources.publication_changes, issued.agg(F.max("month")).scalar())
     meanwhile = (F.col("issued_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("issued_at") < F.col("until")))
     return issued.join(held.join(offline, "content_id"), ["channel_id", "month"]).where(meanwhile) \
@@ -422,3 +439,35 @@ def certificates_while_unpublished(ctx: CatalogContext) -> DataFrame:
             F.count_distinct("certificate_id").alias("certificates"),
             F.count_distinct("user_external_id").alias("learners"),
             F.min("issued_at").alias("first_issued_at"), F.max("issued_at").alias("last_issued_at"))
+
+
+def course_offline_time(ctx: CatalogContext) -> DataFrame:
+    """Per owned course: how often and how long at least one of its items was offline, up to the audit date.
+
+    Time with several items offline counts once.  Stretches are merged within
+    months first, so a course with very many changes is spread over tasks.
+    """
+    end, last_day = _midnight(F.lit(ctx.as_of)), ctx.as_of - dt.timedelta(days=1)
+    changes = ctx.sources.publication_changes.where(F.col("changed_at") < end)
+    month_end = F.least(_midnight(F.add_months("month", 1)), end)
+    offline = _offline_times(changes, F.lit(last_day.replace(day=1))) \
+        .select("content_id", "month", "since", F.coalesce("until", month_end).alias("until")).where("since < until")
+    of_courses = _course_items(ctx).join(offline, "content_id").select("channel_id", "month", "since", "until").distinct()
+    stretches = merged_intervals(merged_intervals(of_courses, ["channel_id", "month"]), ["channel_id"])
+    micros, hour = F.unix_micros("until") - F.unix_micros("since"), 3_600_000_000.0
+    totals = stretches.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("periods"), (F.sum(micros) / hour).alias("offline_hours"),
+        (F.max(micros) / hour).alias("longest_hours"), F.bool_or(F.col("until") == end).alias("offline_now"))
+    return D.owned_course_ids(ctx).join(totals, "channel_id", "left").na.fill(0).na.fill(False)
+
+
+def audit_cube(ctx: CatalogContext) -> DataFrame:
+    """Owned courses, and those with a curation issue, by creator, type and month of creation with every subtotal."""
+    issue = F.greatest(*CREATOR_ISSUE_CHECKS) > 0
+    courses = K.audit_columns(ctx).select("creator_id", "channel_type", F.trunc("created_on", "month").alias("created_month"),
+                                          issue.alias("issue"))
+    levels = {"by_creator": "creator_id", "by_type": "channel_type", "by_month": "created_month"}
+    cube = courses.cube(*levels.values()).agg(
+        *[(F.grouping(column) == 0).alias(name) for name, column in levels.items()],
+        F.count(F.lit(1)).alias("courses"), F.count_if("issue").alias("courses_with_issue"))
+    return cube.select(*levels, *levels.values(), "courses", "courses_with_issue")

@@ -266,3 +266,23 @@ def missing_value_profile(src: CatalogSources) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def class_item_differences(assignments: DataFrame) -> DataFrame:
+    """Per class and master course: items that the class lacks, and those it has beyond its master.
+
+    Both lists are null when the master has no rows.
+    """
+    master_id = F.rtrim("master_course_external_id")
+    classes = assignments.select("channel_id", master_id.alias("master_id")) \
+        .where(~F.col("master_id").isin("", "NULL")).distinct()
+    number = F.rtrim(F.replace("channel_external_id", F.lit("'"), F.lit("")))
+    of_master = assignments.select(number.alias("master_id"), "content_id").distinct().join(classes, "master_id")
+    of_class = assignments.select("channel_id", "content_id").distinct().join(classes, "channel_id")
+    items = of_master.withColumn("source", F.lit("master")).unionByName(of_class.withColumn("source", F.lit("class"))) \
+        .groupBy("channel_id", "master_id", "content_id").agg(
+            F.bool_or(F.col("source") == "master").alias("in_master"), F.bool_or(F.col("source") == "class").alias("in_class"))
+    lists = [F.array_sort(F.collect_list(F.when(~F.col(lacks), F.col("content_id")))).alias(name)
+             for name, lacks in (("missing", "in_class"), ("extra", "in_master"))]
+    found = items.groupBy("channel_id", "master_id").agg(*lists, F.bool_or("in_master").alias("known"))
+    return found.select("channel_id", "master_id", *[F.when(F.col("known"), F.col(c)).alias(c) for c in ("missing", "extra")])

@@ -686,3 +686,102 @@ AUDIT_RUN_CHANGES_SQL = "WITH earlier AS (" + CURATION_AUDIT_MERGE_SQL.replace(A
 SELECT channel_id, check_name, b.flag AS value_before, a.flag AS value_after
 FROM {_CHECKS_BY_ROW.format("earlier")} b FULL JOIN {_CHECKS_BY_ROW.format("later")} a USING (channel_id, check_name)
 WHERE b.flag IS DISTINCT FROM a.flag"""
+
+# ---- offline time, learners and classes ----
+
+CERTIFICATE_HOURLY_STREAM_SQL = """
+SELECT channel_id, CAST(date_trunc('hour', issued_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS hour_start,
+       count(DISTINCT certificate_id) AS certificates
+FROM certificates
+WHERE loaded_at - issued_at <= INTERVAL 48 HOURS
+  AND date_trunc('hour', issued_at) + INTERVAL 49 HOURS <= (SELECT max(issued_at) FROM certificates)
+GROUP BY ALL"""
+
+COURSE_OFFLINE_TIME_SQL = _with(*PROFILES_BASE) + f""",
+states AS (
+  SELECT content_id, changed_at AT TIME ZONE 'UTC' AS since, is_published, change_id,
+         lead(changed_at AT TIME ZONE 'UTC', 1, CAST({AS_OF} AS TIMESTAMP))
+           OVER (PARTITION BY content_id ORDER BY changed_at, change_id) AS until
+  FROM publication_changes WHERE changed_at AT TIME ZONE 'UTC' < CAST({AS_OF} AS TIMESTAMP)),
+offline AS (
+  SELECT DISTINCT a.channel_id, s.since, s.until
+  FROM assignments a JOIN course_profiles p ON p.channel_id = a.channel_id
+  JOIN states s ON s.content_id = a.content_id AND s.is_published = 'false' AND s.since < s.until),
+begun AS (
+  SELECT *, coalesce(since > max(until) OVER (PARTITION BY channel_id ORDER BY since, until
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins FROM offline),
+numbered AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY channel_id ORDER BY since, until
+            ROWS UNBOUNDED PRECEDING) AS stretch FROM begun),
+stretches AS (
+  SELECT channel_id, max(until) AS until, epoch_us(max(until)) - epoch_us(min(since)) AS micros
+  FROM numbered GROUP BY channel_id, stretch)
+SELECT p.channel_id, count(s.micros) AS periods, coalesce(sum(s.micros), 0) / 3.6e9 AS offline_hours,
+       coalesce(max(s.micros), 0) / 3.6e9 AS longest_hours,
+       coalesce(bool_or(s.until = CAST({AS_OF} AS TIMESTAMP)), false) AS offline_now
+FROM course_profiles p LEFT JOIN stretches s ON s.channel_id = p.channel_id GROUP BY p.channel_id"""
+
+TRAIL_COMPLETION_CURVE_SQL = "WITH links AS (" + TRAIL_COURSE_LINKS_SQL + f"""),
+sizes AS (SELECT trail_id, count(*) AS courses FROM links GROUP BY trail_id),
+earned AS (SELECT channel_id, user_external_id, CAST(min(issued_at) AT TIME ZONE 'UTC' AS DATE) AS earned_on
+           FROM certificates
+           WHERE user_external_id IS NOT NULL AND CAST(issued_at AT TIME ZONE 'UTC' AS DATE) < {AS_OF} GROUP BY ALL),
+times AS (
+  SELECT l.trail_id, count(*) = s.courses AS done,
+         CASE WHEN count(*) = s.courses THEN max(e.earned_on) ELSE {AS_OF} END - min(e.earned_on) AS days
+  FROM links l JOIN sizes s ON s.trail_id = l.trail_id JOIN earned e ON e.channel_id = l.course_id
+  GROUP BY l.trail_id, e.user_external_id, s.courses),
+steps AS (
+  SELECT trail_id, days, count(*) AS completed,
+         (SELECT count(*) FROM times o WHERE o.trail_id = t.trail_id AND o.days >= t.days) AS at_risk
+  FROM times t WHERE done GROUP BY trail_id, days)
+SELECT trail_id, CAST(days AS INT) AS days, completed, at_risk,
+       1 - (SELECT product(1 - o.completed / o.at_risk) FROM steps o
+            WHERE o.trail_id = s.trail_id AND o.days <= s.days) AS share_done
+FROM steps s"""
+
+AUDIT_CUBE_SQL = _with(*AUDIT_BASE) + _FLAGS_CTE + """,
+courses AS (
+  SELECT p.creator_id, p.channel_type, CAST(date_trunc('month', p.created_on) AS DATE) AS created_month,
+         bad_description + bad_duration + missing_cover + duplicate_name + stale_test_course + no_library_content
+           + has_unpublished_content > 0 AS issue
+  FROM flags f JOIN course_profiles p ON p.channel_id = f.channel_id)
+SELECT grouping(creator_id) = 0 AS by_creator, grouping(channel_type) = 0 AS by_type, grouping(created_month) = 0 AS by_month,
+       creator_id, channel_type, created_month, count(*) AS courses, count(*) FILTER (issue) AS courses_with_issue
+FROM courses GROUP BY CUBE (creator_id, channel_type, created_month)"""
+
+COURSE_ORDER_SQL = "WITH links AS (" + TRAIL_COURSE_LINKS_SQL + """),
+earned AS (SELECT channel_id, user_external_id, min(issued_at) AS at FROM certificates
+           WHERE user_external_id IS NOT NULL GROUP BY ALL),
+taken AS (SELECT l.trail_id, l.course_id, e.user_external_id, e.at FROM links l JOIN earned e ON e.channel_id = l.course_id),
+leads AS (
+  SELECT a.trail_id, a.course_id, b.course_id AS other_id, count(*) FILTER (a.at < b.at) - count(*) FILTER (a.at > b.at) AS lead
+  FROM taken a JOIN taken b ON b.trail_id = a.trail_id AND b.user_external_id = a.user_external_id AND b.course_id <> a.course_id
+  GROUP BY ALL),
+places AS (
+  SELECT l.trail_id, l.course_id,
+         (SELECT count(*) FROM taken t WHERE t.trail_id = l.trail_id AND t.course_id = l.course_id) AS learners,
+         (SELECT count(*) FROM leads d WHERE d.trail_id = l.trail_id AND d.course_id = l.course_id AND d.lead > 0) AS goes_before,
+         (SELECT count(*) FROM leads d WHERE d.trail_id = l.trail_id AND d.course_id = l.course_id AND d.lead < 0) AS goes_after
+  FROM links l)
+SELECT *, rank() OVER (PARTITION BY trail_id ORDER BY goes_before - goes_after DESC) AS position FROM places"""
+
+LEARNER_TRAINING_TIME_SQL = """
+WITH taken AS (SELECT DISTINCT user_external_id, CAST(year(issued_at AT TIME ZONE 'UTC') AS INT) AS year, channel_id
+               FROM certificates WHERE user_external_id IS NOT NULL),
+timed AS (SELECT t.*, CASE WHEN regexp_full_match(trim(c.duration, ' '), '[0-9]{2}:[0-5][0-9]') THEN trim(c.duration, ' ') END AS d
+          FROM taken t LEFT JOIN channels c ON c.channel_id = t.channel_id)
+SELECT user_external_id, year, count(*) AS courses,
+       CAST(coalesce(sum(CAST(d[1:2] AS BIGINT) * 60 + CAST(d[4:5] AS BIGINT)), 0) AS BIGINT) AS minutes,
+       count(*) FILTER (d IS NULL) AS courses_without_duration
+FROM timed GROUP BY user_external_id, year"""
+
+CLASS_ITEM_DIFFERENCES_SQL = """
+WITH classes AS (SELECT DISTINCT channel_id, rtrim(master_course_external_id, ' ') AS master_id FROM assignments
+                 WHERE rtrim(master_course_external_id, ' ') NOT IN ('', 'NULL')),
+own AS (SELECT channel_id, list(DISTINCT content_id) AS items FROM assignments GROUP BY channel_id),
+masters AS (SELECT rtrim(replace(channel_external_id, '''', ''), ' ') AS master_id, list(DISTINCT content_id) AS items
+            FROM assignments GROUP BY 1)
+SELECT c.channel_id, c.master_id, CASE WHEN m.items IS NOT NULL THEN list_sort(list_filter(m.items, lambda i: NOT list_contains(o.items, i))) END AS missing,
+       CASE WHEN m.items IS NOT NULL THEN list_sort(list_filter(o.items, lambda i: NOT list_contains(m.items, i))) END AS extra
+FROM classes c JOIN own o ON o.channel_id = c.channel_id LEFT JOIN masters m ON m.master_id = c.master_id"""

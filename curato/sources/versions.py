@@ -32,6 +32,14 @@ def _newest(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
     return None if newest is None else tuple(newest)
 
 
+def complete_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of all complete versions, oldest first, for tables whose versions add to each other."""
+    if _newest(spark, table_dir) is None:
+        return []
+    log = spark.read.schema(LOG).parquet(os.path.join(table_dir, "_log")).orderBy("version")
+    return [os.path.join(table_dir, row["folder"]) for row in log.collect()]
+
+
 def newest_folder(spark: SparkSession, table_dir: str) -> str | None:
     """Where the newest complete version is, if there is one."""
     newest = _newest(spark, table_dir)

@@ -45,6 +45,7 @@ ACCEPTED = T.StructType([*CERTIFICATES.fields, T.StructField("issue_day", T.Date
                          T.StructField("issue_month", T.DateType()), T.StructField("epoch", T.LongType())])
 ARRIVED = T.StructType([*CERTIFICATES.fields, T.StructField("epoch", T.LongType())])
 DAILY_COUNTS = "channel_id string, issue_day date, certificates long, learners long, epoch long"
+HOURLY_COUNTS = "channel_id string, hour_start timestamp, certificates long"
 TOTALS = ("channel_id string, certificates long, learners long, first_issued_at timestamp,"
           " last_issued_at timestamp, last_loaded_at timestamp, epoch long")
 
@@ -180,6 +181,31 @@ def start_totals(spark: SparkSession, location: str, root: str, files_per_trigge
     return writer.start()
 
 
+def start_hourly_counts(spark: SparkSession, location: str, root: str, late_after_hours: int = LATE_AFTER_HOURS,
+                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Publish each channel's certificates per UTC hour of issue, once the hour can't change any more.
+
+    Records arrive in the order in which they were loaded and count up to
+    ``late_after_hours`` after issue.  So when the latest issue is that long after an
+    hour's end, the hour is complete: the watermark passes it, its counts are added to
+    ``root/hourly`` for good, and the state of the hour and of its certificates is dropped.
+    """
+    records = read_certificate_stream(spark, location, files_per_trigger) \
+        .withWatermark("issued_at", f"{late_after_hours} hours")
+    once = records.where(~is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)) \
+        .dropDuplicatesWithinWatermark(["certificate_id"])
+    hours = once.groupBy("channel_id", F.window("issued_at", "1 hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("certificates"))
+    writer = hours.select("channel_id", F.col("hour.start").alias("hour_start"), "certificates").writeStream \
+        .format("parquet").outputMode("append").option("checkpointLocation", os.path.join(root, "checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(os.path.join(root, "hourly"))
+
+
+def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(HOURLY_COUNTS).parquet(os.path.join(root, "hourly"))
+
+
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Certificates and learners per channel and issue day: the sum of all increments."""
     increments = spark.read.schema(DAILY_COUNTS).parquet(os.path.join(root, "daily_counts")) \
