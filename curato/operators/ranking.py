@@ -21,6 +21,7 @@ uniform spread (GUIDs) a hot group's rows spread over many buckets.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,12 +52,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return best.select(*out_cols)
 
 
+def common_prefix(df: DataFrame, value: str) -> str:
+    """What all values begin with: it tells no two apart, so a prefix that spreads them has to be longer."""
+    return os.path.commonprefix([v or "" for v in df.agg(F.min(value), F.max(value)).first()])
+
+
 def rank_desc(df: DataFrame, group: str, value: str, name: str, bucket_chars: int = 2) -> DataFrame:
     """Add ``name``: 1-based position of each row within ``group``, by ``value`` descending.
 
     Rows with an equal value take consecutive positions in an arbitrary order.
     ``bucket_chars`` is the length of the value prefix used to spread a large
-    group; rows with a null value come last.
+    group (see ``common_prefix``); rows with a null value come last.
     """
     bucket = F.substring(F.col(value), 1, bucket_chars)
     with_bucket = df.withColumn("__bucket", bucket)

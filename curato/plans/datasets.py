@@ -28,7 +28,7 @@ from curato.functions.text import (
     strip_single_quotes,
 )
 from curato.operators.joins import distinct_keys, left_join_small_left
-from curato.operators.ranking import first_per_key, rank_desc
+from curato.operators.ranking import common_prefix, first_per_key, rank_desc
 from curato.plans.context import CatalogContext
 
 ASSIGNMENT_COLUMNS = [
@@ -232,7 +232,8 @@ def content_reuse(ctx: CatalogContext) -> DataFrame:
     def build():
         p = course_profiles(ctx).select("channel_id", F.col("channel_name").alias("course_name"))
         placed = course_placements(ctx).select("content_id", "channel_id").join(p, "channel_id", "inner")
-        return rank_desc(placed, "content_id", "channel_id", "reuse_rank").select(
+        bucket_chars = len(common_prefix(ctx.sources.channels, "channel_id")) + 2
+        return rank_desc(placed, "content_id", "channel_id", "reuse_rank", bucket_chars).select(
             "content_id", "channel_id", "course_name", "reuse_rank")
     return ctx.memo("content_reuse", build)
 

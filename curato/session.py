@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects.  Adaptive execution re-plans joins at run time
 # (runtime broadcast of small sides, skew splitting of hot join keys, partition
-# coalescing); the UTC time zone keeps dates of timestamps stable.
+# coalescing); the UTC time zone keeps dates of timestamps stable; streams keep
+# their state on disk instead of in the executors' memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -10,12 +10,14 @@ derived tables current:
 * ``start_totals``: keeps per-channel totals (distinct certificates and
   learners, first/last issue, last load), late records included.
 
-A batch adds to the tables only what is new.  Anti joins with the keys stored
-by earlier batches find the certificates and learners not seen before, and the
-batch's own counts of these are stored as its increments; readers add up the
-increments.  So a repeated delivery - in the same batch or any later one -
-counts once, and the result does not depend on how records are split into
-batches.
+A batch adds to the tables only what is new: its own counts of certificates and
+learners not seen before are stored as its increments, and readers add these up.  So
+a repeated delivery - in the same batch or any later one - counts once, and the
+result does not depend on how records are split into batches.  What was seen before
+the daily counts know from the stored records of the months that a batch touches, and
+the totals from the stream's state store, where a batch looks up its own keys only.
+Every ``MERGE_EVERY`` batches earlier increments are merged, so that reads don't grow
+with the number of batches.
 
 Exactly-once without a transactional table format: every batch writes to
 folders named after its epoch (``epoch=<id>``) and compares itself only with
@@ -27,6 +29,7 @@ folder lets a stopped query resume where it left off.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curato.functions.text import utc_date
 from curato.sources.schemas import CERTIFICATES
-from curato.sources.versions import replace_table
+from curato.sources.versions import read_newest, replace_table
 
 # A record is late when it was loaded more than this many hours after issue.
 LATE_AFTER_HOURS = 48
@@ -43,12 +46,14 @@ LATE_AFTER_HOURS = 48
 # Stored tables.  Readers declare these schemas, so a table whose batches were all empty reads as empty.
 ACCEPTED = T.StructType([*CERTIFICATES.fields, T.StructField("issue_day", T.DateType()),
                          T.StructField("issue_month", T.DateType()), T.StructField("epoch", T.LongType())])
-ARRIVED = T.StructType([*CERTIFICATES.fields, T.StructField("epoch", T.LongType())])
 DAILY_COUNTS = "channel_id string, issue_day date, certificates long, learners long, epoch long"
 HOURLY_COUNTS = "channel_id string, hour_start timestamp, certificates long"
 TOTALS = ("channel_id string, certificates long, learners long, first_issued_at timestamp,"
           " last_issued_at timestamp, last_loaded_at timestamp, epoch long")
 
+# Batches between two merges of increments.
+MERGE_EVERY = 20
+
 # Tasks that write the records of one month in a batch.
 MONTH_PARTS = 8
 
@@ -98,6 +103,23 @@ def _increments(batch: DataFrame, stored: DataFrame, group: list[str]) -> DataFr
         .groupBy(*group).agg(F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"))
 
 
+def _stored_increments(spark: SparkSession, root: str, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """Merged increments and those of later epochs, each row of an epoch once."""
+    increments = spark.read.schema(schema).parquet(os.path.join(root, table)).dropDuplicates(["epoch", *keys])
+    merged = read_newest(spark, os.path.join(root, f"{table}_merged"))
+    if merged is None:
+        return increments
+    through = merged.agg(F.max("epoch")).first()[0]
+    return merged if through is None else increments.where(F.col("epoch") > through).unionByName(merged)
+
+
+def _merge_increments(spark: SparkSession, root: str, table: str, epoch: int,
+                      read: Callable[[SparkSession, str], DataFrame]) -> None:
+    """Now and then, store what readers get from all epochs before ``epoch``, which no replay can change any more."""
+    if epoch and epoch % MERGE_EVERY == 0:
+        replace_table(read(spark, root).withColumn("epoch", F.lit(epoch - 1).cast("long")), os.path.join(root, f"{table}_merged"))
+
+
 def daily_counts_of(records: DataFrame) -> DataFrame:
     """Per (channel, issue day): distinct certificates and distinct non-null learners."""
     return records.groupBy("channel_id", "issue_day").agg(
@@ -105,16 +127,6 @@ def daily_counts_of(records: DataFrame) -> DataFrame:
         F.count_distinct("user_external_id").alias("learners"))
 
 
-def totals_of(records: DataFrame) -> DataFrame:
-    """Per channel: distinct certificates and learners, first/last issue and last load."""
-    return records.groupBy("channel_id").agg(
-        F.count_distinct("certificate_id").alias("certificates"),
-        F.count_distinct("user_external_id").alias("learners"),
-        F.min("issued_at").alias("first_issued_at"),
-        F.max("issued_at").alias("last_issued_at"),
-        F.max("loaded_at").alias("last_loaded_at"))
-
-
 def start_daily_counts(spark: SparkSession, location: str, root: str,
                        late_after_hours: float = LATE_AFTER_HOURS, files_per_trigger: int = 1,
                        available_now: bool = True) -> StreamingQuery:
@@ -129,6 +141,7 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
     counts = os.path.join(root, "daily_counts")
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        _merge_increments(spark, root, "daily_counts", epoch, read_daily_counts)
         batch = batch.dropDuplicates(["certificate_id"]) \
             .withColumn("issue_day", utc_date(F.col("issued_at"))) \
             .withColumn("issue_month", F.trunc("issue_day", "month")).persist()
@@ -156,27 +169,24 @@ def start_totals(spark: SparkSession, location: str, root: str, files_per_trigge
                  available_now: bool = True) -> StreamingQuery:
     """Start the per-channel totals pipeline; its tables live under ``root``.
 
-    ``root/arrived`` holds every record by epoch, ``root/totals`` each
-    epoch's increments for the channels it touched.
+    ``root/totals`` holds each epoch's increments for the channels it touched.  The
+    state store keeps the keys of all certificates and learners, as late as their
+    copies may come.
     """
-    arrived = os.path.join(root, "arrived")
-    totals = os.path.join(root, "totals")
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.dropDuplicates(["certificate_id"]).persist()
-        try:
-            _write_epoch(batch, arrived, epoch)
-            stored = spark.read.schema(ARRIVED).parquet(arrived).where(F.col("epoch") < epoch)
-            times = batch.groupBy("channel_id").agg(
-                F.min("issued_at").alias("first_issued_at"), F.max("issued_at").alias("last_issued_at"),
-                F.max("loaded_at").alias("last_loaded_at"))
-            new = _increments(batch, stored, ["channel_id"])
-            _write_epoch(times.join(new, "channel_id", "left").na.fill(0), totals, epoch)
-        finally:
-            batch.unpersist()
-
-    writer = read_certificate_stream(spark, location, files_per_trigger).writeStream \
-        .foreachBatch(sink).option("checkpointLocation", os.path.join(root, "checkpoint"))
+    def sink(fresh: DataFrame, epoch: int) -> None:
+        _merge_increments(spark, root, "totals", epoch, read_totals)
+        _write_epoch(fresh.groupBy("channel_id").agg(
+            F.count_if(F.col("kind") == "certificate").alias("certificates"),
+            F.count_if(F.col("kind") == "learner").alias("learners"),
+            F.min("issued_at").alias("first_issued_at"), F.max("issued_at").alias("last_issued_at"),
+            F.max("loaded_at").alias("last_loaded_at")), os.path.join(root, "totals"), epoch)
+
+    keys = F.array(F.struct(F.lit("certificate").alias("kind"), F.col("certificate_id").cast("string").alias("key")),
+                   F.struct(F.lit("learner").alias("kind"), F.col("user_external_id").alias("key")))
+    fresh = read_certificate_stream(spark, location, files_per_trigger) \
+        .select("channel_id", "issued_at", "loaded_at", F.inline(keys)).where(F.col("key").isNotNull()) \
+        .dropDuplicates(["channel_id", "kind", "key"])
+    writer = fresh.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -208,8 +218,7 @@ def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Certificates and learners per channel and issue day: the sum of all increments."""
-    increments = spark.read.schema(DAILY_COUNTS).parquet(os.path.join(root, "daily_counts")) \
-        .dropDuplicates(["epoch", "channel_id", "issue_day"])
+    increments = _stored_increments(spark, root, "daily_counts", DAILY_COUNTS, ["channel_id", "issue_day"])
     return increments.groupBy("channel_id", "issue_day").agg(
         F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"))
 
@@ -223,7 +232,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: summed increments, first and last issue, last load."""
-    increments = spark.read.schema(TOTALS).parquet(os.path.join(root, "totals")).dropDuplicates(["epoch", "channel_id"])
+    increments = _stored_increments(spark, root, "totals", TOTALS, ["channel_id"])
     return increments.groupBy("channel_id").agg(
         F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"),
         F.min("first_issued_at").alias("first_issued_at"), F.max("last_issued_at").alias("last_issued_at"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from curato.operators.joins import left_join_small_left
-from curato.operators.ranking import first_per_key, rank_desc
+from curato.operators.ranking import common_prefix, first_per_key, rank_desc
 from curato.plans import reports as R
 from curato.plans.context import CatalogContext
 
@@ -68,3 +68,8 @@ def test_rank_desc_on_a_hot_group_matches_row_number(spark):
     want = df.withColumn("r", F.row_number().over(w)).groupBy("g", "v").agg(
         F.min("r").alias("lo"), F.max("r").alias("hi"), F.count(F.lit(1)).alias("n"))
     assert not oracle.diff(oracle.spark_rows(got), oracle.spark_rows(want))
+
+
+def test_common_prefix(spark):
+    df = spark.createDataFrame([("course-12",), ("course-17",), ("course-2",), (None,)], "id string")
+    assert common_prefix(df, "id") == "course-" and common_prefix(df.limit(0), "id") == ""

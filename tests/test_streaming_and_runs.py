@@ -63,8 +63,9 @@ def test_totals_do_not_depend_on_batches(spark, cert_parts):
     _stage(paths, 4, inbox)
     S.start_totals(spark, inbox, root).awaitTermination()
     got = oracle.spark_rows(S.read_totals(spark, root))
-    want = oracle.spark_rows(S.totals_of(certs).select(
-        "channel_id", "certificates", "learners", "first_issued_at", "last_issued_at", "last_loaded_at"))
+    want = oracle.spark_rows(certs.groupBy("channel_id").agg(
+        F.count_distinct("certificate_id"), F.count_distinct("user_external_id"), F.min("issued_at"), F.max("issued_at"),
+        F.max("loaded_at")))
     assert not oracle.diff(got, want)
 
 
@@ -82,7 +83,8 @@ def _deliver(spark, inbox, rows):
 
 
 @pytest.mark.parametrize("deliveries", [[LATE, FIRST, SECOND], [[], FIRST + SECOND, LATE], [LATE + FIRST + SECOND]])
-def test_streams_add_up_over_stops_and_any_split(spark, deliveries):
+def test_streams_add_up_over_stops_and_any_split(spark, monkeypatch, deliveries):
+    monkeypatch.setattr(S, "MERGE_EVERY", 2)
     inbox, daily, totals = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(3))
     for rows in deliveries:  # the streams stop after each delivery
         _deliver(spark, inbox, rows)
@@ -119,6 +121,36 @@ def test_a_replayed_batch_changes_nothing(spark):
     assert sorted(map(tuple, S.read_totals(spark, root).collect()), key=str) == before
 
 
+def test_merged_increments_are_not_read_again(spark, monkeypatch):
+    monkeypatch.setattr(S, "MERGE_EVERY", 1)
+    inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
+    for rows in (FIRST, SECOND, LATE):
+        _deliver(spark, inbox, rows)
+        S.start_totals(spark, inbox, root).awaitTermination()
+    epochs = spark.read.schema(S.TOTALS).parquet(f"{root}/totals").select("epoch").distinct().count()
+    assert epochs == 3
+    assert read_newest(spark, f"{root}/totals_merged").agg({"epoch": "max"}).first()[0] == 1
+    assert {r["channel_id"]: r["certificates"] for r in S.read_totals(spark, root).collect()} == {"a": 6, "b": 1, "": 1}
+
+
+# Made up: the last record completes all hours that end 48 hours before it.
+HOURS = [(1, "a", "u1", 0, 1), (2, "a", "u1", 0.5, 48), (1, "a", "u1", 0, 1), (3, "", "u1", 0.9, 48.5), (4, "b", "u2", 1, 48),
+         (5, "a", "u2", 2, 47.9), (2, "a", "u1", 0.5, 48), (6, "a", "u3", 50, 0)]
+
+
+@pytest.mark.parametrize("cuts", [[8], [1, 3, 8], [5, 7, 8], [1, 2, 3, 4, 5, 6, 7, 8]])
+def test_hours_are_published_once_and_complete(spark, cuts):
+    inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
+    published, order = [], sorted(HOURS, key=lambda r: r[3] + r[4])
+    for begin, end in zip([0, *cuts], cuts):  # the stream stops after each delivery
+        _deliver(spark, inbox, order[begin:end])
+        S.start_hourly_counts(spark, inbox, root).awaitTermination()
+        now = {(r["channel_id"], r["hour_start"].hour, r["certificates"]) for r in S.read_hourly_counts(spark, root).collect()}
+        assert now >= set(published)  # nothing is revised
+        published = list(now)
+    assert sorted(published) == [("a", 0, 2), ("b", 1, 1)]
+
+
 def test_unreadable_audit_log_is_an_error(spark):
     target = tempfile.mkdtemp(prefix="curato-audit-")
     os.makedirs(f"{target}/_log")
