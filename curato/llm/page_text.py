@@ -51,6 +51,9 @@ BOILERPLATE_NAMES = frozenset(
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 COMMENT_NAMES = frozenset("comment comments commentlist disqus discussion replies reply respond".split())
 
+# Names that say what a page has, or what kind of page it is, not what the element is for.
+ABOUT_THE_PAGE = re.compile(r"\b(?:has|with|without|no)(?:[-_]|(?=[A-Z]))\S+|\S+[-_](?:page|layout|template)\b")
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Regions besides 1 (content), 0 (unknown) and -1 (boilerplate): a part of the content whose name speaks against it,
 # and a heading there, which goes with the text around it.
@@ -70,15 +73,16 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [("", 0, False, False, 0)]  # tag, region, in comments, hidden, number
+        # Tag, region, in comments, hidden, number, and where the block lies that encloses it or is it.
+        self.open = [("", 0, False, False, 0, 0)]
         self.count = 0
         self.blocks, self.parts, self.linked, self.links = [], [], 0, 0
 
     def finish_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            parent = next(e for e in reversed(self.open) if e[0] in BLOCKS or not e[0])
-            above = next((e for e in reversed(self.open) if e[4] < parent[4] and (e[0] in BLOCKS or not e[0])), parent)
+            at = self.open[-1][5]
+            parent, above = self.open[at], self.open[self.open[max(0, at - 1)][5]]
             region = -1 if parent[2] else parent[1]
             if region == DOUBTFUL and parent[0] in HEADINGS:
                 region = DOUBTFUL_HEADING
@@ -100,18 +104,22 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self.finish_block()
-            self.end_implied(frozenset(("p",)), BLOCKS - {"p"})
+            if self.open[self.open[-1][5]][0] == "p":
+                self.close_until(self.open[-1][5])
         if tag in IMPLIED_ENDS:
             self.end_implied(*IMPLIED_ENDS[tag])
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, region, comments, hidden, _ = self.open[-1]
-        if attrs and tag not in ("html", "body", "a"):
+        around, region, comments, hidden, _, block = self.open[-1]
+        # Some sites put each page into one form.
+        whole_page = tag in ("html", "body") or tag == "form" and around in ("", "html", "body")
+        if attrs and not whole_page and tag != "a":
             values = dict(attrs)
             names = set(re.findall(r"[a-z]+", " ".join(
-                re.sub(r"(?<=[a-z])(?=[A-Z])", " ", values.get(k) or "") for k in ("class", "id", "role")).lower()))
+                re.sub(r"(?<=[a-z])(?=[A-Z])", " ", ABOUT_THE_PAGE.sub(" ", values.get(k) or ""))
+                for k in ("class", "id", "role")).lower()))
             # A heading's id repeats its words, and does not tell what it is for.
             names = names if tag not in HEADINGS else frozenset()
             hidden = hidden or "hidden" in values or values.get("aria-hidden") == "true" or \
@@ -120,7 +128,7 @@ class _Blocks(HTMLParser):
             names = frozenset()
         inside = region in (1, DOUBTFUL)
         comments = comments or not inside and tag != "main" and bool(names & COMMENT_NAMES)
-        if tag in BOILERPLATE_TAGS or tag == "header" and not inside:
+        if tag in BOILERPLATE_TAGS and not whole_page or tag == "header" and not inside:
             region = -1
         elif tag != "main" and names & (BOILERPLATE_NAMES | COMMENT_NAMES):
             region = DOUBTFUL if inside or tag == "article" else -1
@@ -128,7 +136,8 @@ class _Blocks(HTMLParser):
             region = 1
         self.count += 1
         self.links += tag == "a"
-        self.open.append((tag, region, comments, hidden or tag in HIDDEN, self.count))
+        block = len(self.open) if tag in BLOCKS else block
+        self.open.append((tag, region, comments, hidden or tag in HIDDEN, self.count, block))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -137,6 +146,11 @@ class _Blocks(HTMLParser):
             if self.open[at][0] == tag:
                 return self.close_until(at)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Outside of XML, ``<![`` begins a comment that ends with the next ``>``."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if not self.open[-1][3]:
             self.parts.append(data)
@@ -183,28 +197,51 @@ def minimum_cut(lean: list[float], edges: dict[tuple[int, int], float]) -> list[
             near[i] = {}
     source = {i: lean[i] for i in range(len(lean)) if side[i] is None and lean[i] > 0}
     sink = {i: -lean[i] for i in range(len(lean)) if side[i] is None and lean[i] < 0}
+    reached = _saturate(near, source, sink)
+    return [i in reached if s is None else s for i, s in enumerate(side)]
+
+
+def _saturate(near: list[dict[int, float]], source: dict[int, float], sink: dict[int, float]) -> dict[int, int]:
+    """Send as much flow as fits from sources to sinks; return the nodes that a source still reaches.
+
+    Each round ranks nodes by their distance from a source and fills all shortest
+    ways at once, so that long pages take few rounds.
+    """
+    least = 1e-12
     while True:
-        came = dict.fromkeys(i for i, left in source.items() if left > 1e-12)
-        queue, end = deque(came), None
-        while queue and end is None:
+        level = dict.fromkeys((i for i, left in source.items() if left > least), 0)
+        starts, queue = list(level), deque(level)
+        while queue:
             i = queue.popleft()
-            if sink.get(i, 0) > 1e-12:
-                end = i
             for j, left in near[i].items():
-                if left > 1e-12 and j not in came:
-                    came[j] = i
+                if left > least and j not in level:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if end is None:  # what content can still reach is on its side of the cut
-            return [i in came if s is None else s for i, s in enumerate(side)]
-        path = [end]
-        while came[path[-1]] is not None:
-            path.append(came[path[-1]])
-        flow = min(sink[end], source[path[-1]], *(near[i][j] for j, i in zip(path, path[1:])))
-        sink[end] -= flow
-        source[path[-1]] -= flow
-        for j, i in zip(path, path[1:]):
-            near[i][j] -= flow
-            near[j][i] += flow
+        if all(sink.get(i, 0) <= least for i in level):
+            return level
+        ways = {i: list(near[i]) for i in level}
+        for start in starts:
+            path = [start]
+            while path and source[start] > least:
+                i = path[-1]
+                if sink.get(i, 0) > least:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(sink[i], source[start], *(near[a][b] for a, b in steps))
+                    source[start] -= flow
+                    sink[i] -= flow
+                    for a, b in steps:
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    path = [start]
+                    continue
+                while ways[i] and not (near[i][ways[i][-1]] > least and level.get(ways[i][-1]) == level[i] + 1):
+                    ways[i].pop()
+                if ways[i]:
+                    path.append(ways[i][-1])
+                else:
+                    path.pop()
+                    if path:
+                        ways[path[-1]].pop()
 
 
 def main_text(html: str | None, weights: np.ndarray = DEFAULT_WEIGHTS) -> str:

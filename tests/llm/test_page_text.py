@@ -1,6 +1,9 @@
 import random
+import time
 from itertools import product
 
+import pytest
+
 from curato.llm import page_text
 
 # Made-up pages.
@@ -67,3 +70,22 @@ def test_every_row_gets_a_text(spark):
     assert len(rows) == len(pages) and rows[0] == rows[1] == ""
     assert rows[5] == "Kept text." and rows[6] == "\n".join(["Kept text."] * 3000)
     assert page_text.extract_main_text(frame.limit(0)).collect() == []
+
+
+PROSE = "A long sentence of the article that says something, and then goes on to say more about it. " * 3
+
+
+@pytest.mark.parametrize("html", [
+    "<![ foo <p>{}</p>", "<p>{}</p><![ foo", "<p>{}</p><![x[", "<!--[if IE]>old<![endif]--><p>{}</p><![endif]-->",
+    '<div class="page has-header"><div id="content"><p>{}</p></div></div>', '<div class="form-page withSidebar"><p>{}</p></div>',
+    '<body><form id="aspnetForm" action="x"><div><p>{}</p></div></form></body>'])
+def test_broken_markup_and_misleading_wrappers(html):
+    assert page_text.main_text(html.format(PROSE)) == PROSE.strip()
+
+
+def test_long_pages_take_seconds():
+    html = "".join(f"<p>Some words here {i}{'.' if i % 3 else ''}</p>" for i in range(50000))
+    began = time.process_time()
+    page_text.main_text(html)
+    page_text.main_text("<b><i>x" * 8000)
+    assert time.process_time() - began < 60
