@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curato.session import scratch_path
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    Later uses read the written table instead of computing ``df`` again, and a
-    lost executor cannot take it away.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from curato.session import stored
 
 
 def numbered(df: DataFrame, column: str) -> DataFrame:
