@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curato.config import DEFAULT_AS_OF, DEFAULT_PREVIOUS
 from curato.plans import analytics as A
+from curato.plans import curation as C
 from curato.plans import datasets as D
 from curato.plans import integrity as I
 from curato.plans import latency as Q
@@ -336,6 +337,14 @@ def class_item_differences(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.class_item_differences(_ctx(spark, source_dir).sources.assignments)
 
 
+def repair_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.repair_plan(_ctx(spark, source_dir))
+
+
+def content_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.content_influence(_ctx(spark, source_dir))
+
+
 # ---- learners ----
 
 def trail_completion_curve(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -381,6 +390,11 @@ def audit_run_changes(spark: SparkSession, source_dir: str, as_of: dt.date = DEF
     return N.audit_changes(_ctx(spark, source_dir, as_of), previous, run_dir or scratch_path(spark, "audit-history"))
 
 
+def course_merge(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Store placements and certificates with courses of one name merged in ``run_dir``; return what each merge brings."""
+    return C.merge_courses(_ctx(spark, source_dir), run_dir or scratch_path(spark, "merged-courses"))
+
+
 # ---- certificate streams ----
 
 def _certificates(source_dir: str) -> str:

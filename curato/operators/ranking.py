@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curato.session import stored
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   payload: Sequence[str] | None = None) -> DataFrame:
@@ -107,3 +109,21 @@ def _drop_right_cols(joined: DataFrame, right: DataFrame, cols: Sequence[str]) -
     for c in cols:
         joined = joined.drop(right[c])
     return joined
+
+
+def running_totals(df: DataFrame, order: Sequence[str | Column], sums: dict[str, Column]) -> DataFrame:
+    """Add running totals over the whole table in ``order``, without bringing it to one task.
+
+    The rows are sorted into ranges.  Each range adds up its own, and the totals of the
+    ranges before it, one row for each range, are added to that.
+    """
+    names = list(sums)
+    rows = stored(df.withColumns(sums).orderBy(*order).withColumn("place_", F.monotonically_increasing_id()), "sorted-rows") \
+        .withColumn("range_", F.shiftright("place_", 33))
+    ranges = rows.groupBy("range_").agg(*[F.sum(n).alias(n) for n in names])
+    before = Window.orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select("range_", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{n}_before") for n in names])
+    within = Window.partitionBy("range_").orderBy("place_").rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.withColumns({n: F.sum(n).over(within) for n in names}).join(F.broadcast(before), "range_")
+    return totals.withColumns({n: F.col(n) + F.col(f"{n}_before") for n in names}) \
+        .drop("place_", "range_", *[f"{n}_before" for n in names])

@@ -416,7 +416,7 @@ def _offline_times(changes: DataFrame, last_month: Column) -> DataFrame:
         "content_id", "month", F.col("changed_at").alias("since"), "until")
 
 
-def _course_items(ctx: CatalogContext) -> DataFrame:
+def course_items(ctx: CatalogContext) -> DataFrame:
     """(channel_id, content_id) of everything that owned courses hold today."""
     return ctx.sources.assignments.select("channel_id", "content_id") \
         .join(D.owned_course_ids(ctx), "channel_id", "left_semi").distinct()
@@ -431,7 +431,7 @@ def certificates_while_unpublished(ctx: CatalogContext) -> DataFrame:
     issued = ctx.sources.certificates.select(
         "channel_id", "certificate_id", "user_external_id", "issued_at",
         F.trunc(utc_date("issued_at"), "month").alias("month"))
-    held = _course_items(ctx)
+    held = course_items(ctx)
     offline = _offline_times(ctx.sources.publication_changes, issued.agg(F.max("month")).scalar())
     meanwhile = (F.col("issued_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("issued_at") < F.col("until")))
     return issued.join(held.join(offline, "content_id"), ["channel_id", "month"]).where(meanwhile) \
@@ -452,7 +452,7 @@ def course_offline_time(ctx: CatalogContext) -> DataFrame:
     month_end = F.least(_midnight(F.add_months("month", 1)), end)
     offline = _offline_times(changes, F.lit(last_day.replace(day=1))) \
         .select("content_id", "month", "since", F.coalesce("until", month_end).alias("until")).where("since < until")
-    of_courses = _course_items(ctx).join(offline, "content_id").select("channel_id", "month", "since", "until").distinct()
+    of_courses = course_items(ctx).join(offline, "content_id").select("channel_id", "month", "since", "until").distinct()
     stretches = merged_intervals(merged_intervals(of_courses, ["channel_id", "month"]), ["channel_id"])
     micros, hour = F.unix_micros("until") - F.unix_micros("since"), 3_600_000_000.0
     totals = stretches.groupBy("channel_id").agg(

@@ -785,3 +785,18 @@ masters AS (SELECT rtrim(replace(channel_external_id, '''', ''), ' ') AS master_
 SELECT c.channel_id, c.master_id, CASE WHEN m.items IS NOT NULL THEN list_sort(list_filter(m.items, lambda i: NOT list_contains(o.items, i))) END AS missing,
        CASE WHEN m.items IS NOT NULL THEN list_sort(list_filter(o.items, lambda i: NOT list_contains(m.items, i))) END AS extra
 FROM classes c JOIN own o ON o.channel_id = c.channel_id LEFT JOIN masters m ON m.master_id = c.master_id"""
+
+COURSE_MERGE_SQL = _with(*PROFILES_BASE) + """,
+named AS (SELECT channel_id, lower(trim(channel_name, ' ')) AS name, channel_external_id FROM course_profiles
+          WHERE channel_name IS NOT NULL),
+merged AS (
+  SELECT channel_id, first_value(channel_id) OVER (PARTITION BY name
+         ORDER BY channel_external_id DESC NULLS LAST, channel_id DESC) AS survivor_id FROM named)
+SELECT m.channel_id, m.survivor_id,
+       (SELECT count(DISTINCT a.content_id) FROM assignments a WHERE a.channel_id = m.channel_id
+        AND a.content_id NOT IN (SELECT o.content_id FROM assignments o WHERE o.channel_id = m.survivor_id)) AS items_added,
+       (SELECT count(DISTINCT x.certificate_id) FROM certificates x WHERE x.channel_id = m.channel_id) AS certificates_moved,
+       (SELECT count(DISTINCT x.user_external_id) FROM certificates x WHERE x.channel_id = m.channel_id
+        AND x.user_external_id NOT IN (SELECT o.user_external_id FROM certificates o WHERE o.channel_id = m.survivor_id
+                                       AND o.user_external_id IS NOT NULL)) AS learners_added
+FROM merged m WHERE m.channel_id <> m.survivor_id"""
