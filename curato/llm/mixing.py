@@ -7,14 +7,15 @@ most between domains, which Spark's built-in functions do without Python.
 Each document then gets a rate, the expected number of its copies in the mix.
 The expected tokens of a domain are the sum over documents of rate * tokens *
 probability, and the rates are the non-negative least-squares fit of these totals
-to the targets.  A document's rate is one plus its probabilities times one
-multiplier per domain, or zero if that is negative.  Damped Newton steps find the
-multipliers at which the totals match; a step is one aggregate over a narrow
-table, and only these sums reach the driver.
+to the targets, found by projected gradient steps from a rate of one.  A step adds to
+each rate the document's probabilities times what the domains lack, and sets negative
+rates to zero.  It is one aggregate over a narrow table; only its sums reach the driver.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ SAMPLE_DOCUMENTS = 300
 LETTERS = 16
 # Letters of a text that count as independent evidence; more would make every membership all or nothing.
 EVIDENCE = 200
-TOLERANCE = 1e-6
-# Newton-scaled steps converge in a few; this only ends the search when targets can't be met.
-MOST_STEPS = 50
+TOLERANCE, WORTH_A_WARNING = 1e-5, 1e-3
+# Steps between two tables of rates.  Few steps suffice; the bound only ends the search when targets can't be met.
+STEPS_AT_ONCE, MOST_STEPS = 10, 100
+
+log = logging.getLogger(__name__)
 
 
 def _letter_rates(labelled: DataFrame, text_column: str, domains: list[str]) -> dict[str, list[float]]:
@@ -67,42 +70,43 @@ def _memberships(docs: DataFrame, id_column: str, text_column: str, rates: dict[
     return odds.select("id", "tokens", *[(F.col(f"o{d}") / total).alias(f"p{d}") for d in range(n_domains)])
 
 
-def _rate(steps: np.ndarray) -> Column:
-    return F.greatest(F.lit(0.0), sum((F.col(f"p{d}") * float(step) for d, step in enumerate(steps)), F.lit(1.0)))
+def _fit_rates(members: DataFrame, shares: np.ndarray, total_tokens: float | None) -> DataFrame:
+    """``members`` with the ``rate`` at which expected totals match the targets, or come closest.
 
+    Squared differences count in proportion to the targets.  Steps start a little ahead
+    of the last rates, in the direction in which these moved, as long as that helps.
+    """
+    names = [f"p{d}" for d in range(len(shares))]
 
-def _fit(members: DataFrame, shares: np.ndarray, total_tokens: float | None) -> np.ndarray:
-    """Sums of the steps for each domain, at which expected totals match the targets."""
-    n = len(shares)
-    pairs = [(a, b) for a in range(n) for b in range(a, n)]
-
-    def totals(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens of each domain, and how they answer to a step of each."""
-        rate = _rate(steps)
-        row = members.agg(
-            *[F.sum(F.col("tokens") * rate * F.col(f"p{d}")) for d in range(n)],
-            *[F.sum(F.when(rate > 0, F.col("tokens") * F.col(f"p{a}") * F.col(f"p{b}"))) for a, b in pairs]).first()
-        values = np.array([v or 0.0 for v in row], dtype=float)
-        answer = np.zeros((n, n))
-        for (a, b), value in zip(pairs, values[n:]):
-            answer[a, b] = answer[b, a] = value
-        return values[:n], answer
+    def sums(df: DataFrame, *columns: Column) -> np.ndarray:
+        return np.array([v or 0.0 for v in df.agg(*map(F.sum, columns)).first()], dtype=float)
 
-    steps = np.zeros(n)
-    expected, answer = totals(steps)
+    shared = sums(members, *[F.col("tokens") * F.col(a) * F.col(b) for a in names for b in names]).reshape(len(names), -1)
+    expected = shared.sum(axis=1)
     goal = shares * (expected.sum() if total_tokens is None else total_tokens)
-    size = 1.0
-    for _ in range(MOST_STEPS):
-        lacking = goal - expected
-        if np.abs(lacking).max() <= TOLERANCE * max(1.0, goal.sum()) or size < 1e-4:
-            break
-        trial = steps + size * np.linalg.lstsq(answer, lacking, rcond=1e-9)[0]
-        reached, its_answer = totals(trial)
-        if np.linalg.norm(goal - reached) < np.linalg.norm(lacking):
-            steps, expected, answer, size = trial, reached, its_answer, min(1.0, 2 * size)
-        else:
-            size /= 2
-    return steps
+    least = TOLERANCE * goal.sum()
+    weight = 1 / np.maximum(goal, max(0.01 * goal.sum(), 1e-9))
+    # The longest step that never overshoots.
+    length = 1 / max(np.linalg.eigvalsh(shared * np.sqrt(np.outer(weight, weight)))[-1], 1e-9)
+    rates, ahead, pace, missed = members.withColumns({"rate": F.lit(1.0), "ahead": F.lit(1.0)}), expected, 1.0, np.inf
+    for step in range(1, MOST_STEPS + 1):
+        if np.abs(goal - expected).max() <= least:
+            return rates.drop("ahead")
+        change = length * weight * (goal - ahead)
+        rates = rates.withColumn("next", F.greatest(F.lit(0.0), sum(
+            (F.col(p) * float(c) for p, c in zip(names, change)), F.col("ahead"))))
+        reached = sums(rates, *[F.col("tokens") * F.col("next") * F.col(p) for p in names])
+        before, missed = missed, float(weight @ (goal - reached) ** 2)
+        faster = (1 + np.sqrt(1 + 4 * pace ** 2)) / 2
+        push, pace = ((pace - 1) / faster, faster) if missed < before else (0.0, 1.0)
+        rates = rates.withColumn("ahead", F.col("next") + push * (F.col("next") - F.col("rate"))) \
+            .drop("rate").withColumnRenamed("next", "rate")
+        ahead, expected = reached + push * (reached - expected), reached
+        if step % STEPS_AT_ONCE == 0:
+            rates = stored(rates, "rates")
+    if np.abs(goal - expected).max() > WORTH_A_WARNING * goal.sum():
+        log.warning("targets aren't met: wanted %s tokens, expect %s", goal.round().tolist(), expected.round().tolist())
+    return rates.drop("ahead")
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
@@ -113,6 +117,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     ``labelled`` has texts with their domain; about ``SAMPLE_DOCUMENTS`` of each
     domain are used.  Domains without labelled texts are left out and the other
     shares scaled up.  The mix has ``total_tokens``, or as many as ``docs``.
+    Targets that can't be met are logged, and the rates come as close as they can.
     Null and empty texts have no tokens and belong to all domains alike.
     Repeated rows stay and are treated alike; other columns are ignored.
     Returns the id, ``tokens``, ``membership`` (probability by domain), ``rate``
@@ -127,9 +132,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     shares = np.array([targets[d] for d in domains], dtype=float)
     rates = _letter_rates(sample, text_column, domains)
     members = stored(_memberships(docs, id_column, text_column, rates, len(domains)), "memberships")
-    rate = _rate(_fit(members, shares / shares.sum(), total_tokens))
+    rates = _fit_rates(members, shares / shares.sum(), total_tokens)
     draw = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1 << 30)) / float(1 << 30)
-    return members.select(
+    return rates.select(
         F.col("id").alias(id_column), F.col("tokens").cast("long").alias("tokens"),
         F.create_map(*[x for d, name in enumerate(domains) for x in (F.lit(name), F.col(f"p{d}"))]).alias("membership"),
-        rate.alias("rate"), F.floor(rate + draw).cast("long").alias("copies"))
+        "rate", F.floor(F.col("rate") + draw).cast("long").alias("copies"))

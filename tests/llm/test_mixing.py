@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curato.llm import mixing, queries
+from curato.llm.storage import hashed_sample
 
 # Made-up texts whose letters differ between domains.
 LETTERS = {"a": "abcdee", "b": "bcdffg", "c": "éñcdhh"}
@@ -44,10 +45,31 @@ def test_expected_and_realised_tokens_match_targets(labelled, documents):
 def test_mixed_texts_hold_rates_at_zero_where_needed(labelled, documents):
     rng = random.Random(17)
     texts = [text(rng, "a", 30) + " " + text(rng, "b", k) for k in (0, 3, 10, 30, 90)] * 30 + [text(rng, "c", 20)] * 30
-    rows = mixing.mix_to_targets(documents(texts), labelled, {"a": 0.02, "b": 0.58, "c": 0.4}, total_tokens=5000).collect()
+    texts += [text(rng, "b", 40)] * 10
+    rows = mixing.mix_to_targets(documents(texts), labelled, {"a": 0.0, "b": 0.6, "c": 0.4}, total_tokens=5000).collect()
     shares, total = expected_shares(rows, "abc")
     assert min(r["rate"] for r in rows) == 0 and total == pytest.approx(5000, rel=1e-3)
-    assert shares == pytest.approx([0.02, 0.58, 0.4], abs=2e-3)
+    assert shares == pytest.approx([0.0, 0.6, 0.4], abs=2e-3)
+
+
+@pytest.mark.parametrize("mixed, met", [(False, True), (True, False)])
+def test_totals_equal_plain_least_squares(labelled, documents, caplog, mixed, met):
+    """Where ``a`` and ``b`` only occur together, they can't have shares of their own."""
+    rng, targets = random.Random(18), {"a": 0.1, "b": 0.5, "c": 0.4}
+    texts = [text(rng, "a", 20) + " " + text(rng, "b", 20)] * 20 if mixed else [text(rng, d, 20) for d in "ab" * 10]
+    rows = mixing.mix_to_targets(documents(texts + [text(rng, "c", 20)] * 10), labelled, targets).collect()
+    share = np.array([[r["membership"][d] for d in targets] for r in rows]) * np.array([[r["tokens"]] for r in rows])
+    goal = np.array(list(targets.values())) * share.sum()
+    weight, rates = 1 / goal, np.ones(len(rows))
+    for _ in range(20000):
+        rates = np.maximum(0, rates + 1e-2 * share @ (weight * (goal - share.T @ rates)))
+    assert share.T @ [r["rate"] for r in rows] == pytest.approx(share.T @ rates, rel=0.01)
+    assert bool(caplog.records) != met
+
+
+def test_samples_of_rows_without_an_id(spark):
+    rows = spark.range(4000).selectExpr("cast(null as long) AS doc_id", "cast(id as string) AS text")
+    assert 800 < hashed_sample(rows, 1000, "doc_id").count() < 1200
 
 
 def test_odd_texts_and_missing_domains(labelled, documents):
