@@ -11,7 +11,6 @@ from curato.functions.text import (
     equals_sentinel,
     flag,
     full_name,
-    in_list,
     is_missing,
     name_key,
     reformat_categories,
@@ -25,7 +24,7 @@ from curato.functions.text import (
 
 __all__ = [
     "age_days", "audience_profiles", "audience_text", "clean_html", "contains_ci",
-    "count_token", "duration_ok", "equals_sentinel", "flag", "full_name", "in_list",
+    "count_token", "duration_ok", "equals_sentinel", "flag", "full_name",
     "is_missing", "name_key", "reformat_categories", "safe_date", "starts_with_ci",
     "strip_double_quotes", "strip_single_quotes", "text_length", "to_int",
 ]

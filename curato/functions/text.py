@@ -12,8 +12,6 @@ code generation.  Conventions shared by the reports:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -134,11 +132,6 @@ def equals_sentinel(c: Col, value: str) -> Column:
     return F.rtrim(_c(c)) == F.lit(value.rstrip(" "))
 
 
-def in_list(c: Col, values: Iterable[str]) -> Column:
-    """Membership ignoring trailing spaces; null never matches."""
-    return F.rtrim(_c(c)).isin(sorted({v.rstrip(" ") for v in values}))
-
-
 def is_missing(c: Col) -> Column:
     """True for null, ``''`` or the text ``'NULL'`` (trailing spaces ignored)."""
     x = _c(c)
