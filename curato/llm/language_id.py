@@ -5,6 +5,8 @@ probabilities for them.  A word can be cut into pieces in many ways, and its
 probability is the sum over all of them, computed by the forward algorithm.
 Pieces don't cross words, so a text's probability is the product over its words.
 The forward algorithm runs on many distinct words at once, a byte at a time.
+Long words, such as whole sentences in scripts without spaces, are first cut where no
+piece reaches across, which leaves their probability as it is.
 """
 
 from __future__ import annotations
@@ -26,9 +28,12 @@ UNKNOWN = "und"
 # Texts per language from which piece probabilities are learnt.
 SAMPLE_TEXTS = 2000
 SMOOTHING = 0.1
-# Longer pieces are left out, and longer words are scored in parts.
-PIECE_BYTES = 16
+# Longer words are cut where that changes nothing, or else scored one by one.
 WORD_BYTES = 32
+# Marks a part that continues a word; no word has it.
+CONTINUES = b"\n"
+# After this many bytes, forward values are scaled up so that they don't vanish.
+RESCALE_BYTES = 8
 # Distinct words whose probabilities a task remembers, and those computed at once.
 REMEMBERED_WORDS = 500_000
 WORDS_AT_ONCE = 20_000
@@ -58,36 +63,88 @@ class PieceModel:
     languages: list[str]
     hashes: np.ndarray  # of the pieces, sorted
     chances: np.ndarray  # by piece and language
+    sizes: list[int]  # lengths of pieces in bytes, ascending
 
     def __post_init__(self):
         self.possible = np.zeros(1 << 20, dtype=bool)
         self.possible[self.hashes & np.uint64((1 << 20) - 1)] = True
 
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are those of pieces, and of which ones."""
+        rows = np.flatnonzero(self.possible[hashes & np.uint64((1 << 20) - 1)])
+        found = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
+        hit = self.hashes[found] == hashes[rows]
+        return rows[hit], found[hit]
+
+    def _occurrences(self, text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length of pieces, where in ``text`` they start and which they are."""
+        runs = WordRuns([text])
+        for size in self.sizes:
+            starts = np.arange(max(0, len(text) - size + 1))
+            yield size, *self.find(runs.slice_hashes(starts, starts + size))
+
+    def parts(self, word: bytes) -> list[bytes]:
+        """A word cut wherever no piece reaches across; the parts' probabilities multiply to that of the word."""
+        text = b" " + word
+        edges = np.zeros(len(text) + 1, dtype=np.int64)
+        for size, starts, _ in self._occurrences(text):
+            if size > 1:
+                edges[starts + 1] += 1
+                edges[starts + size] -= 1
+        cuts = np.flatnonzero(np.cumsum(edges) == 0).tolist()
+        return [word[:cuts[1] - 1], *(CONTINUES + text[a:b] for a, b in zip(cuts[1:], cuts[2:]))]
+
     def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word (at most ``WORD_BYTES`` long) in each language."""
-        order = np.argsort([-len(w) for w in words], kind="stable")
-        runs = WordRuns([b"", *(words[i] for i in order)])  # so that every word follows a space
-        begins, ends = runs.starts[1:] - 1, runs.ends[1:]
-        lengths = ends - begins
-        forward = np.zeros((PIECE_BYTES + 1, len(words), len(self.languages)))
+        """Log probability of each word, or part of one, in each language."""
+        scores = np.empty((len(words), len(self.languages)))
+        short = []
+        for i, word in enumerate(words):
+            if len(word) <= WORD_BYTES:
+                short.append(i)
+            else:
+                scores[i] = self._long_score(word[1:] if word.startswith(CONTINUES) else b" " + word)
+        if short:
+            scores[short] = self._short_scores([words[i] for i in short])
+        return scores
+
+    def _short_scores(self, words: list[bytes]) -> np.ndarray:
+        runs = WordRuns([b"", *words])  # so that every word follows a space
+        begins = runs.starts[1:] + np.array([1 if w.startswith(CONTINUES) else -1 for w in words])
+        order = np.argsort(begins - runs.ends[1:], kind="stable")
+        begins, lengths = begins[order], (runs.ends[1:] - begins)[order]
+        forward = np.zeros((self.sizes[-1] + 1, len(words), len(self.languages)))
         forward[0] = 1
         scores = np.empty((len(words), len(self.languages)))
         for done in range(1, lengths[0] + 1):
             active = np.searchsorted(-lengths, -done, side="right")
             total = forward[done % len(forward)]
             total[:active] = 0
-            for size in range(1, min(done, PIECE_BYTES) + 1):
-                at = begins[:active] + done
-                piece = runs.slice_hashes(at - size, at)
-                rows = np.flatnonzero(self.possible[piece & np.uint64((1 << 20) - 1)])
-                found = np.minimum(np.searchsorted(self.hashes, piece[rows]), len(self.hashes) - 1)
-                hit = self.hashes[found] == piece[rows]
-                rows, found = rows[hit], found[hit]
+            at = begins[:active] + done
+            for size in self.sizes:
+                if size > done:
+                    break
+                rows, found = self.find(runs.slice_hashes(at - size, at))
                 total[rows] += forward[(done - size) % len(forward), rows] * self.chances[found]
             complete = np.searchsorted(-lengths, -done, side="left")
             scores[order[complete:active]] = np.log(total[complete:active])
         return scores
 
+    def _long_score(self, text: bytes) -> np.ndarray:
+        """Log probability of a text of any length, from all pieces in it by where they end."""
+        found = [(starts + size, starts, pieces) for size, starts, pieces in self._occurrences(text)]
+        ends, starts, pieces = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(ends, kind="stable")
+        starts, pieces = starts[order], pieces[order]
+        bounds = np.searchsorted(ends[order], np.arange(1, len(text) + 2)).tolist()
+        forward, scale = np.ones((len(text) + 1, len(self.languages))), np.zeros(len(self.languages))
+        for end, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
+            total = (forward[starts[a:b]] * self.chances[pieces[a:b]]).sum(axis=0)
+            forward[end] = total
+            if end % RESCALE_BYTES == 0:
+                scale += np.log(total)
+                forward[max(0, end - self.sizes[-1]):end + 1] /= total
+        return scale + np.log(forward[-1])
+
 
 def learn(labelled: DataFrame, language_column: str = "lang", text_column: str = "text",
           vocabulary: str | None = None) -> PieceModel:
@@ -120,22 +177,15 @@ def learn(labelled: DataFrame, language_column: str = "lang", text_column: str =
     single = {bytes([b]) for b in range(256)}
     spelled = {}  # equal spellings, such as a letter and its byte, share their counts
     for piece, row in zip(pieces, counts):
-        if 0 < len(piece) <= PIECE_BYTES and (piece in single or b" " not in piece[1:]):
+        if piece in single or piece and b" " not in piece[1:]:
             spelled[piece] = spelled.get(piece, 0) + row
     spellings = list(spelled)
-    begins = np.cumsum([0, *(len(s) for s in spellings[:-1])])
-    runs = WordRuns([b"".join(spellings)])
-    hashes = runs.slice_hashes(begins, begins + np.array([len(s) for s in spellings]))
+    lengths = np.array([len(s) for s in spellings])
+    ends = np.cumsum(lengths)
+    hashes = WordRuns([b"".join(spellings)]).slice_hashes(ends - lengths, ends)
     chances = np.array([spelled[s] for s in spellings]).reshape(len(spellings), len(languages))
     order = np.argsort(hashes)
-    return PieceModel(languages, hashes[order], (chances / counts.sum(axis=0))[order])
-
-
-def _parts(text: str) -> list[bytes]:
-    words = text.encode("utf-8", "surrogatepass").split()
-    if max(map(len, words), default=0) < WORD_BYTES:
-        return words
-    return [w[at:at + WORD_BYTES - 1] for w in words for at in range(0, len(w), WORD_BYTES - 1)]
+    return PieceModel(languages, hashes[order], (chances / chances.sum(axis=0))[order], np.unique(lengths).tolist())
 
 
 class _Memory:
@@ -144,10 +194,16 @@ class _Memory:
     def __init__(self, model: PieceModel):
         self.model, self.rows, self.scores = model, {}, []
 
+    def _words(self, text: str) -> list[bytes]:
+        words = text.encode("utf-8", "surrogatepass").split()
+        if max(map(len, words), default=0) <= WORD_BYTES:
+            return words
+        return [part for w in words for part in (self.model.parts(w) if len(w) > WORD_BYTES else [w])]
+
     def text_scores(self, texts: list[str]) -> np.ndarray:
         if len(self.rows) > REMEMBERED_WORDS:
             self.rows, self.scores = {}, []
-        split = [_parts(text) for text in texts]
+        split = [self._words(text) for text in texts]
         new = list(dict.fromkeys(w for words in split for w in words if w not in self.rows))
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         self.scores += [self.model.word_scores(new[at:at + WORDS_AT_ONCE]) for at in range(0, len(new), WORDS_AT_ONCE)]

@@ -1,5 +1,7 @@
 import math
 import random
+from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pytest
@@ -22,23 +24,47 @@ def labelled(spark):
     return spark.createDataFrame(rows + [(900, None, "en"), (901, "x", None)], "doc_id long, text string, lang string")
 
 
-def test_word_scores_sum_over_all_segmentations(labelled):
-    model = language_id.learn(labelled)
+@pytest.fixture(scope="module")
+def model(labelled):
+    return language_id.learn(labelled)
+
+
+@pytest.fixture(scope="module")
+def log_total(model):
+    """Log of the sum over every way to cut a word into pieces of any length, by exact recursion."""
     chance = dict(zip(model.hashes.tolist(), model.chances))
 
-    def total(word):
-        """Sum over every way to cut the word, by recursion."""
-        if not word:
-            return 1.0
-        found = 0
-        for size in range(1, min(len(word), language_id.PIECE_BYTES) + 1):
-            piece = language_id.WordRuns([word[:size]]).slice_hashes(np.array([0]), np.array([size]))[0]
-            if int(piece) in chance:
-                found = found + chance[int(piece)] * total(word[size:])
-        return found
-    words = ["the", "schung", "ción", "\U0001f600", "x", "ñ#"]
-    for word, scores in zip(words, model.word_scores([w.encode() for w in words])):
-        assert scores == pytest.approx(np.log(total(b" " + word.encode())))
+    def total(word, language):
+        @cache
+        def rest(at):
+            if at == len(word):
+                return Fraction(1)
+            found = Fraction(0)
+            for end in range(at + 1, min(len(word), at + 60) + 1):
+                piece = language_id.WordRuns([word[at:end]]).slice_hashes(np.array([0]), np.array([end - at]))[0]
+                if int(piece) in chance:
+                    found += Fraction(float(chance[int(piece)][language])) * rest(end)
+            return found
+        sum_ = rest(0)
+        return math.log(sum_.numerator) - math.log(sum_.denominator)
+    return lambda word: [total(b" " + word, i) for i in range(len(model.languages))]
+
+
+def test_word_scores_sum_over_all_segmentations(model, log_total):
+    words = [w.encode() for w in ["the", "schung", "ción", "\U0001f600", "x", "ñ#", "", "становништво", "a" * 32]]
+    for word, scores in zip(words, model.word_scores(words)):
+        assert scores == pytest.approx(log_total(word))
+
+
+def test_long_words_are_scored_whole(model, log_total):
+    # Sentences made up for the test: Thai, Chinese, and words whose pieces overlap all along.
+    words = [w.encode() for w in ["เมืองหลวงของประเทศไทยคือกรุงเทพมหานครและมีประชากรมากที่สุด", "水在标准大气压下的沸点是一百摄氏度。" * 2,
+                                  "the" * 60, "\U0001f600" * 20, "становништвостановништво"]]
+    for word in words:
+        parts = model.parts(word)
+        assert b"".join(p.removeprefix(language_id.CONTINUES) for p in parts) == word
+        assert model.word_scores(parts).sum(axis=0) == pytest.approx(log_total(word))
+        assert model.word_scores([word])[0] == pytest.approx(log_total(word))
 
 
 def test_held_out_texts_and_odd_ones(labelled, documents):
