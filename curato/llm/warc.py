@@ -20,7 +20,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.operators.joins import checked_broadcast
+from curato.llm import bloom
+from curato.llm.storage import stored
+from curato.operators.joins import BROADCAST_MAX_ROWS
 
 # Levels above this take much longer to save one per cent of a page.
 COMPRESSION_LEVEL = 4
@@ -38,9 +40,29 @@ def _base32(sha1: str) -> str:
     return f"translate(concat(''{digits}), '0123456789ABCDEFGHIJKLMNOPQRSTUV', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567')"
 
 
+def sifted(rows: DataFrame, revisits: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that are surely no revisits, and the others, told apart by a Bloom filter without a shuffle."""
+    key = F.xxhash64("page", "sha1")
+    blocks = bloom.block_count(count)
+    sieve = bloom.filter_blocks(revisits.select(key.alias("key")), "key", blocks)
+    probed = rows.withColumn("key", key).withColumn("block", bloom.block_of(F.col("key"), blocks)) \
+        .join(F.broadcast(sieve), "block", "left")
+    possible = F.coalesce(bloom.may_contain("key"), F.lit(False))
+    return probed.where(~possible).select(rows.columns), probed.where(possible).select(rows.columns)
+
+
+def _with_first(rows: DataFrame, revisits: DataFrame, broadcast_rows: int) -> DataFrame:
+    """``rows`` with the page that each revisit refers to (``first``); of many revisits, only theirs are shuffled."""
+    count = revisits.count()
+    if count <= broadcast_rows:
+        return rows.join(F.broadcast(revisits), ["page", "sha1"], "left")
+    responses, possible = sifted(rows, revisits, count)
+    return possible.join(revisits, ["page", "sha1"], "left").unionByName(responses, allowMissingColumns=True)
+
+
 def archive_records(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                     html_column: str = "html", captured_at: str = "1970-01-01T00:00:00Z",
-                    least_revisit_bytes: int = 0) -> DataFrame:
+                    least_revisit_bytes: int = 0, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The WARC record (``record``) of every page, without the break that ends it.
 
     Of pages with equal payloads of ``least_revisit_bytes`` or more, the one
@@ -49,17 +71,20 @@ def archive_records(pages: DataFrame, id_column: str = "page_id", url_column: st
     white space in URLs is escaped.  Ids become ``urn:page:<id>``; pages that
     share the smallest id are all stored.  When captures of a page differ, the
     digest tells which of them a revisit means.  Other columns are ignored.
+    Up to ``broadcast_rows`` revisits are sent to all tasks; of more, the pages
+    are read twice, but only those that may be revisits are shuffled.
     """
     rows = pages.select(F.col(id_column).alias("page"), F.coalesce(url_column, F.lit("")).alias("url"),
                         F.coalesce(html_column, F.lit("")).alias("payload")) \
         .withColumn("sha1", F.sha1("payload"))
     digests = rows.where(F.octet_length("payload") >= least_revisit_bytes).select("page", "sha1")
     firsts = digests.groupBy("sha1").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "sha1").where("page > first").select("page", "sha1", "first").distinct()
+    revisits = stored(digests.join(firsts, "sha1").where("page > first").select("page", "sha1", "first").distinct(),
+                      "revisits")
     again = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload").cast("string"), F.lit(BREAK))
-    joined = rows.join(checked_broadcast(revisits), ["page", "sha1"], "left").select(
+    joined = _with_first(rows, revisits, broadcast_rows).select(
         "page", "url", "first", "sha1", http.alias("http"),
         F.when(again, "").otherwise(F.col("payload")).alias("body"))
     return joined.select(F.concat(

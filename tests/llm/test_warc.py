@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from curato.llm import warc
 from curato.session import scratch_path
@@ -54,6 +55,21 @@ def test_captures_of_one_page_are_told_apart(spark):
                     ("4", "urn:page:1", b""), ("4", "urn:page:2", b"")]
 
 
+def test_only_possible_revisits_are_shuffled(spark):
+    pages = spark.range(3000).select(
+        F.col("id").alias("page_id"), F.lit("http://a/").alias("url"),
+        F.when(F.col("id") % 50 == 0, "same").when(F.col("id") % 50 > 1, F.concat(F.lit("page "), "id")).alias("html"))
+    records = [sorted(r["record"] for r in warc.archive_records(pages, broadcast_rows=n).collect()) for n in (0, 500)]
+    assert records[0] == records[1] and sum("WARC-Type: revisit" in r for r in records[0]) == 118
+
+    rows = pages.select(F.col("page_id").alias("page"), F.sha1("html").alias("sha1"), "html")
+    revisits = rows.where("page % 50 = 0 AND page > 0").select("page", "sha1", F.lit(0).alias("first"))
+    responses, possible = warc.sifted(rows, revisits, 59)
+    found = {r["page"] for r in possible.collect()}
+    assert set(range(50, 3000, 50)) <= found and len(found) < 200
+    assert sorted(r["page"] for r in responses.collect()) == sorted(set(range(3000)) - found)
+
+
 def test_records_are_split_by_length_and_broken_archives_refused():
     record = b"WARC/1.0\r\nContent-Length: 6\r\n\r\n\r\n\r\nab\r\n\r\n"
     assert list(warc.split_records((record * 2).split(b"\r\n\r\n")[:-1])) == [record, record]
