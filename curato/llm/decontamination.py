@@ -6,8 +6,10 @@ in a document marks a passage of about the item's length around it, and a
 Smith-Waterman alignment of that passage with the item scores verbatim, edited
 and partly paraphrased copies alike.  It counts when it covers enough of the item
 or is long enough in itself, so a long quotation from a longer item is found too.
-An alignment with a very short item could be chance, so such an item has to occur
-whole and unchanged.
+Common words meet by chance, so an alignment must also be one that chance would
+hardly produce anywhere in the documents, given how often each word occurs.  Items
+whose words are so few and common that even a verbatim copy could be chance can't be
+searched for; they are logged.
 
 Benchmark items are the query set: they go to every task in blocks of bounded
 size, and each block passes over all documents.
@@ -15,11 +17,12 @@ size, and each block passes over all documents.
 
 from __future__ import annotations
 
+import logging
 import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -34,8 +37,10 @@ SEED_WORDS = 3
 RARE = 1e-6
 # ... and the rarest few triples of an item are seeds in any case.
 LEAST_SEEDS = 8
-# An alignment with a shorter item can't be told from chance; all its words have to follow each other.
-SHORTEST_ALIGNED = 8
+# An alignment counts if fewer than this many like it are expected by chance in all documents.
+CHANCE_MATCHES = 0.01
+# At least this many more words match than differ; in short items, all but LOST_WORDS.
+LEAST_SCORE, LOST_WORDS = 4, 2
 # Characters of scripts without spaces that say as much as a word.
 CHARACTERS_PER_WORD = 2
 BLOCK_WORDS = 2_000_000
@@ -44,6 +49,8 @@ MIN_SCORE = 0.5
 # ... or when this many more words match than differ, however long the item is.
 MIN_WORDS = 13
 
+log = logging.getLogger(__name__)
+
 _LETTERS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Wide punctuation, or a character (the group) of a script that puts no spaces between words: Thai, Lao, Tibetan,
 # Burmese, Khmer, Tai, Chinese and Japanese.
@@ -100,7 +107,28 @@ class _Items:
     words: list[np.ndarray]
     triples: list[np.ndarray]
     units: list[int]  # how many of an item's words say as much as one: more than one where they are characters
-    whole: dict[int, dict[int, list[int]]]  # items too short to align, by number of words and hash of them all
+    whole: dict[int, dict[int, list[int]]]  # items without a triple, by number of words and hash of them all
+    weights: list[np.ndarray] = field(default_factory=list)  # of each word, the logarithm of its share of all words
+    log_total: float = 0.0  # of the number of all words
+
+    def weigh(self, share: dict[int, float], total: int) -> None:
+        """Take in how common words are; words that no document has can't match."""
+        self.weights = [np.log([share.get(w, 1 / total) for w in words.tolist()]) for words in self.words]
+        self.log_total = np.log(total)
+
+    def chance(self, item: int, score: int, passage: np.ndarray) -> bool:
+        """Whether chance may align a passage with the item; words that differ make up for the rarest that match."""
+        common = np.sort(self.weights[item][np.isin(self.words[item], passage)])[::-1]
+        return bool(common[:score].sum() + self.log_total >= np.log(CHANCE_MATCHES))
+
+    def unsearchable(self) -> set[int]:
+        """Items of which even a verbatim copy may be chance."""
+        return {i for i, words in enumerate(self.words) if self.chance(i, len(words), words)}
+
+    def least_score(self, item: int, min_score: float, min_words: int) -> float:
+        """The score from which an alignment with the item counts."""
+        size, unit = len(self.words[item]), self.units[item]
+        return min(max(min_score * size, min(size - LOST_WORDS * unit, LEAST_SCORE * unit)), min_words * unit)
 
     def seeds(self, share: dict[int, float], min_words: int) -> dict[int, list[tuple[int, int]]]:
         """Items and positions by rare triple, given each word's share of all words.
@@ -108,8 +136,9 @@ class _Items:
         Any ``min_words`` consecutive words of an item hold a seed, be they ever so common.
         """
         found = defaultdict(list)
-        for item, (words, triples, unit) in enumerate(zip(self.words, self.triples, self.units)):
-            if len(words) < SHORTEST_ALIGNED * unit:
+        hopeless = self.unsearchable()
+        for item, (words, triples) in enumerate(zip(self.words, self.triples)):
+            if len(words) < SEED_WORDS or item in hopeless:
                 continue
             chance = np.array([share.get(w, 0.0) for w in words.tolist()])
             chance = np.prod(np.lib.stride_tricks.sliding_window_view(chance, SEED_WORDS), axis=1)
@@ -133,7 +162,7 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_word
                 block, size = _Items([], [], [], [], {}), 0
             characters = sum(bool(_UNSPACED.fullmatch(w.decode("utf-8", "surrogatepass"))) for w in runs.words)
             unit = CHARACTERS_PER_WORD if 2 * characters > len(runs) else 1
-            if len(runs) < SHORTEST_ALIGNED * unit:
+            if len(runs) < SEED_WORDS:
                 same = block.whole.setdefault(len(runs), {})
                 same.setdefault(int(runs.hashes(len(runs))[0]), []).append(len(block.ids))
             block.ids.append(item)
@@ -145,8 +174,8 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_word
         yield block
 
 
-def _word_shares(docs: DataFrame, text_column: str, vocabulary: np.ndarray) -> dict[int, float]:
-    """Share of all words of ``docs`` that each word hash in the sorted ``vocabulary`` has."""
+def _word_shares(docs: DataFrame, text_column: str, vocabulary: np.ndarray) -> tuple[dict[int, float], int]:
+    """Share of all words of ``docs`` that each word hash in the sorted ``vocabulary`` has, and how many words there are."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary) + 1, dtype=np.int64)  # the last is for all words
         for batch in batches:
@@ -160,13 +189,13 @@ def _word_shares(docs: DataFrame, text_column: str, vocabulary: np.ndarray) -> d
 
     counted = docs.select(text_column).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n"))
     counts = dict(counted.collect())
-    total = counts.pop(len(vocabulary), 1)
-    return {int(vocabulary[word]): n / total for word, n in counts.items()}
+    total = counts.pop(len(vocabulary), 0) or 1
+    return {int(vocabulary[word]): n / total for word, n in counts.items()}, total
 
 
 def _matches(text: str | None, items: _Items, seeds: dict[int, list[tuple[int, int]]], sorted_seeds: np.ndarray,
              sorted_whole: dict[int, np.ndarray], min_score: float, min_words: int) -> Iterator[tuple[int, float, float, int, int, str]]:
-    """The best alignment of each item that a text holds; for very short items, where they first occur."""
+    """The best alignment of each item that a text holds; for items without a triple, where they first occur."""
     runs = WordRuns(plain_words(text))
     triples = runs.hashes(SEED_WORDS)
     regions = set()
@@ -178,8 +207,10 @@ def _matches(text: str | None, items: _Items, seeds: dict[int, list[tuple[int, i
     for item, region in sorted(regions):
         words = items.words[item]
         begin = max(0, region * len(words) - len(words) // 2)
-        score, first, last = align(words, hashes[begin:(region + 2) * len(words) + len(words) // 2])
-        if score >= min(min_score * len(words), min_words * items.units[item]) and score > best.get(item, (0,))[0]:
+        passage = hashes[begin:(region + 2) * len(words) + len(words) // 2]
+        score, first, last = align(words, passage)
+        if score >= items.least_score(item, min_score, min_words) and score > best.get(item, (0,))[0] \
+                and not items.chance(item, score, passage[first:last + 1]):
             best[item] = score, begin + first, begin + last
     for length, known in sorted_whole.items():
         hashes = runs.hashes(length)
@@ -200,10 +231,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     ``score`` is the alignment's score as a share of what a verbatim copy of
     the whole item gets, and ``passage_score`` as a share of what a verbatim
     passage of its length gets.  Pairs are left out when ``score`` is below
-    ``min_score`` and fewer than ``min_words`` more words match than differ.  Null and
-    empty texts match nothing.  Items under ``SHORTEST_ALIGNED`` words match where all
-    their words occur in order and unchanged.  In scripts without spaces each
-    character is a word, and all these numbers of words are doubled.
+    ``min_score`` and fewer than ``min_words`` more words match than differ, when more than
+    one word of a short item is replaced, when no three words in a row are unchanged, and
+    when the match may be chance (``CHANCE_MATCHES``).  Items that can't be told
+    from chance at all, such as a single common word, match nothing and are logged.  Null and
+    empty texts match nothing.  In scripts without spaces each
+    character is a word, and all these numbers of words but the three are doubled.
     Repeated rows and repeated items are each reported.  Other columns are
     ignored.  Returns the document's id, the item's id, ``score``,
     ``passage_score``, ``first_word`` and ``last_word`` (from zero) and ``passage`` (its
@@ -215,7 +248,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     found_columns = "score double, passage_score double, first_word long, last_word long, passage string"
 
     def search(items: _Items) -> DataFrame:
-        seeds = items.seeds(_word_shares(docs, text_column, np.unique(np.concatenate(items.words))), min_words)
+        share, total = _word_shares(docs, text_column, np.unique(np.concatenate(items.words)))
+        items.weigh(share, total)
+        seeds = items.seeds(share, min_words)
+        hopeless = items.unsearchable()
+        if hopeless:
+            log.warning("%s benchmark items are too short or common to search for, such as %s", len(hopeless),
+                        [items.ids[i] for i in sorted(hopeless)[:20]])
+        items.whole = {length: {value: same for value, same in known.items() if same[0] not in hopeless}
+                       for length, known in items.whole.items()}
         shared = spark.sparkContext.broadcast((
             items, seeds, np.array(sorted(seeds), dtype=np.uint64),
             {length: np.array(sorted(known), dtype=np.uint64) for length, known in items.whole.items()}))

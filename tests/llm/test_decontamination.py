@@ -69,10 +69,43 @@ def test_short_items_and_scripts_without_spaces(spark, documents):
     texts = ["They asked: who wrote  HAMLET, and when", "who then wrote Hamlet", "nobody knows why, or why not",
              "问题：世界上最高的山，在哪里", "我们知道。" + chinese[:-1] + "，请回答", "ถาม " + thai + " ตอบ", "最高山的", "", None, "法国的首都是很美的"]
     rows = found(spark, documents, texts, items)
-    assert set(rows) == {(0, 0), (0, 1), (2, 2), (3, 4), (4, 5), (5, 6)}
+    assert set(rows) == {(0, 0), (0, 1), (3, 4), (4, 5), (5, 6)}
     assert all(r["score"] == r["passage_score"] == 1 for r in rows.values())
-    assert (rows[2, 2]["first_word"], rows[2, 2]["last_word"], rows[0, 0]["passage"]) == (2, 2, "who wrote hamlet")
-    assert set(found(spark, documents, texts, items[:5])) == {(0, 0), (0, 1), (2, 2), (3, 4)}
+    assert (rows[0, 0]["first_word"], rows[0, 0]["last_word"], rows[0, 0]["passage"]) == (2, 4, "who wrote hamlet")
+    assert set(found(spark, documents, texts, items[:5])) == {(0, 0), (0, 1), (3, 4)}
+
+
+def test_edited_short_questions_are_found_and_common_words_reported(spark, documents, caplog):
+    # Questions made up for the test, among random words.
+    rng = random.Random(19)
+    common = "what is the of in a to and".split()
+    noise = [" ".join(rng.choice(common) if rng.random() < 0.5 else f"w{rng.randrange(2000)}" for _ in range(300))
+             for _ in range(60)]
+    items = ["What is the boiling point of tungsten?", "the", "what is the", "tungsten melts", "w5"]
+    texts = ["what is the exact boiling point of tungsten", "what is the boiling point of wolfram",
+             "is the point of boiling tungsten", "tungsten melts late", "what is the matter"]
+    with caplog.at_level("WARNING", logger=decontamination.__name__):
+        assert set(found(spark, documents, texts + noise, items)) == {(0, 0), (1, 0), (3, 3)}
+    assert "3 benchmark items" in caplog.text and "[1, 2, 4]" in caplog.text
+
+
+def test_pairs_equal_brute_force(spark, documents):
+    rng = random.Random(20)
+    draw = lambda k: [f"w{rng.randrange(400)}" for _ in range(k)]
+    items = [draw(rng.randrange(4, 25)) for _ in range(25)]
+    texts = []
+    for _ in range(80):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randrange(5)):
+            copy[rng.randrange(len(copy))] = draw(1)[0]
+        texts.append(draw(rng.randrange(30)) + copy + draw(rng.randrange(30)))
+    triples = lambda words: set(zip(words, words[1:], words[2:]))
+    expected = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items)
+                if triples(text) & triples(item)
+                and plain_alignment(item, text) >= max(len(item) / 2, min(len(item) - 2, 4), 3)}
+    assert 40 < len(expected) < 80
+    assert set(found(spark, documents, [" ".join(t) for t in texts], [" ".join(i) for i in items],
+                     min_words=100)) == expected
 
 
 def test_passage_shared_by_all_documents_and_empty_tables(spark, documents):
