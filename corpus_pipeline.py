@@ -2,7 +2,8 @@
 
 Each stage reads what the one before it kept and has written, so a run that stops
 can go on from the last complete stage, and a lost executor repeats one stage's tasks
-at most.  ``docs`` has doc_id, text and lang; all its other columns are kept.  Each
+at most.  ``docs`` has doc_id, text and lang; all its other columns are kept, but
+``row_key_`` and ``row_number_`` are dropped, and the mix sets ``copy`` anew.  Each
 row is judged by itself, also when others have the same doc_id or it has none.
 """
 
