@@ -126,11 +126,17 @@ def share(count: str, total: str, terms: str) -> Column:
 
 
 def _block_distances(block: tuple, shares: pa.Table) -> pa.Table:
-    """Summed differences between any two sources over one block of terms."""
-    source, term = (shares[c].combine_chunks().dictionary_encode() for c in ("source", "term"))
+    """Summed differences between any two sources over one block of terms.
+
+    A row without a term has the share that its source gives to terms it lacks.
+    """
+    source = shares["source"].combine_chunks().dictionary_encode()
+    rows, values, lacking = source.indices.to_numpy(), shares["p"].to_numpy(), shares["term"].is_null().to_numpy()
+    term = shares["term"].drop_null().combine_chunks().dictionary_encode()
     count = len(source.dictionary)
     matrix = np.zeros((count, len(term.dictionary)), dtype=np.int64)
-    matrix[source.indices.to_numpy(), term.indices.to_numpy()] = shares["p"].to_numpy()
+    matrix[rows[lacking]] = values[lacking, None]
+    matrix[rows[~lacking], term.indices.to_numpy()] = values[~lacking]
     return pa.table({"lang": pa.repeat(block[0], count ** 2),
                      "source": source.dictionary.take(pa.array(np.repeat(np.arange(count), count))),
                      "item": source.dictionary.take(pa.array(np.tile(np.arange(count), count))),
@@ -156,10 +162,14 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
                     .join(counts.groupBy("lang").agg(F.sum("n").alias("lang_total")), "lang", "left")
                     .join(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left").na.fill(0), "sources")
 
-    shares = kept.join(checked_broadcast(groups), "lang").join(counts, ["lang", "source", "term"], "left").na.fill(0, ["n"]) \
-        .select("lang", "source", "term", share("n", "total", "terms").alias("p"))
     blocks = 1 + kept.count() * groups.count() // BLOCK_SHARES
-    distances = shares.groupBy("lang", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block")) \
+    used = counts.join(checked_broadcast(groups), ["lang", "source"]) \
+        .select("lang", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"), "source", "term",
+                share("n", "total", "terms").alias("p"))
+    lacking = groups.where("terms > 0") \
+        .select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+                "source", F.lit(None).cast("binary").alias("term"), share("0", "total", "terms").alias("p"))
+    distances = used.unionByName(lacking).groupBy("lang", "block") \
         .applyInArrow(_block_distances, "lang string, source string, item string, value long") \
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     others = groups.select("lang", F.col("source").alias("item"))
