@@ -14,8 +14,10 @@ A batch adds to the tables only what is new: its own counts of certificates and
 learners not seen before are stored as its increments, and readers add these up.  So
 a repeated delivery - in the same batch or any later one - counts once, and the
 result does not depend on how records are split into batches.  What was seen before
-the daily counts know from the stored records of the months that a batch touches, and
+the daily counts know from the stored records of the months that a batch spans, and
 the totals from the stream's state store, where a batch looks up its own keys only.
+A batch takes as many files as fit ``BATCH_BYTES``, so the fixed cost of a batch
+doesn't recur with every small file.
 Every ``MERGE_EVERY`` batches earlier increments are merged, so that reads don't grow
 with the number of batches.
 
@@ -44,8 +46,7 @@ from curato.sources.versions import read_newest, replace_table
 LATE_AFTER_HOURS = 48
 
 # Stored tables.  Readers declare these schemas, so a table whose batches were all empty reads as empty.
-ACCEPTED = T.StructType([*CERTIFICATES.fields, T.StructField("issue_day", T.DateType()),
-                         T.StructField("issue_month", T.DateType()), T.StructField("epoch", T.LongType())])
+ACCEPTED = T.StructType([*CERTIFICATES.fields, T.StructField("issue_day", T.DateType()), T.StructField("epoch", T.LongType())])
 DAILY_COUNTS = "channel_id string, issue_day date, certificates long, learners long, epoch long"
 HOURLY_COUNTS = "channel_id string, hour_start timestamp, certificates long"
 TOTALS = ("channel_id string, certificates long, learners long, first_issued_at timestamp,"
@@ -54,8 +55,8 @@ TOTALS = ("channel_id string, certificates long, learners long, first_issued_at
 # Batches between two merges of increments.
 MERGE_EVERY = 20
 
-# Tasks that write the records of one month in a batch.
-MONTH_PARTS = 8
+# Size of the files that a batch reads; a larger file is a batch of its own.
+BATCH_BYTES = 256 << 20
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -75,17 +76,14 @@ def is_late(issued: Column, loaded: Column, late_after_hours: float = LATE_AFTER
     return (F.unix_micros(loaded) - F.unix_micros(issued)) > F.lit(int(late_after_hours * MICROS_PER_HOUR))
 
 
-def read_certificate_stream(spark: SparkSession, location: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(CERTIFICATES)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_location(location)))
+def read_certificate_stream(spark: SparkSession, location: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Certificates in file order, in batches of ``BATCH_BYTES`` or else of so many files."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(CERTIFICATES).option(*limit).parquet(stream_location(location))
 
 
-def _write_epoch(df: DataFrame, folder: str, epoch: int, partition_by: str | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(os.path.join(folder, f"epoch={epoch}"))
+def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
+    df.write.mode("append").parquet(os.path.join(folder, f"epoch={epoch}"))
 
 
 def _not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,8 +92,8 @@ def _not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFra
 
 
 def _increments(batch: DataFrame, stored: DataFrame, group: list[str]) -> DataFrame:
-    """How many certificates and learners of each group are new in this batch."""
-    fresh = batch.join(_not_stored(batch, stored, ["certificate_id"]), "certificate_id", "left_semi")
+    """How many certificates and learners of each group are new in this batch, which holds each certificate once."""
+    fresh = batch.where(F.col("certificate_id").isNotNull()).join(stored.select("certificate_id"), "certificate_id", "left_anti")
     learners = _not_stored(batch, stored, [*group, "user_external_id"])
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     return fresh.select(*group, one.alias("certificates"), none.alias("learners")).unionByName(
@@ -128,11 +126,11 @@ def daily_counts_of(records: DataFrame) -> DataFrame:
 
 
 def start_daily_counts(spark: SparkSession, location: str, root: str,
-                       late_after_hours: float = LATE_AFTER_HOURS, files_per_trigger: int = 1,
+                       late_after_hours: float = LATE_AFTER_HOURS, files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start the daily-count pipeline; its tables live under ``root``.
 
-    ``root/accepted`` holds on-time records by epoch and issue month,
+    ``root/accepted`` holds on-time records by epoch, in ranges of issue days,
     ``root/quarantine`` the late ones, ``root/daily_counts`` each epoch's
     increments, ``root/checkpoint`` the stream's progress.
     """
@@ -143,18 +141,16 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
     def sink(batch: DataFrame, epoch: int) -> None:
         _merge_increments(spark, root, "daily_counts", epoch, read_daily_counts)
         batch = batch.dropDuplicates(["certificate_id"]) \
-            .withColumn("issue_day", utc_date(F.col("issued_at"))) \
-            .withColumn("issue_month", F.trunc("issue_day", "month")).persist()
+            .withColumn("issue_day", utc_date(F.col("issued_at"))).persist()
         try:
             late = is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)
-            _write_epoch(batch.where(late).drop("issue_day", "issue_month"), quarantine, epoch)
+            _write_epoch(batch.where(late).drop("issue_day"), quarantine, epoch)
             on_time = batch.where(~late)
-            _write_epoch(on_time.repartition("issue_month", F.pmod("certificate_id", F.lit(MONTH_PARTS))),
-                         accepted, epoch, "issue_month")
-            # Months touched by this batch: at most one per calendar month, so small.
-            touched = F.broadcast(on_time.select("issue_month").distinct())
-            stored = spark.read.schema(ACCEPTED).parquet(accepted).where(F.col("epoch") < epoch) \
-                .join(touched, "issue_month", "left_semi")
+            _write_epoch(on_time.repartitionByRange("issue_day"), accepted, epoch)
+            # Records arrive in order, so the months of a batch are few and hold little of earlier batches.
+            first, last = on_time.agg(F.trunc(F.min("issue_day"), "month"), F.last_day(F.max("issue_day"))).first()
+            stored = spark.read.schema(ACCEPTED).parquet(accepted).where(
+                (F.col("epoch") < epoch) & F.col("issue_day").between(F.lit(first), F.lit(last)))
             _write_epoch(_increments(on_time, stored, ["channel_id", "issue_day"]), counts, epoch)
         finally:
             batch.unpersist()
@@ -165,7 +161,7 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
     return writer.start()
 
 
-def start_totals(spark: SparkSession, location: str, root: str, files_per_trigger: int = 1,
+def start_totals(spark: SparkSession, location: str, root: str, files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Start the per-channel totals pipeline; its tables live under ``root``.
 
@@ -192,7 +188,7 @@ def start_totals(spark: SparkSession, location: str, root: str, files_per_trigge
 
 
 def start_hourly_counts(spark: SparkSession, location: str, root: str, late_after_hours: int = LATE_AFTER_HOURS,
-                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Publish each channel's certificates per UTC hour of issue, once the hour can't change any more.
 
     Records arrive in the order in which they were loaded and count up to

@@ -133,6 +133,17 @@ def test_merged_increments_are_not_read_again(spark, monkeypatch):
     assert {r["channel_id"]: r["certificates"] for r in S.read_totals(spark, root).collect()} == {"a": 6, "b": 1, "": 1}
 
 
+def test_small_files_share_a_batch_and_months_a_file(spark):
+    inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
+    for part in range(3):  # made up: a certificate a month for three years
+        _deliver(spark, inbox, [(m, "a", f"u{m}", m * 730, 1) for m in range(part * 12, part * 12 + 12)])
+    S.start_daily_counts(spark, inbox, root).awaitTermination()
+    accepted = spark.read.schema(S.ACCEPTED).parquet(f"{root}/accepted")
+    assert accepted.select("epoch").distinct().count() == 1
+    assert len(accepted.inputFiles()) <= 8
+    assert S.read_daily_counts(spark, root).agg({"certificates": "sum"}).first()[0] == 36
+
+
 # Made up: the last record completes all hours that end 48 hours before it.
 HOURS = [(1, "a", "u1", 0, 1), (2, "a", "u1", 0.5, 48), (1, "a", "u1", 0, 1), (3, "", "u1", 0.9, 48.5), (4, "b", "u2", 1, 48),
          (5, "a", "u2", 2, 47.9), (2, "a", "u1", 0.5, 48), (6, "a", "u3", 50, 0)]
