@@ -245,7 +245,9 @@ def correct_late(spark: SparkSession, root: str) -> DataFrame:
     day = ["channel_id", "issue_day"]
     late = read_quarantine(spark, root).withColumn("issue_day", utc_date(F.col("issued_at")))
     accepted = spark.read.schema(ACCEPTED).parquet(os.path.join(root, "accepted"))
-    added, counts = _increments(late, accepted, day), read_daily_counts(spark, root)
+    counts = read_daily_counts(spark, root)
+    # Stored, as both the corrected counts and the result need it.
+    added = replace_table(_increments(late, accepted, day), os.path.join(root, "late_increments"))
     replace_table(counts.unionByName(added).groupBy(*day).agg(
         F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners")),
         os.path.join(root, "corrected_counts"))

@@ -144,6 +144,15 @@ def test_small_files_share_a_batch_and_months_a_file(spark):
     assert S.read_daily_counts(spark, root).agg({"certificates": "sum"}).first()[0] == 36
 
 
+def test_late_increments_are_worked_out_once(spark):
+    inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
+    _deliver(spark, inbox, LATE + FIRST)
+    S.start_daily_counts(spark, inbox, root).awaitTermination()
+    corrected = S.correct_late(spark, root)
+    assert not any("accepted" in file for file in corrected.inputFiles())
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in corrected.collect()} == {("a", 3, 4, 2, 2), ("b", 0, 1, 0, 1)}
+
+
 # Made up: the last record completes all hours that end 48 hours before it.
 HOURS = [(1, "a", "u1", 0, 1), (2, "a", "u1", 0.5, 48), (1, "a", "u1", 0, 1), (3, "", "u1", 0.9, 48.5), (4, "b", "u2", 1, 48),
          (5, "a", "u2", 2, 47.9), (2, "a", "u1", 0.5, 48), (6, "a", "u3", 50, 0)]
