@@ -144,6 +144,15 @@ def test_small_files_share_a_batch_and_months_a_file(spark):
     assert S.read_daily_counts(spark, root).agg({"certificates": "sum"}).first()[0] == 36
 
 
+def test_late_records_of_small_files_are_quarantined_together(spark):
+    inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
+    for rows in (LATE, SECOND, FIRST):
+        _deliver(spark, inbox, rows)
+    S.start_daily_counts(spark, inbox, root).awaitTermination()
+    assert os.listdir(f"{root}/quarantine") == ["epoch=0"]
+    assert {r["certificate_id"] for r in S.read_quarantine(spark, root).collect()} == {1, 2}
+
+
 def test_late_increments_are_worked_out_once(spark):
     inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
     _deliver(spark, inbox, LATE + FIRST)
