@@ -31,7 +31,8 @@ folder lets a stopped query resume where it left off.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curato.functions.text import utc_date
+from curato.session import RECOMMENDED_CONF
 from curato.sources.schemas import CERTIFICATES
 from curato.sources.versions import read_newest, replace_table
 
@@ -82,6 +84,18 @@ def read_certificate_stream(spark: SparkSession, location: str, files_per_trigge
     return spark.readStream.schema(CERTIFICATES).option(*limit).parquet(stream_location(location))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on the executors' disks, also if the session's setting is another."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, RECOMMENDED_CONF[provider])
+    try:
+        yield
+    finally:
+        spark.conf.set(provider, before)
+
+
 def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
     df.write.mode("append").parquet(os.path.join(folder, f"epoch={epoch}"))
 
@@ -184,7 +198,8 @@ def start_totals(spark: SparkSession, location: str, root: str, files_per_trigge
         .dropDuplicates(["channel_id", "kind", "key"])
     writer = fresh.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def start_hourly_counts(spark: SparkSession, location: str, root: str, late_after_hours: int = LATE_AFTER_HOURS,

@@ -162,6 +162,23 @@ def test_late_increments_are_worked_out_once(spark):
     assert {tuple(r)[:1] + tuple(r)[2:] for r in corrected.collect()} == {("a", 3, 4, 2, 2), ("b", 0, 1, 0, 1)}
 
 
+@pytest.mark.parametrize("start", [S.start_totals])
+def test_streams_keep_their_state_on_disk_in_any_session(spark, start):
+    inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
+    _deliver(spark, inbox, FIRST)
+    setting, in_memory = "spark.sql.streaming.stateStore.providerClass", \
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, in_memory)
+    try:
+        start(spark, inbox, root).awaitTermination()
+        assert spark.conf.get(setting) == in_memory
+    finally:
+        spark.conf.set(setting, before)
+    with open(f"{root}/checkpoint/offsets/0") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
+
+
 # Made up: the last record completes all hours that end 48 hours before it.
 HOURS = [(1, "a", "u1", 0, 1), (2, "a", "u1", 0.5, 48), (1, "a", "u1", 0, 1), (3, "", "u1", 0.9, 48.5), (4, "b", "u2", 1, 48),
          (5, "a", "u2", 2, 47.9), (2, "a", "u1", 0.5, 48), (6, "a", "u3", 50, 0)]
