@@ -162,7 +162,7 @@ def test_late_increments_are_worked_out_once(spark):
     assert {tuple(r)[:1] + tuple(r)[2:] for r in corrected.collect()} == {("a", 3, 4, 2, 2), ("b", 0, 1, 0, 1)}
 
 
-@pytest.mark.parametrize("start", [S.start_totals])
+@pytest.mark.parametrize("start", [S.start_totals, S.start_hourly_counts])
 def test_streams_keep_their_state_on_disk_in_any_session(spark, start):
     inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
     _deliver(spark, inbox, FIRST)
