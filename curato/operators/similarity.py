@@ -12,22 +12,27 @@ length of ``s``; only texts agreeing on two whole segments meet, and
 ``jaccard_pairs`` approximates the pairs of texts whose character-trigram
 sets have a high Jaccard index, with MinHash signatures split into bands
 (locality-sensitive hashing): texts meet only when a whole band of ``rows``
-minimum hashes agrees, then the exact index filters them.  With ``bands`` =
-20 and ``rows`` = 5 a pair at J = 0.8 meets with probability above 99.9%.
-
-Both run on built-in expressions (``xxhash64``, ``levenshtein``, array
-functions); the combinations to probe come from small generators exploded per
-row, not from a join.
+minimum hashes agrees.  With ``bands`` = 65 and ``rows`` = 8 a pair at J = 0.7
+meets with probability 98%, and one at J = 0.3 with less than 1%.  Where they
+meet, small bitmaps of the trigrams rule out nearly all that aren't similar, so
+that only similar pairs are shuffled and get their exact index.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curato.session import checkpoint_root
+from curato.session import checkpoint_root, stored
+
+# Size of the bitmaps that sift pairs of texts, in 64-bit numbers.
+BITMAP_LONGS = 8
 
 
 def _segment_len(length: Column, k: Column | int, m: int) -> Column:
@@ -119,32 +124,73 @@ def trigram_set(text: Column) -> Column:
     return F.when(F.length(text) >= 3, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
+def _sketches(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For batches of (id, hashes of the trigrams): each text's bitmap and its ``bands`` hashes of ``rows`` minimum hashes each."""
+    rng = np.random.default_rng(7)
+    odd, shift, weights = (rng.integers(0, 1 << 64, size, np.uint64) for size in (bands * rows, bands * rows, (bands, rows)))
+    odd, weights, bits = odd | np.uint64(1), weights | np.uint64(1), 64 * BITMAP_LONGS
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch.column("grams").offsets.to_numpy()
+            grams, n = batch.column("grams").values.to_numpy().view(np.uint64), len(ends) - 1
+            found = np.empty((n, bands), np.uint64)
+            for i in range(n):
+                least = (grams[ends[i]:ends[i + 1], None] * odd + shift).min(axis=0)
+                found[i] = ((least ^ (least >> np.uint64(31))).reshape(bands, rows) * weights).sum(axis=1)
+            # One bit for each trigram, whether or not another one has it too.
+            used = np.zeros((n, bits), bool)
+            used[np.repeat(np.arange(n), np.diff(ends)), grams[ends[0]:ends[-1]] % np.uint64(bits)] = True
+            maps = np.packbits(used, axis=1).view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * bands, pa.int32()), pa.array(found.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(np.diff(ends), pa.int32()), *[pa.array(maps[:, i].copy()) for i in range(BITMAP_LONGS)], lists],
+                ["id", "n", *[f"b{i}" for i in range(BITMAP_LONGS)], "bands"])
+
+    return sketch
+
+
+def _similar(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For batches of (text1, text2): those whose exact Jaccard index is >= ``threshold``, with the index."""
+    def grams(text: str) -> set[str]:
+        return {text[i:i + 3] for i in range(len(text) - 2)}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = ((grams(a), grams(b)) for a, b in zip(*(column.to_pylist() for column in batch.columns)))
+            index = np.array([len(a & b) / len(a | b) for a, b in pairs], np.float64)
+            scored = pa.RecordBatch.from_arrays([*batch.columns, pa.array(index)], ["text1", "text2", "similarity"])
+            yield scored.filter(pa.array(index >= threshold))
+
+    return score
+
+
+def _differing_bits(one: str, two: str) -> Column:
+    return reduce(Column.__add__, [F.bit_count(F.col(f"{one}{i}").bitwiseXOR(F.col(f"{two}{i}"))) for i in range(BITMAP_LONGS)])
+
+
 def jaccard_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.7,
-                  bands: int = 20, rows: int = 5) -> DataFrame:
+                  bands: int = 65, rows: int = 8) -> DataFrame:
     """Pairs (``text1`` < ``text2``) of distinct texts whose trigram Jaccard index is >= ``threshold``.
 
     Approximate in recall only: every returned pair carries its exact index.
     """
-    checkpoint_root(texts.sparkSession)
-    t = texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).distinct() \
-        .where(F.length("t") >= 3).withColumn("tri", trigram_set(F.col("t"))).checkpoint()
-    n_hash = bands * rows
-    # MinHash signature: one min(xxhash64(seed, trigram)) per seed, as a plain
-    # (code-generated) aggregate over the exploded trigrams of each text.
-    grams = t.select("t", F.explode("tri").alias("g"))
-    sig = grams.groupBy("t").agg(*[F.min(F.xxhash64(F.lit(i), F.col("g"))).alias(f"h{i}")
-                                   for i in range(n_hash)])
-    band_hashes = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)])
-                            for b in range(bands)])
-    buckets = sig.select("t", F.posexplode(band_hashes).alias("band", "h"))
-    a = buckets.select(F.col("t").alias("t1"), "band", "h")
-    b = buckets.select(F.col("t").alias("t2"), "band", "h")
-    cand = a.join(b, ["band", "h"]).where(F.col("t1") < F.col("t2")).select("t1", "t2").distinct()
-    tri = t.select("t", "tri")
-    cand = cand.join(tri.select(F.col("t").alias("t1"), F.col("tri").alias("tri1")), "t1") \
-        .join(tri.select(F.col("t").alias("t2"), F.col("tri").alias("tri2")), "t2")
-    inter = F.size(F.array_intersect("tri1", "tri2"))
-    union = F.size(F.array_union("tri1", "tri2"))
-    sim = (inter / union).cast("double")
-    return cand.select(F.col("t1").alias("text1"), F.col("t2").alias("text2"), sim.alias("similarity")) \
-        .where(F.col("similarity") >= F.lit(threshold))
+    spark = texts.sparkSession
+    t = stored(texts.select(F.col(text).alias("t")).where(F.length("t") >= 3).distinct()
+               .withColumn("id", F.monotonically_increasing_id()), "similar-texts")
+    # Few short texts fill one partition, but are much work.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grams = t.repartition(parts).select(
+        "id", F.transform(trigram_set(F.col("t")), lambda g: F.xxhash64(g)).alias("grams"))
+    maps = [f"b{i}" for i in range(BITMAP_LONGS)]
+    buckets = stored(grams.mapInArrow(_sketches(bands, rows), f"id long, n int, {' long, '.join(maps)} long, bands array<long>")
+                     .select("id", "n", *maps, F.explode("bands").alias("band")), "similar-buckets")
+    one, two = (buckets.select("band", *[F.col(c).alias(f"{side}_{c}") for c in buckets.columns if c != "band"]) for side in "xy")
+    # Bits that differ come from trigrams that only one of the texts has, of which similar texts have few.
+    most = F.lit((1 - threshold) / (1 + threshold)) * (F.col("x_n") + F.col("y_n")) + F.lit(1e-6)
+    close = one.join(two, "band").where((F.col("x_id") < F.col("y_id")) & (_differing_bits("x_b", "y_b") <= most)) \
+        .select("x_id", "y_id").distinct().repartition(parts)
+    pairs = close.join(t.select(F.col("id").alias("x_id"), F.col("t").alias("x")), "x_id") \
+        .join(t.select(F.col("id").alias("y_id"), F.col("t").alias("y")), "y_id") \
+        .select(F.least("x", "y").alias("text1"), F.greatest("x", "y").alias("text2"))
+    return pairs.mapInArrow(_similar(threshold), "text1 string, text2 string, similarity double")

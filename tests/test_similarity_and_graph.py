@@ -2,12 +2,13 @@
 
 import itertools
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from curato.functions.text import name_key
 from curato.operators.graph import connected_components
-from curato.operators.similarity import edit_distance_pairs, jaccard_pairs, trigram_set
+from curato.operators.similarity import BITMAP_LONGS, _sketches, edit_distance_pairs, jaccard_pairs, trigram_set
 from curato.plans import analytics as A
 from curato.plans import datasets as D
 from curato.plans.context import CatalogContext
@@ -93,6 +94,26 @@ def test_trigram_jaccard_is_exact_and_complete_on_small_input(spark):
     assert strong <= set(got)
 
 
+def test_texts_that_are_half_alike_rarely_meet(spark):
+    """Bands hold texts apart that share a topic, and bitmaps never differ in more bits than the texts in trigrams."""
+    rng = random.Random(5)  # made-up names: one topic, followed by any words
+    texts = ["vendas consultivas " + "".join(rng.choice("abcdefghij") for _ in range(30)) for _ in range(80)]
+    texts += [t[:-1] + "x" for t in texts[:10]]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string").select(
+        "id", F.transform(trigram_set(F.col("t")), lambda g: F.xxhash64(g)).alias("grams"))
+    schema = f"id long, n int, {', '.join(f'b{i} long' for i in range(BITMAP_LONGS))}, bands array<long>"
+    found = {r["id"]: r for r in df.mapInArrow(_sketches(65, 8), schema).collect()}
+    met = set()
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        one, two = found[a], found[b]
+        bits = sum(((one[f"b{i}"] ^ two[f"b{i}"]) & (2**64 - 1)).bit_count() for i in range(BITMAP_LONGS))
+        assert bits <= len(trigrams(texts[a]) ^ trigrams(texts[b]))
+        if set(one["bands"]) & set(two["bands"]):
+            met.add((a, b))
+    alike = {(i, 80 + i) for i in range(10)}
+    assert alike <= met and len(met) < 0.05 * len(texts) ** 2 / 2
+
+
 def test_trigram_set_counts_code_points(spark):
     df = spark.createDataFrame([("ação",), ("ab",), ("",), ("abcab",)], "t string")
     got = [sorted(r[0]) for r in df.select(trigram_set(F.col("t"))).collect()]
