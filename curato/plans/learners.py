@@ -9,10 +9,14 @@ from curato.functions.text import utc_date
 from curato.operators.joins import checked_broadcast
 from curato.plans import analytics as A
 from curato.plans.context import CatalogContext
+from curato.session import stored
 
 # Sketches hold up to two to this power of learners exactly; larger ones are off by about 1%.
 SKETCH_BITS = 14
 
+# Courses of one item that meet as many others in one place when pairs are made.
+COURSES_PER_BLOCK = 2000
+
 
 def trail_completion_curve(ctx: CatalogContext) -> DataFrame:
     """Share of each trail's learners who are done after so many days, by the product-limit estimate.
@@ -62,19 +66,38 @@ def course_order(ctx: CatalogContext) -> DataFrame:
 def shared_learners(ctx: CatalogContext, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """For owned courses that share teaching content: how many learners have either, and how many both.
 
-    Each course's learners are sketched once; pairs then only combine two sketches.
+    Each course's learners are sketched once; pairs then only combine two sketches.  An
+    item in many courses makes far more pairs than there are courses, so pairs are never
+    shuffled: an item's courses are dealt into blocks, every two blocks meet in one
+    place, and a pair counts where the first of its shared items is.
     """
     held = A.teaching_memberships(ctx)
-    one, two = (held.select(F.col("channel_id").alias(f"channel_id{i}"), "content_id") for i in (1, 2))
-    pairs = one.join(two, "content_id").where("channel_id1 < channel_id2").groupBy("channel_id1", "channel_id2").agg(
-        F.count(F.lit(1)).alias("shared_items"))
+    blocks = held.groupBy("content_id").agg(F.count(F.lit(1)).alias("courses")).where("courses > 1") \
+        .select("content_id", F.ceil(F.col("courses") / COURSES_PER_BLOCK).alias("blocks"))
+    items = held.join(blocks, "content_id").groupBy("channel_id").agg(
+        F.sort_array(F.collect_list(F.struct("content_id", "blocks"))).alias("items"))
     sketches = ctx.sources.certificates.where(F.col("user_external_id").isNotNull()).groupBy("channel_id").agg(
         F.theta_sketch_agg("user_external_id", sketch_bits).alias("learners"))
-    for i in (1, 2):
-        pairs = pairs.join(sketches.select(F.col("channel_id").alias(f"channel_id{i}"), F.col("learners").alias(f"of{i}")),
-                           f"channel_id{i}", "left")
+    courses = stored(items.join(sketches, "channel_id", "left"), "courses-sharing-items")
+
+    place = ["content_id", "block1", "block2"]
+    tasks = int(ctx.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(i: int) -> DataFrame:
+        """The courses of each item as first or second of a pair, once for every block of the others."""
+        rows = courses.select(F.col("channel_id").alias(f"channel_id{i}"), F.col("learners").alias(f"of{i}"),
+                              F.col("items.content_id").alias(f"items{i}"), F.inline("items"))
+        # A fixed number of tasks, since the work of each is in its pairs and not in the size of its rows.
+        return rows.withColumn(f"block{i}", F.pmod(F.xxhash64(f"channel_id{i}"), "blocks")) \
+            .withColumn(f"block{3 - i}", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+            .drop("blocks").repartition(tasks, *place)
+
+    only_one = (F.size("items1") == 1) | (F.size("items2") == 1)
+    shared = F.when(only_one, F.array("content_id")).otherwise(F.array_intersect("items1", "items2"))
+    pairs = side(1).join(side(2).hint("merge"), place).where(
+        (F.col("channel_id1") < F.col("channel_id2")) & (only_one | (shared[0] == F.col("content_id"))))
     either = F.coalesce(F.theta_union("of1", "of2", sketch_bits), "of1", "of2")
-    return pairs.select("channel_id1", "channel_id2", "shared_items", *[
+    return pairs.select("channel_id1", "channel_id2", F.size(shared).cast("long").alias("shared_items"), *[
         F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).alias(name)
         for name, sketch in (("learners_either", either), ("learners_both", F.theta_intersection("of1", "of2")))])
 

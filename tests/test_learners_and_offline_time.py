@@ -90,6 +90,21 @@ def test_shared_learners_are_exact_when_few_and_close_when_many(spark):
     assert many["a", "b"]["learners_both"] == pytest.approx(1000, abs=700)
 
 
+def test_shared_learners_of_an_item_in_many_courses(spark, monkeypatch):
+    monkeypatch.setattr(learners, "COURSES_PER_BLOCK", 3)
+    held = {f"c{n:02}": {"hot", f"i{n % 4}", f"j{n % 6}"} for n in range(20)} | {"d": {"i1"}, "e": {"alone"}}
+    users = {c: {n % 5, n % 7, n % 3} for n, c in enumerate(held)}
+    ctx = build(spark, channels=[channel(c, c, c) for c in held],
+                assignments=[assignment(c, c, c, i, i) for c, items in held.items() for i in sorted(items)],
+                certificates=[certificate(n * 10 + u, c, f"u{u}", at(1)) for n, c in enumerate(held) for u in users[c]])
+    found = learners.shared_learners(ctx)
+    # Only courses are shuffled, once for each side of a pair, and never the pairs.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (a, b, len(held[a] & held[b]), len(users[a] | users[b]), len(users[a] & users[b]))
+        for a in sorted(held) for b in sorted(held) if a < b and held[a] & held[b]]
+
+
 def test_audit_cube_tells_null_values_from_subtotals(spark):
     ctx = build(spark, channels=[channel("a", "1", "A", created="bad"), channel("b", "2", "B", icon="")],
                 assignments=[assignment("a", "1", "A", "x", "x", ctype=None), assignment("b", "2", "B", "x", "x")])
