@@ -61,26 +61,41 @@ def content_influence(ctx: CatalogContext) -> DataFrame:
 
     A course passes its weight to its items in equal parts, and items pass most of
     theirs back to their courses, until nothing changes any more (power iteration).
+    What an item of a single course passes back is a fixed share of that course's own
+    weight, so only the items that several courses hold take part in the steps.
     """
     held = stored(A.course_items(ctx).where("content_id != ''"), "held-items")
-    sizes = held.groupBy("channel_id").agg(F.count(F.lit(1)).alias("items"))
     spread = held.groupBy("content_id").agg(F.count(F.lit(1)).alias("courses"))
-    edges = stored(held.join(sizes, "channel_id").join(spread, "content_id"), "weighted-items")
-    courses, placements = sizes.count(), edges.count()
+    placed = held.join(spread, "content_id")
+    sizes = placed.groupBy("channel_id").agg(F.count(F.lit(1)).alias("items"), F.count_if(F.col("courses") == 1).alias("alone"))
+    edges = stored(placed.join(sizes, "channel_id"), "weighted-items")
+    courses, placements = held.select("channel_id").distinct().count(), edges.count()
     # Without the equal share for all courses, an item's influence would be its share of all placements.
     influence = spread.select("content_id", "courses", (F.col("courses") / placements).alias("influence"))
+    if not placements:
+        return influence
+
+    def passed_on(edges: DataFrame, influence: DataFrame) -> DataFrame:
+        """Influence of the items of ``edges``, given that of the items that several courses hold."""
+        before = influence.select("content_id", F.col("influence").alias("before"))
+        from_shared = F.coalesce(F.sum(F.col("before") / F.col("courses")), F.lit(0.0))
+        weights = edges.join(before, "content_id", "left").groupBy("channel_id", "items", "alone").agg(
+            ((1 - FROM_ITEMS) / courses + FROM_ITEMS * from_shared).alias("weight")).select(
+            "channel_id", (F.col("weight") / (1 - FROM_ITEMS * F.col("alone") / F.col("items"))).alias("weight"))
+        return edges.join(weights, "channel_id").groupBy("content_id", "courses").agg(
+            F.sum(F.col("weight") / F.col("items")).alias("influence"))
+
+    shared = stored(edges.where("courses > 1"), "shared-items")
+    influence = influence.where("courses > 1")
     change = 1.0
-    while placements and change > SMALLEST_CHANGE:
+    while change > SMALLEST_CHANGE:
         for _ in range(STEPS_AT_ONCE):
-            before = influence.select("content_id", F.col("influence").alias("before"))
-            weights = edges.join(before, "content_id").groupBy("channel_id").agg(
-                ((1 - FROM_ITEMS) / courses + FROM_ITEMS * F.sum(F.col("before") / F.col("courses"))).alias("weight"))
-            influence = edges.join(weights, "channel_id").groupBy("content_id", "courses").agg(
-                F.sum(F.col("weight") / F.col("items")).alias("influence"))
+            before, influence = influence, passed_on(shared, influence)
+        before = before.select("content_id", F.col("influence").alias("before"))
         influence = stored(influence.join(before, "content_id"), "influence")
-        change = influence.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0]
+        change = influence.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0] or 0.0
         influence = influence.drop("before")
-    return influence
+    return passed_on(edges, influence)
 
 
 def merge_courses(ctx: CatalogContext, out_dir: str) -> DataFrame:

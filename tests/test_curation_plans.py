@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from catalog_builder import assignment, build, channel, content
 from curato.operators.ranking import running_totals
 from curato.plans import curation
+from curato.session import stored
 from curato.sources.reader import read_table
 from test_learners_and_offline_time import at, certificate
 
@@ -60,6 +61,23 @@ def test_influence_equals_dense_solution(spark):
     assert [found[i]["courses"] for i in items] == holds.sum(axis=0).tolist()
 
 
+def test_influence_steps_leave_out_items_of_single_courses(spark, monkeypatch):
+    steps = []
+
+    def watched(df, purpose):
+        table = stored(df, purpose)
+        if purpose == "influence":
+            steps.append({r["content_id"] for r in table.collect()})
+        return table
+
+    monkeypatch.setattr(curation, "stored", watched)
+    found = curation.content_influence(catalog(spark, {"a": ["x", "y", "p"], "b": ["x", "y"], "c": ["y", "q"], "d": ["r", "s"]}))
+    assert {r["content_id"] for r in found.collect()} == set("xypqrs")
+    assert steps and all(items == {"x", "y"} for items in steps)
+    nothing_shared = curation.content_influence(catalog(spark, {"a": ["x", "y"], "b": ["z"]})).collect()
+    assert {r["content_id"]: r["influence"] for r in nothing_shared} == pytest.approx({"x": 0.25, "y": 0.25, "z": 0.5})
+
+
 def test_merged_courses_keep_items_and_certificates(spark, scratch_dir):
     ctx = build(
         spark, channels=[channel(c, n, name) for c, n, name in (("a", "1", "Same"), ("b", "3", " same "), ("c", "2", "SAME"), ("d", "4", "Other"))],
