@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # columns), so half a million rows stay in the tens of megabytes.
 BROADCAST_MAX_ROWS = 500_000
 
+# Joined rows of one key that one task makes.
+ROWS_PER_TASK = 4_000_000
+
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df``.
@@ -58,3 +61,26 @@ def left_join_small_left(small: DataFrame, big: DataFrame, key: str,
         unmatched = unmatched.withColumn(c, F.lit(None).cast(big.schema[c].dataType))
     cols = small.columns + big_cols
     return matched.select(*cols).unionByName(unmatched.select(*cols))
+
+
+def join_in_parts(left: DataFrame, right: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """``left INNER JOIN right ON key`` for keys with many rows on both sides.
+
+    Such a key yields far more rows than it has on either side, so splitting
+    partitions by their size doesn't help.  Here both sides of the key are dealt into
+    parts, and every two parts meet in one task.  ``pairs`` has the ``key`` and
+    about how many joined ``pairs`` it makes; keys without a row there stay whole.
+    """
+    # A key with so many pairs has thousands of rows, so there are few of them.
+    parts = F.broadcast(pairs.where(F.col("pairs") > ROWS_PER_TASK).select(
+        key, F.ceil(F.sqrt(F.col("pairs") / ROWS_PER_TASK)).alias("parts_")))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = [key, "part1_", "part2_"]
+
+    def side(df: DataFrame, own: str, other: str) -> DataFrame:
+        count = F.coalesce("parts_", F.lit(1).cast("long"))
+        # A fixed number of tasks, since the work of each is in the rows it makes and not in those it reads.
+        return df.join(parts, key, "left").withColumn(own, F.pmod(F.xxhash64(*df.columns), count)) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), count - 1))).drop("parts_").repartition(tasks, *place)
+
+    return side(left, "part1_", "part2_").join(side(right, "part2_", "part1_"), place).drop("part1_", "part2_")

@@ -17,6 +17,7 @@ from curato.functions.text import (
     safe_date,
     to_int,
 )
+from curato.operators.joins import join_in_parts
 from curato.operators.ranking import first_per_key
 from curato.plans import datasets as D
 from curato.plans import rules as R
@@ -111,7 +112,11 @@ def trail_assessments(ctx: CatalogContext) -> DataFrame:
         q = D.assessment_items(ctx).select(F.col("content_id").alias("assessment_id"), "assessment_name")
         # Course side first: each course's teaching rows times its assessments.
         course_side = c.join(a, "course_ext", "inner").join(q, "assessment_id", "inner")
-        out = t.join(course_side, "content_id", "inner")
+        # An item in many trails and courses makes rows by the product of both.
+        placed = t.groupBy("content_id").agg(F.count(F.lit(1)).alias("in_trails")).join(
+            D.scoped_courses(ctx).groupBy("content_id").agg(F.count(F.lit(1)).alias("in_courses")), "content_id")
+        out = join_in_parts(t, course_side, "content_id",
+                            placed.select("content_id", (F.col("in_trails") * F.col("in_courses")).alias("pairs")))
         return out.select("trail_external_id", "trail_name", "trail_content", "course_content",
                           "course_name", "assessment_id", "assessment_name")
     return ctx.memo("trail_assessments", build)

@@ -8,12 +8,24 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
+from curato.operators import joins
 from curato.operators.joins import left_join_small_left
 from curato.operators.ranking import common_prefix, first_per_key, rank_desc
 from curato.plans import reports as R
 from curato.plans.context import CatalogContext
 
 
+def test_rows_of_a_common_key_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+    keys = ["hot"] * 30 + ["x", "x", "y", None]
+    left = spark.createDataFrame([(k, n // 2) for n, k in enumerate(keys)], "k string, a int")
+    right = spark.createDataFrame([(k, n // 3) for n, k in enumerate(keys + ["z"])], "k string, b int")
+    pairs = spark.createDataFrame([("hot", 900), ("x", 4), ("y", 1)], "k string, pairs long")
+    found = joins.join_in_parts(left, right, "k", pairs)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
+    assert found.where("k = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_left_join_small_left_keeps_unmatched_once(spark):
     small = spark.createDataFrame([("x", 1), ("y", 2), ("", 3)], "k string, s int")
     big = spark.createDataFrame([("x", "p"), ("x", "q"), ("", "r"), ("z", "t")], "k string, b string")
