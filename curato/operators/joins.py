@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curato.session import stored
+
 # Default row bound under which a side may be broadcast to every executor.  The
 # sides this library broadcasts are narrow (a key and up to four short text
 # columns), so half a million rows stay in the tens of megabytes.
@@ -21,6 +23,9 @@ BROADCAST_MAX_ROWS = 500_000
 # Joined rows of one key that one task makes.
 ROWS_PER_TASK = 4_000_000
 
+# An item is common when it joins more rows than so many for each of its own.
+PAIRS_PER_ROW = 10
+
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df``.
@@ -84,3 +89,37 @@ def join_in_parts(left: DataFrame, right: DataFrame, key: str, pairs: DataFrame)
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), count - 1))).drop("parts_").repartition(tasks, *place)
 
     return side(left, "part1_", "part2_").join(side(right, "part2_", "part1_"), place).drop("part1_", "part2_")
+
+
+def count_reached(holders: DataFrame, reached: DataFrame, key: str, item: str, value: str) -> DataFrame:
+    """(``key``, ``reached``): how many distinct values each key of ``holders`` reaches through its items.
+
+    ``holders`` has ``key`` and ``item``, ``reached`` has ``item`` and ``value``; nulls don't count, and
+    keys that reach nothing are left out.  An item with many keys and many values would join into their
+    product.  Such common items are few, and so are the sets of them that keys hold.  So these sets are
+    joined with those that lead to a value, as counts; only what other items add is joined one by one.
+    """
+    holders = stored(distinct_keys(holders, [key, item]), "item-holders")
+    reached = stored(distinct_keys(reached, [item, value]), "item-values")
+    sizes = holders.groupBy(item).agg(F.count(F.lit(1)).alias("keys_")).join(
+        reached.groupBy(item).agg(F.count(F.lit(1)).alias("values_")), item)
+    common = F.broadcast(stored(
+        sizes.where(F.col("keys_") * F.col("values_") > PAIRS_PER_ROW * (F.col("keys_") + F.col("values_")))
+        .select(item, F.row_number().over(Window.orderBy(item)).alias("common_")), "common-items"))
+
+    def common_sets(df: DataFrame, of: str, name: str) -> DataFrame:
+        return df.join(common, item).groupBy(of).agg(F.sort_array(F.collect_list("common_")).alias(name))
+
+    held, leading = common_sets(holders, key, "held_"), common_sets(reached, value, "leading_")
+    # Two sets may share several items; they meet at the first.
+    first = F.array_min(F.array_intersect("held_", "leading_"))
+    met = held.select("held_").distinct().withColumn("common_", F.explode("held_")).join(
+        leading.groupBy("leading_").agg(F.count(F.lit(1)).alias("values_")).withColumn("common_", F.explode("leading_")),
+        "common_").where(F.col("common_") == first).groupBy("held_").agg(F.sum("values_").alias("reached"))
+    by_common = held.join(met, "held_").select(key, "reached")
+
+    others = holders.join(common, item, "left_anti").join(held, key, "left").join(
+        reached.join(common, item, "left_anti").join(leading, value, "left"), item)
+    by_others = others.where(~F.coalesce(F.arrays_overlap("held_", "leading_"), F.lit(False))) \
+        .groupBy(key).agg(F.count_distinct(value).alias("reached"))
+    return by_common.unionByName(by_others).groupBy(key).agg(F.sum("reached").alias("reached"))

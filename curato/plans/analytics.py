@@ -25,11 +25,12 @@ from curato.functions.text import (
 )
 from curato.operators.graph import connected_components
 from curato.operators.intervals import merged_intervals
-from curato.operators.joins import distinct_keys, left_join_small_left
+from curato.operators.joins import count_reached, distinct_keys, left_join_small_left
 from curato.operators.similarity import edit_distance_pairs, jaccard_pairs
 from curato.plans import datasets as D
 from curato.plans import rules as K
 from curato.plans.context import CatalogContext
+from curato.session import stored
 
 # Checks counted as curation issues per creator.
 CREATOR_ISSUE_CHECKS = [
@@ -102,9 +103,10 @@ def _reachable(ctx: CatalogContext) -> tuple[DataFrame, DataFrame]:
     items = D.assessment_items(ctx).groupBy("content_id").agg(F.count(F.lit(1)).alias("items"))
     used = D.course_assessments(ctx).where(F.col("channel_external_id").isNotNull()) \
         .groupBy("content_id", "channel_external_id").agg(F.count(F.lit(1)).alias("uses")).join(items, "content_id")
+    used = stored(used, "assessments-in-courses")
     per_course = used.groupBy("channel_external_id").agg(F.sum(F.col("items") * F.col("uses")).alias("assessments"))
-    taught = D.teaching_contents(ctx).groupBy("content_id", "channel_external_id", "channel_name").agg(
-        F.count(F.lit(1)).alias("placements"))
+    taught = stored(D.teaching_contents(ctx).groupBy("content_id", "channel_external_id", "channel_name").agg(
+        F.count(F.lit(1)).alias("placements")), "taught-items")
     courses = taught.join(per_course, "channel_external_id").groupBy(
         "content_id", F.col("channel_name").alias("course_name")).agg(
         F.sum(F.col("placements") * F.col("assessments")).alias("rows"))
@@ -117,19 +119,18 @@ def _reachable(ctx: CatalogContext) -> tuple[DataFrame, DataFrame]:
 def trail_assessment_coverage(ctx: CatalogContext) -> DataFrame:
     """Per owned trail: distinct assessments and assessed courses it reaches, and rows of the assessment report."""
     courses, assessments = _reachable(ctx)
-    trails = D.scoped_trails(ctx).groupBy(
-        "content_id", F.col("channel_external_id").alias("trail_external_id"), F.col("channel_name").alias("trail_name")) \
-        .agg(F.count(F.lit(1)).alias("placements"))
-    no_text, no_rows = F.lit(None).cast("string"), F.lit(0).cast("long")
-    reached = trails.join(courses, "content_id").select(
-        "trail_external_id", "trail_name", no_text.alias("assessment_id"), "course_name",
-        (F.col("placements") * F.col("rows")).alias("rows")).unionByName(
-        trails.join(assessments, "content_id").select(
-            "trail_external_id", "trail_name", "assessment_id", no_text.alias("course_name"), no_rows.alias("rows")))
-    return reached.groupBy("trail_external_id", "trail_name").agg(
-        F.count_distinct("assessment_id").alias("assessments"),
-        F.count_distinct("course_name").alias("courses"),
-        F.sum("rows").alias("rows"))
+    courses = stored(courses, "reached-courses")
+    trail = F.struct(F.col("channel_external_id").alias("trail_external_id"), F.col("channel_name").alias("trail_name"))
+    placed = stored(D.scoped_trails(ctx).groupBy("content_id", trail.alias("trail")).agg(F.count(F.lit(1)).alias("placements")), "trail-items")
+    rows = placed.join(courses.groupBy("content_id").agg(F.sum("rows").alias("rows")), "content_id")
+    none = F.lit(0).cast("long")
+    counts = rows.select("trail", none.alias("assessments"), none.alias("courses"), (F.col("placements") * F.col("rows")).alias("rows")) \
+        .unionByName(count_reached(placed, assessments, "trail", "content_id", "assessment_id").select(
+            "trail", F.col("reached").alias("assessments"), none.alias("courses"), none.alias("rows"))) \
+        .unionByName(count_reached(placed, courses, "trail", "content_id", "course_name").select(
+            "trail", none.alias("assessments"), F.col("reached").alias("courses"), none.alias("rows")))
+    return counts.groupBy("trail").agg(*[F.sum(c).alias(c) for c in ("assessments", "courses", "rows")]).select(
+        "trail.*", "assessments", "courses", "rows")
 
 
 def assessment_usage(ctx: CatalogContext) -> DataFrame:
@@ -137,9 +138,9 @@ def assessment_usage(ctx: CatalogContext) -> DataFrame:
     q = D.assessment_items(ctx)
     courses = D.course_assessments(ctx).groupBy("content_id").agg(
         F.count_distinct("channel_external_id").alias("courses"))
-    held = D.scoped_trails(ctx).select("content_id", F.col("channel_external_id").alias("trail")).distinct()
-    trails = held.join(_reachable(ctx)[1], "content_id").groupBy(F.col("assessment_id").alias("content_id")).agg(
-        F.count_distinct("trail").alias("trails"))
+    held = D.scoped_trails(ctx).select("content_id", F.col("channel_external_id").alias("trail"))
+    trails = count_reached(_reachable(ctx)[1], held, "assessment_id", "content_id", "trail").select(
+        F.col("assessment_id").alias("content_id"), F.col("reached").alias("trails"))
     out = q.join(courses, "content_id", "left").join(trails, "content_id", "left")
     return out.select("content_id", "assessment_name",
                       F.coalesce("courses", F.lit(0)).cast("long").alias("courses"),

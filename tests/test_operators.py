@@ -26,6 +26,17 @@ def test_rows_of_a_common_key_are_joined_in_several_tasks(spark, monkeypatch):
     assert found.where("k = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_values_reached_through_common_items_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_ROW", 2)
+    rng = random.Random(5)
+    item = lambda: rng.choice(["a", "a", "b", "c", None, *map(str, range(40))])
+    holders = spark.createDataFrame([((rng.choice(["t", None]), rng.randrange(30)), item()) for _ in range(150)],
+                                    "k struct<x: string, y: int>, i string")
+    reached = spark.createDataFrame([(item(), rng.choice([None, *range(60)])) for _ in range(300)], "i string, v int")
+    expected = holders.join(reached, "i").groupBy("k").agg(F.count_distinct("v").alias("reached")).where("reached > 0")
+    assert sorted(map(str, joins.count_reached(holders, reached, "k", "i", "v").collect())) == sorted(map(str, expected.collect()))
+
+
 def test_left_join_small_left_keeps_unmatched_once(spark):
     small = spark.createDataFrame([("x", 1), ("y", 2), ("", 3)], "k string, s int")
     big = spark.createDataFrame([("x", "p"), ("x", "q"), ("", "r"), ("z", "t")], "k string, b string")
