@@ -100,19 +100,16 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
     df.write.mode("append").parquet(os.path.join(folder, f"epoch={epoch}"))
 
 
-def _not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct non-null ``keys`` of the batch that no earlier batch has stored."""
-    return batch.select(*keys).dropna().distinct().join(stored.select(*keys), keys, "left_anti")
-
-
-def _increments(batch: DataFrame, stored: DataFrame, group: list[str]) -> DataFrame:
-    """How many certificates and learners of each group are new in this batch, which holds each certificate once."""
-    fresh = batch.where(F.col("certificate_id").isNotNull()).join(stored.select("certificate_id"), "certificate_id", "left_anti")
-    learners = _not_stored(batch, stored, [*group, "user_external_id"])
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    return fresh.select(*group, one.alias("certificates"), none.alias("learners")).unionByName(
-        learners.select(*group, none.alias("certificates"), one.alias("learners"))) \
-        .groupBy(*group).agg(F.sum("certificates").alias("certificates"), F.sum("learners").alias("learners"))
+def _increments(fresh: DataFrame, stored: DataFrame, group: list[str]) -> DataFrame:
+    """How many certificates and learners of each group are in the fresh records, but not in the stored ones."""
+    keys = [*group, "certificate_id", "user_external_id"]
+    records = fresh.select(*keys, F.lit(True).alias("fresh")).unionByName(stored.select(*keys, F.lit(False).alias("fresh")))
+    # A record stands for its certificate and for its learner, which are counted apart.
+    certificate = F.struct("certificate_id", F.lit(None).cast("string").alias("user_external_id"))
+    learner = F.struct(F.lit(None).cast("long").alias("certificate_id"), "user_external_id")
+    return records.repartition(*group).select(*group, "fresh", F.inline(F.array(certificate, learner))) \
+        .groupBy(*keys).agg(F.min("fresh").alias("fresh")).where("fresh") \
+        .groupBy(*group).agg(F.count("certificate_id").alias("certificates"), F.count("user_external_id").alias("learners"))
 
 
 def _stored_increments(spark: SparkSession, root: str, table: str, schema: str, keys: list[str]) -> DataFrame:
@@ -144,7 +141,7 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start the daily-count pipeline; its tables live under ``root``.
 
-    ``root/accepted`` holds on-time records by epoch, in ranges of issue days,
+    ``root/accepted`` holds on-time records by epoch, repeated deliveries too, in ranges of issue days,
     ``root/quarantine`` the late ones, ``root/daily_counts`` each epoch's
     increments, ``root/checkpoint`` the stream's progress.
     """
@@ -154,20 +151,16 @@ def start_daily_counts(spark: SparkSession, location: str, root: str,
 
     def sink(batch: DataFrame, epoch: int) -> None:
         _merge_increments(spark, root, "daily_counts", epoch, read_daily_counts)
-        batch = batch.dropDuplicates(["certificate_id"]) \
-            .withColumn("issue_day", utc_date(F.col("issued_at"))).persist()
-        try:
-            late = is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)
-            _write_epoch(batch.where(late).drop("issue_day"), quarantine, epoch)
-            on_time = batch.where(~late)
-            _write_epoch(on_time.repartitionByRange("issue_day"), accepted, epoch)
-            # Records arrive in order, so the months of a batch are few and hold little of earlier batches.
-            first, last = on_time.agg(F.trunc(F.min("issue_day"), "month"), F.last_day(F.max("issue_day"))).first()
-            stored = spark.read.schema(ACCEPTED).parquet(accepted).where(
-                (F.col("epoch") < epoch) & F.col("issue_day").between(F.lit(first), F.lit(last)))
-            _write_epoch(_increments(on_time, stored, ["channel_id", "issue_day"]), counts, epoch)
-        finally:
-            batch.unpersist()
+        late = is_late(F.col("issued_at"), F.col("loaded_at"), late_after_hours)
+        _write_epoch(batch.where(late).dropDuplicates(["certificate_id"]), quarantine, epoch)
+        _write_epoch(batch.where(~late).withColumn("issue_day", utc_date(F.col("issued_at"))).repartitionByRange("issue_day"),
+                     accepted, epoch)
+        records = spark.read.schema(ACCEPTED).parquet(accepted)
+        on_time = records.where(F.col("epoch") == epoch)
+        # Records arrive in order, so the months of a batch are few and hold little of earlier batches.
+        first, last = on_time.agg(F.trunc(F.min("issue_day"), "month"), F.last_day(F.max("issue_day"))).first()
+        stored = records.where((F.col("epoch") < epoch) & F.col("issue_day").between(F.lit(first), F.lit(last)))
+        _write_epoch(_increments(on_time, stored, ["channel_id", "issue_day"]), counts, epoch)
 
     writer = read_certificate_stream(spark, location, files_per_trigger).writeStream \
         .foreachBatch(sink).option("checkpointLocation", os.path.join(root, "checkpoint"))

@@ -153,6 +153,18 @@ def test_late_records_of_small_files_are_quarantined_together(spark):
     assert {r["certificate_id"] for r in S.read_quarantine(spark, root).collect()} == {1, 2}
 
 
+def test_increments_shuffle_records_once(spark):
+    day = "channel_id string, issue_day date, certificate_id long, user_external_id string"
+    new_year = dt.date(2026, 1, 1)
+    # Made-up records: certificate 1 and learner u1 are stored already, certificate 3 comes twice and without a learner.
+    stored = spark.createDataFrame([("a", new_year, 1, "u1"), ("b", new_year, 9, "u2")], day)
+    fresh = spark.createDataFrame([("a", new_year, 1, "u1"), ("a", new_year, 2, "u1"), ("a", new_year, 3, None),
+                                   ("a", new_year, 3, None), ("b", new_year, 4, "u1"), ("b", new_year, 9, "u2")], day)
+    added = S._increments(fresh, stored, ["channel_id", "issue_day"])
+    assert added._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r["channel_id"], r["certificates"], r["learners"]) for r in added.collect()} == {("a", 2, 0), ("b", 1, 1)}
+
+
 def test_late_increments_are_worked_out_once(spark):
     inbox, root = (tempfile.mkdtemp(prefix="curato-stream-") for _ in range(2))
     _deliver(spark, inbox, LATE + FIRST)
